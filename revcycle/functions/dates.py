@@ -50,9 +50,8 @@ def utc_date(ts) -> Column:
 
 
 def month_label(d) -> Column:
-    """``yyyy-MM`` of a date."""
-    d = _col(d)
-    return F.format_string("%04d-%02d", F.year(d), F.month(d))
+    """``yyyy-MM`` of a date; NULL for NULL."""
+    return F.date_format(_col(d), "yyyy-MM")
 
 
 def monday_after(d) -> Column:
