@@ -141,7 +141,9 @@ rep AS (
   SELECT f.TransactionID, f.ClaimID, f.ServiceDate, f.PaidDate, f.Amount AS Charge_Amount,
     f.PaidAmount AS Paid_Amount, f.ProcedureCode, f.VisitType, f.AmountType, d.Name AS Department_Name,
     p.gender AS Patient_Gender, f.Datasource
-  FROM fact f LEFT JOIN dim_dept d ON d.Dept_Id = f.FK_DeptID LEFT JOIN dim_pat p ON p.patient_key = f.FK_PatientID),
+  FROM fact f
+  LEFT JOIN (SELECT Dept_Id, max(Name) AS Name FROM dim_dept GROUP BY 1) d ON d.Dept_Id = f.FK_DeptID
+  LEFT JOIN (SELECT patient_key, max(gender) AS gender FROM dim_pat GROUP BY 1) p ON p.patient_key = f.FK_PatientID),
 arm AS (
   SELECT *, CAST(CAST(Charge_Amount AS DECIMAL(20,2)) - CAST(Paid_Amount AS DECIMAL(20,2)) AS DECIMAL(20,2))
       AS Outstanding_Amount,

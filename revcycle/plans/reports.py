@@ -34,7 +34,13 @@ OVER_LAST_BUCKET = ">90"
 
 def reporting_table(fact: DataFrame, departments: DataFrame, patients: DataFrame) -> DataFrame:
     """Fact rows with their department name and patient gender (NULL when the
-    key does not resolve); one output row per fact row."""
+    key does not resolve); one output row per fact row.
+
+    A department id with two clean names (a source data error) takes the
+    greatest name, so the join can never multiply fact rows. The department
+    lookup is small by nature and broadcast after a size check; the patient
+    lookup grows with the data and is joined by key (adaptive execution may
+    still broadcast it, or split a skewed patient's partition)."""
     dept = broadcast_if_small(departments.groupBy("Dept_Id").agg(F.max("Name").alias("Department_Name")))
     pat = (patients.filter(F.col("patient_key").isNotNull())
            .groupBy("patient_key").agg(F.max("gender").alias("Patient_Gender")))
@@ -190,8 +196,14 @@ def month_end_ar_balance_of(rep: DataFrame, first=_dt.date(2023, 1, 31), last=_d
     rows = rep.filter(F.col("ServiceDate").isNotNull())
     ev_charge = rows.select(svc.alias("month_end"), money("Charge_Amount").alias("amount"),
                             F.lit(1).cast("bigint").alias("lines"))
+    # From its payment month a row's term is charge - paid, which is NULL
+    # (ignored) when either amount is NULL: the payment event then takes back
+    # the charge it added instead.
+    charge, paid = money("Charge_Amount"), money("Paid_Amount")
+    paid_amount = (F.when(charge.isNull(), F.lit(0).cast(MONEY))
+                   .when(paid.isNull(), -charge).otherwise(-paid)).cast(MONEY)
     ev_paid = (rows.filter(F.col("PaidDate").isNotNull())
-                   .select(paid_at.alias("month_end"), (-money("Paid_Amount")).cast(MONEY).alias("amount"),
+                   .select(paid_at.alias("month_end"), paid_amount.alias("amount"),
                            F.lit(-1).cast("bigint").alias("lines")))
     events = (ev_charge.unionByName(ev_paid).filter(F.col("month_end") <= last_d)
               .groupBy("month_end").agg(money_sum(F.col("amount")).alias("amount"),

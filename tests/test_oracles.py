@@ -1,5 +1,7 @@
 """Each job against an independent DuckDB statement of its result."""
 
+import os
+
 import pytest
 
 from revcycle.plans import analytics, gold, loads, reports, silver
@@ -58,3 +60,10 @@ def test_every_statement_has_a_job():
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_sql(spark, sf001, name):
     assert_same_rows(JOBS[name](spark, sf001), sf001, SQL[name])
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_matches_sql_on_odd_rows(spark, data_dir, name):
+    """The small tables with extra NULLs, repeated rows and repeated keys."""
+    odd = os.path.join(data_dir, "odd")
+    assert_same_rows(JOBS[name](spark, odd), odd, SQL[name])
