@@ -56,15 +56,17 @@ def daily_totals(rows: DataFrame, sign: int = 1) -> DataFrame:
                  (F.sum(money("PaidAmount")) * sign).cast(MONEY).alias("paid")))
 
 
-def combine_totals(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Add two sets of daily totals; days whose line count drops to zero vanish."""
+def combine_totals(a: DataFrame, b: DataFrame, drop_empty: bool = True) -> DataFrame:
+    """Add two sets of daily totals. With ``drop_empty`` (for totals, not for
+    deltas, where a revised row nets to zero lines) days left without lines
+    vanish."""
     keys = ["service_date", "Datasource"]
     u = a.unionByName(b)
-    return (u.groupBy(*keys)
-            .agg(F.sum("lines").cast("bigint").alias("lines"),
-                 F.sum("charge").cast(MONEY).alias("charge"),
-                 F.sum("paid").cast(MONEY).alias("paid"))
-            .filter(F.col("lines") != 0))
+    out = (u.groupBy(*keys)
+           .agg(F.sum("lines").cast("bigint").alias("lines"),
+                F.sum("charge").cast(MONEY).alias("charge"),
+                F.sum("paid").cast(MONEY).alias("paid")))
+    return out.filter(F.col("lines") != 0) if drop_empty else out
 
 
 def run_transactions_stream(spark: SparkSession, source_dir: str, latest: SnapshotTable, daily: SnapshotTable,
@@ -82,7 +84,7 @@ def run_transactions_stream(spark: SparkSession, source_dir: str, latest: Snapsh
         prev = previous(latest, batch_id, empty_latest)
         prev_daily = previous(daily, batch_id, empty_daily)
         replaced = prev.join(updates.select(*KEY), list(KEY), "left_semi")
-        delta = combine_totals(daily_totals(updates), daily_totals(replaced, -1))
+        delta = combine_totals(daily_totals(updates), daily_totals(replaced, -1), drop_empty=False)
         daily.write_version(combine_totals(prev_daily, delta), batch_id + 1)
         latest.write_version(upsert_keyed(prev, updates, list(KEY)), batch_id + 1)
 
