@@ -284,5 +284,44 @@ SELECT a.patient_key AS patient_key_a, c.patient_key AS patient_key_b
 FROM b a JOIN b c ON a.ssn9 = c.ssn9 AND a.dob = c.dob
 WHERE a.Datasource = 'hos-a' AND c.Datasource = 'hos-b' AND regexp_full_match(a.ssn9, '[0-9]{9}')"""),
     "quarantine_review_patients": _with(SILVER_PAT, "SELECT * FROM silver_pat"),
+    "claim_transaction_reconciliation": _with(SILVER_CLAIMS + ",\n" + SILVER_TRX, """SELECT c.ClaimID,
+  CASE WHEN t.SRC_TransactionID IS NULL THEN 'no_transaction'
+       WHEN coalesce(TRY_CAST(c.ClaimAmount AS DECIMAL(20,2)) <> CAST(t.Amount AS DECIMAL(20,2)), true)
+         THEN 'charge_mismatch'
+       WHEN coalesce(TRY_CAST(c.PaidAmount AS DECIMAL(20,2)) <> CAST(t.PaidAmount AS DECIMAL(20,2)), true)
+         THEN 'paid_mismatch'
+       ELSE 'ok' END AS status
+FROM silver_claims c
+LEFT JOIN silver_trx t ON t.is_current AND t.SRC_TransactionID = c.TransactionID
+  AND t.Datasource = CASE c.Datasource WHEN 'hosa' THEN 'hos-a' WHEN 'hosb' THEN 'hos-b' END
+WHERE c.is_current AND c.ClaimID IS NOT NULL"""),
+    "patients_as_of": _with(SILVER_PAT, f"""SELECT Patient_Key, FirstName, LastName, Address, PhoneNumber,
+  CAST(SRC_ModifiedDate AS DATE) AS valid_from FROM (
+  SELECT *, row_number() OVER (PARTITION BY Patient_Key ORDER BY SRC_ModifiedDate DESC NULLS LAST,
+    {", ".join(c + " DESC NULLS LAST" for c in PAT_COLUMNS[1:])}) AS _rn
+  FROM pat_conformed WHERE Patient_Key IS NOT NULL AND CAST(SRC_ModifiedDate AS DATE) <= DATE '2024-06-30')
+WHERE _rn = 1"""),
+    "changed_keys_report": _with(
+        TRX_CONFORMED + ",\n"
+        + "b1_rows AS (SELECT * FROM trx_conformed WHERE SRC_ModifiedDate < DATE '2024-07-01'),\n"
+        + "b2_rows AS (SELECT * FROM trx_conformed WHERE NOT coalesce(SRC_ModifiedDate < DATE '2024-07-01', false)),\n"
+        + _latest("b1", "b1_rows", "TransactionID", TRX_COLUMNS, ["SRC_ModifiedDate"]) + ",\n"
+        + _latest("b2", "b2_rows", "TransactionID", TRX_COLUMNS, ["SRC_ModifiedDate"]),
+        "SELECT * FROM (SELECT b1.TransactionID, concat_ws(',', "
+        + ", ".join(f"CASE WHEN b1.{c} <> b2.{c} THEN '{c}' END" for c in TRX_COLUMNS[1:])
+        + ") AS changed_columns FROM b1 JOIN b2 ON b1.TransactionID = b2.TransactionID) WHERE changed_columns <> ''"),
+    "quarantine_summary": _with(
+        ",\n".join([SILVER_PAT, SILVER_ENC, SILVER_TRX, SILVER_CLAIMS, SILVER_CPT, SILVER_DEPT]),
+        """SELECT table_name, Datasource, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE is_quarantined) AS BIGINT) AS quarantined FROM (
+  SELECT 'patients' AS table_name, Datasource, is_quarantined FROM silver_pat
+  UNION ALL SELECT 'encounters', Datasource, is_quarantined FROM silver_enc
+  UNION ALL SELECT 'transactions', Datasource, is_quarantined FROM silver_trx
+  UNION ALL SELECT 'claims', Datasource, is_quarantined FROM silver_claims
+  UNION ALL SELECT 'cpt_codes', NULL, is_quarantined FROM silver_cpt
+  UNION ALL SELECT 'departments', Datasource, is_quarantined FROM silver_dept
+  UNION ALL SELECT 'providers', Datasource, (ProviderID IS NULL OR DeptID IS NULL) FROM (
+    SELECT DISTINCT ProviderID, FirstName, LastName, Specialization, DeptID, NPI, Datasource FROM providers))
+GROUP BY 1, 2"""),
     "encounters_for_site": _with(SILVER_ENC, "SELECT * FROM silver_enc WHERE Datasource = 'hos-a'"),
 }

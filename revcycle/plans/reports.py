@@ -290,7 +290,11 @@ EXTRACT_SCHEMA = StructType([
     StructField("AR_Bucket", StringType()),
 ])
 EXTRACT_DATE_FORMAT = "M/d/yyyy"
-_CSV_OPTIONS = {"header": True, "dateFormat": EXTRACT_DATE_FORMAT, "quote": '"', "escape": '"'}
+# NULL is written as \N (the usual marker of Hive and PostgreSQL text files)
+# so that an empty string, written as "", stays distinct from NULL.
+EXTRACT_NULL = "\\N"
+_CSV_OPTIONS = {"header": True, "dateFormat": EXTRACT_DATE_FORMAT, "quote": '"', "escape": '"',
+                "nullValue": EXTRACT_NULL}
 
 
 def extract_rows(rep: DataFrame, as_of=AS_OF) -> DataFrame:
@@ -300,9 +304,10 @@ def extract_rows(rep: DataFrame, as_of=AS_OF) -> DataFrame:
 
 
 def write_extract(rows: DataFrame, path: str) -> None:
-    """One headered CSV folder; NULL is written as an empty field and an
-    empty string as a quoted one, so both survive a read."""
-    w = rows.write.mode("overwrite")
+    """One headered CSV folder. Fields with commas, quotes or line breaks are
+    quoted; NULL is written as ``\\N`` and an empty string as ``""``, so both
+    survive a read (the text ``\\N`` itself would read back as NULL)."""
+    w = rows.write.mode("overwrite").option("emptyValue", '""')
     for k, v in _CSV_OPTIONS.items():
         w = w.option(k, v)
     w.csv(path)
