@@ -25,6 +25,7 @@ from revcycle.functions.money import text_money
 from revcycle.operators.joins import broadcast_if_small
 from revcycle.plans import gold as G
 from revcycle.plans.analytics import CLAIM_SITE_TO_EMR
+from revcycle.sources.tables import Lake
 
 LABELS = {"denied": 1.0, "paid": 0.0, "partially paid": 0.0}
 OPEN_STATUSES = ("pending", "submitted")
@@ -109,16 +110,22 @@ def p_denial(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select("ClaimID", vector_to_array("probability")[1].alias("p_denial"), "label")
 
 
-def score_open_claims(features: DataFrame, fraction: float = 0.8, seed: int = 7) -> tuple[DataFrame, PipelineModel]:
+def score_open_claims(features: DataFrame, model_path: str, fraction: float = 0.8,
+                      seed: int = 7) -> tuple[DataFrame, PipelineModel]:
+    """Fit on the training split, save the model to ``model_path`` and score
+    the open claims with the saved model. Returns the scores and the model."""
     labelled = features.filter(F.col("label").isNotNull())
     # Model fitting passes over the training rows several times; keep them
     # materialized for the duration of the fit.
     train = labelled.filter(in_training_split(fraction, seed)).persist()
     rated = with_group_rates(features, train)
     fit_rows = rated.filter(F.col("label").isNotNull() & in_training_split(fraction, seed)).persist()
-    model = fit_denial_model(fit_rows)
+    fit_denial_model(fit_rows).write().overwrite().save(model_path)
     fit_rows.unpersist()
     train.unpersist()
+    # The saved model carries no training summary, so scoring tasks do not
+    # need to serialize anything tied to the session that fitted it.
+    model = PipelineModel.load(model_path)
     open_claims = rated.filter(F.col("status").isin(*OPEN_STATUSES))
     return p_denial(model, open_claims).select("ClaimID", "p_denial"), model
 
@@ -134,6 +141,7 @@ def holdout_auc(features: DataFrame, model: PipelineModel, fraction: float = 0.8
 
 def claim_denial_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Denial probability of every open claim, from a model of resolved claims."""
+    lake = Lake.fresh(spark, "claim_denial_risk")
     feats = claim_features(G.first_load_claims(spark, source_dir), G.first_load_transactions(spark, source_dir))
-    scored, _ = score_open_claims(feats)
+    scored, _ = score_open_claims(feats, lake.path("models", "claim_denial"))
     return scored

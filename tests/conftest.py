@@ -33,6 +33,7 @@ def spark():
                .appName("revcycle-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.driver.memory", "6g")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()
