@@ -158,19 +158,20 @@ def quarantine_summary_of(tables: dict[str, DataFrame]) -> DataFrame:
 
 def bronze_duplicate_report_of(raw_transactions: DataFrame) -> DataFrame:
     """Transaction keys stored more than once: row count, distinct whole rows
-    and distinct modified-date texts. Distinct counts come from de-duplicated
-    rows (a second aggregation), not from per-key sets, so a key stored a
-    million times never gathers its rows in one place."""
+    and distinct modified-date texts.
+
+    Three aggregations on shrinking data, with no joins: whole rows collapse
+    to distinct rows with their counts (exact repeats merge on the map side),
+    those collapse per key and modified date, then per key. No step gathers
+    a key's rows in one place, however often the key is stored."""
     keyed = raw_transactions.filter(F.col("TransactionID").isNotNull() & F.col("Datasource").isNotNull())
-    rows = keyed.groupBy("TransactionID", "Datasource").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    distinct_rows = (keyed.distinct().groupBy("TransactionID", "Datasource")
-                     .agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows")))
-    versions = (keyed.select("TransactionID", "Datasource", "ModifiedDate").distinct()
-                .groupBy("TransactionID", "Datasource")
-                .agg(F.count("ModifiedDate").cast("bigint").alias("versions")))
-    return (rows.filter(F.col("rows") > 1)
-            .join(distinct_rows, ["TransactionID", "Datasource"])
-            .join(versions, ["TransactionID", "Datasource"]))
+    whole = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_version = (whole.groupBy("TransactionID", "Datasource", "ModifiedDate")
+                   .agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_d")))
+    return (per_version.groupBy("TransactionID", "Datasource")
+            .agg(F.sum("_n").cast("bigint").alias("rows"), F.sum("_d").cast("bigint").alias("distinct_rows"),
+                 F.count("ModifiedDate").cast("bigint").alias("versions"))
+            .filter(F.col("rows") > 1))
 
 
 def orphan_fact_keys_of(fact: DataFrame, dims: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
@@ -181,7 +182,7 @@ def orphan_fact_keys_of(fact: DataFrame, dims: dict[str, tuple[str, DataFrame, s
     flags = []
     for i, (fk, (fact_col, dim, dim_col)) in enumerate(dims.items()):
         keys = dim.filter(F.col(dim_col).isNotNull()).select(F.col(dim_col).alias(f"_k{i}")).distinct()
-        keys = keys.withColumn(f"_hit{i}", F.lit(True))
+        keys = broadcast_if_small(keys.withColumn(f"_hit{i}", F.lit(True)))
         f = f.join(keys, f[fact_col] == keys[f"_k{i}"], "left")
         flags.append((fk, F.count(F.when(F.col(f"_hit{i}").isNull(), 1)).cast("bigint")))
     agg = f.agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"),
@@ -192,7 +193,9 @@ def orphan_fact_keys_of(fact: DataFrame, dims: dict[str, tuple[str, DataFrame, s
 
 def encounters_without_transactions_of(silver_encounters: DataFrame, raw_transactions: DataFrame) -> DataFrame:
     e = current_clean(silver_encounters)
-    t = raw_transactions.select(F.col("EncounterID").alias("_e"), F.col("Datasource").alias("_s"))
+    # Billing lines repeat encounter ids many times; de-duplicate them (on the
+    # map side) before they are shuffled for the anti-join.
+    t = raw_transactions.select(F.col("EncounterID").alias("_e"), F.col("Datasource").alias("_s")).distinct()
     return (e.join(t, (e["SRC_EncounterID"] == t["_e"]) & (e["Datasource"] == t["_s"]), "left_anti")
              .select("EncounterID"))
 
