@@ -162,6 +162,53 @@ def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at
     return keyed.unionByName(cur_n).unionByName(new_n)
 
 
+def expire_changed(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at,
+                   null_safe: bool = False) -> DataFrame:
+    """The expiring half of a merge: current rows whose key the collapsed
+    batch changes are closed (flag false, modified stamp = ``at``) with their
+    values kept; nothing is inserted; all other rows pass unchanged."""
+    stamp, key = spec.stamp(at), spec.key
+    t = current_rows.select(*[F.col(c).alias(f"t__{c}") for c in spec.history_columns])
+    b = (collapse_batch(batch, spec).filter(F.col(key).isNotNull())
+         .select(*[F.col(c).alias(f"b__{c}") for c in spec.columns]))
+    j = t.join(b, F.col(f"t__{key}") == F.col(f"b__{key}"), "left")
+    changed = (F.coalesce(F.col(f"t__{spec.current}"), F.lit(False)) & F.col(f"b__{key}").isNotNull()
+               & _any([_differs(F.col(f"t__{c}"), F.col(f"b__{c}"), null_safe) for c in spec.tracked]))
+    return j.select(*[F.col(f"t__{c}").alias(c) for c in spec.columns],
+                    F.col(f"t__{spec.inserted}").alias(spec.inserted),
+                    F.when(changed, stamp).otherwise(F.col(f"t__{spec.modified}")).alias(spec.modified),
+                    F.when(changed, F.lit(False)).otherwise(F.col(f"t__{spec.current}")).alias(spec.current))
+
+
+def _new_rows(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at) -> DataFrame:
+    stamp, key = spec.stamp(at), spec.key
+    collapsed = collapse_batch(batch, spec)
+    live = current_rows.filter(F.col(spec.current)).select(*spec.history_columns)
+    keyed = (collapsed.filter(F.col(key).isNotNull()).alias("b")
+             .join(live.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k")),
+                   F.col(f"b.{key}") == F.col("_k"), "left_anti"))
+    cond = [F.col(f"b.{c}").eqNullSafe(F.col(f"c.{c}")) for c in spec.tracked]
+    keyless = (collapsed.filter(F.col(key).isNull()).alias("b")
+               .join(live.filter(F.col(key).isNull()).alias("c"), cond, "left_anti"))
+    return keyed.unionByName(keyless).select(*spec.columns, stamp.alias(spec.inserted),
+                                             stamp.alias(spec.modified), F.lit(True).alias(spec.current))
+
+
+def insert_new(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at) -> DataFrame:
+    """The inserting half of a merge: collapsed batch rows whose key has no
+    current row (and keyless rows with no equal current row) are inserted as
+    current; existing rows pass unchanged."""
+    return current_rows.select(*spec.history_columns).unionByName(_new_rows(current_rows, batch, spec, at))
+
+
+def expire_or_insert(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at,
+                     null_safe: bool = False) -> DataFrame:
+    """Both halves against one snapshot: changed keys are closed and new keys
+    inserted, but a changed key gets no successor in this pass."""
+    return expire_changed(current_rows, batch, spec, at, null_safe).unionByName(
+        _new_rows(current_rows, batch, spec, at))
+
+
 def apply_to_history(history: DataFrame, batch: DataFrame, spec: HistorySpec, at,
                      null_safe: bool = False) -> DataFrame:
     """``apply_batch`` over a whole history table: closed rows pass through untouched."""

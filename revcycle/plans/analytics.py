@@ -23,6 +23,7 @@ from revcycle.operators.ranking import top_k_per_group
 from revcycle.plans import entities as E
 from revcycle.plans import gold as G
 from revcycle.plans import silver as S
+from revcycle.plans.reports import aging_bucket
 from revcycle.sources import codesets
 from revcycle.sources.scans import scan_table
 
@@ -344,3 +345,55 @@ def npi_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 def npi_flatten(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flat provider rows from every successful registry detail call."""
     return codesets.npi_flatten(scan_table(spark, source_dir, "npi_details"), S.FIRST_LOAD_AT)
+
+
+# ------------------------------------------------------------- payor views
+
+def payor_scorecard_of(status: DataFrame, silver_transactions: DataFrame) -> DataFrame:
+    """One row per payor: current claims and the share denied (from the claim
+    files), and billed lines with charges, payments, collection rate and mean
+    days from service to payment (from the EMR). Each side is aggregated per
+    payor before the two meet, so the join is between per-payor rows."""
+    c = (status.filter(F.col("PayorID").isNotNull()).groupBy("PayorID")
+         .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
+              F.count(F.when(F.col("status") == "denied", 1)).cast("bigint").alias("denied")))
+    t = current_clean(silver_transactions).filter(F.col("PayorID").isNotNull())
+    lag = F.datediff("PaidDate", "ServiceDate")
+    tx = (t.groupBy("PayorID")
+          .agg(F.count(F.lit(1)).cast("bigint").alias("lines"),
+               money_sum(money("Amount")).alias("charge"), money_sum(money("PaidAmount")).alias("paid"),
+               F.avg(lag.cast("double")).alias("mean_days_to_payment")))
+    j = c.join(tx, "PayorID", "full_outer")
+    return j.select(
+        "PayorID",
+        F.coalesce("claims", F.lit(0).cast("bigint")).alias("claims"),
+        F.when(F.col("claims") > 0, F.col("denied").cast("double") / F.col("claims").cast("double"))
+         .alias("denial_rate"),
+        F.coalesce("lines", F.lit(0).cast("bigint")).alias("lines"),
+        F.coalesce("charge", F.lit(0).cast(MONEY)).alias("charge"),
+        F.coalesce("paid", F.lit(0).cast(MONEY)).alias("paid"),
+        F.when(F.col("charge") != 0, F.col("paid").cast("double") / F.col("charge").cast("double"))
+         .alias("collection_rate"),
+        "mean_days_to_payment")
+
+
+def ar_aging_by_payor_of(silver_transactions: DataFrame, as_of=_dt.date(2024, 12, 31)) -> DataFrame:
+    """Outstanding balance and lines per payor and aging bucket, over current,
+    clean transactions (the fact rows) with a payor."""
+    t = current_clean(silver_transactions).filter(F.col("PayorID").isNotNull())
+    days = F.datediff(F.coalesce(F.col("PaidDate"), date_lit(as_of)), F.col("ServiceDate"))
+    bucket = aging_bucket(days)
+    return (t.filter(bucket.isNotNull())
+             .groupBy("PayorID", bucket.alias("AR_Bucket"))
+             .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+                  money_sum(money("Amount") - money("PaidAmount")).alias("Outstanding_Amount")))
+
+
+def payor_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims, denial rate, charges, collection rate and payment speed per payor."""
+    return payor_scorecard_of(claims_current_status(spark, source_dir), G.first_load_transactions(spark, source_dir))
+
+
+def ar_aging_by_payor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Outstanding balance per payor and aging bucket as of 2024-12-31."""
+    return ar_aging_by_payor_of(G.first_load_transactions(spark, source_dir))

@@ -284,6 +284,29 @@ SELECT a.patient_key AS patient_key_a, c.patient_key AS patient_key_b
 FROM b a JOIN b c ON a.ssn9 = c.ssn9 AND a.dob = c.dob
 WHERE a.Datasource = 'hos-a' AND c.Datasource = 'hos-b' AND regexp_full_match(a.ssn9, '[0-9]{9}')"""),
     "quarantine_review_patients": _with(SILVER_PAT, "SELECT * FROM silver_pat"),
+    "payor_scorecard": _with(SILVER_CLAIMS + ",\n" + SILVER_TRX, f""", c AS (
+  SELECT PayorID, count(*) AS claims, count(*) FILTER (WHERE lower(trim(ClaimStatus)) = 'denied') AS denied
+  FROM silver_claims WHERE is_current AND ClaimID IS NOT NULL AND PayorID IS NOT NULL GROUP BY 1),
+t AS (
+  SELECT PayorID, count(*) AS lines, {_money('Amount')} AS charge, {_money('PaidAmount')} AS paid,
+    avg(datediff('day', ServiceDate, PaidDate))::DOUBLE AS mean_days_to_payment
+  FROM silver_trx WHERE is_current AND NOT is_quarantined AND PayorID IS NOT NULL GROUP BY 1)
+SELECT coalesce(c.PayorID, t.PayorID) AS PayorID, CAST(coalesce(c.claims, 0) AS BIGINT) AS claims,
+  CASE WHEN c.claims > 0 THEN CAST(c.denied AS DOUBLE) / c.claims END AS denial_rate,
+  CAST(coalesce(t.lines, 0) AS BIGINT) AS lines, coalesce(t.charge, 0::DECIMAL(20,2)) AS charge,
+  coalesce(t.paid, 0::DECIMAL(20,2)) AS paid,
+  CASE WHEN t.charge <> 0 THEN CAST(t.paid AS DOUBLE) / CAST(t.charge AS DOUBLE) END AS collection_rate,
+  t.mean_days_to_payment
+FROM c FULL OUTER JOIN t ON c.PayorID = t.PayorID"""),
+    "ar_aging_by_payor": _with(SILVER_TRX, """, a AS (
+  SELECT PayorID, Amount, PaidAmount,
+    datediff('day', ServiceDate, coalesce(PaidDate, DATE '2024-12-31')) AS d
+  FROM silver_trx WHERE is_current AND NOT is_quarantined AND PayorID IS NOT NULL)
+SELECT PayorID, CASE WHEN d <= 30 THEN '0-30' WHEN d <= 60 THEN '31-60' WHEN d <= 90 THEN '61-90' ELSE '>90' END
+    AS AR_Bucket, CAST(count(*) AS BIGINT) AS rows,
+  CAST(coalesce(sum(CAST(Amount AS DECIMAL(20,2)) - CAST(PaidAmount AS DECIMAL(20,2))), 0) AS DECIMAL(20,2))
+    AS Outstanding_Amount
+FROM a WHERE d IS NOT NULL GROUP BY 1, 2"""),
     "claim_transaction_reconciliation": _with(SILVER_CLAIMS + ",\n" + SILVER_TRX, """SELECT c.ClaimID,
   CASE WHEN t.SRC_TransactionID IS NULL THEN 'no_transaction'
        WHEN coalesce(TRY_CAST(c.ClaimAmount AS DECIMAL(20,2)) <> CAST(t.Amount AS DECIMAL(20,2)), true)

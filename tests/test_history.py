@@ -179,3 +179,31 @@ def test_history_table_keeps_closed_rows_and_one_current(spark, sf0001):
     assert dup == 0
     assert table.versions() == [1, 2]
     assert len(table.read(schema, version=1).collect()) == len(after_one)
+
+
+def test_expire_then_insert_equals_full_merge(cpt_history):
+    from revcycle.operators.history import expire_changed, expire_or_insert, insert_new
+    _, batch1, batch2 = cpt_history
+    h1 = first_load(batch1, E.CPT_HISTORY, T1)
+    two_step = insert_new(expire_changed(h1, batch2, E.CPT_HISTORY, T2), batch2, E.CPT_HISTORY, T2)
+    full = apply_to_history(h1, batch2, E.CPT_HISTORY, T2)
+    assert sorted(map(tuple, two_step.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    one_pass = {r.cpt_codes: r for r in expire_or_insert(h1, batch2, E.CPT_HISTORY, T2).collect() if r.is_current}
+    assert "2" not in one_pass and "4" in one_pass
+
+
+def test_icd_upsert_flag_option(spark):
+    from revcycle.plans.silver import build_silver_icd
+    schema = ("icd_code string, icd_code_type string, code_description string, inserted_date date, "
+              "updated_date date, is_current_flag boolean")
+    d1, d2 = dt.date(2025, 1, 10), dt.date(2025, 2, 1)
+    target = spark.createDataFrame([("A00", "ICD-10", "old", d1, d1, True), ("B00", "ICD-10", "same", d1, d1, True)],
+                                   schema)
+    batch = spark.createDataFrame([("A00", "ICD-10", "new", d2, d2, True), ("B00", "ICD-10", "same", d2, d2, True),
+                                   ("C00", "ICD-10", "x", d2, d2, True), ("C00", "ICD-10", "y", d2, d2, True)],
+                                  schema)
+    kept = {r.icd_code: tuple(r) for r in build_silver_icd(batch, target, keep_current=True).collect()}
+    assert kept == {"A00": ("A00", "ICD-10", "new", d1, d2, True), "B00": ("B00", "ICD-10", "same", d1, d1, True),
+                    "C00": ("C00", "ICD-10", "y", d2, d2, True)}
+    cleared = {r.icd_code: r.is_current_flag for r in build_silver_icd(batch, target, keep_current=False).collect()}
+    assert cleared == {"A00": False, "B00": True, "C00": True}

@@ -54,6 +54,8 @@ JOBS = {
     "patients_as_of": analytics.patients_as_of,
     "changed_keys_report": analytics.changed_keys_report,
     "quarantine_summary": analytics.quarantine_summary,
+    "payor_scorecard": analytics.payor_scorecard,
+    "ar_aging_by_payor": analytics.ar_aging_by_payor,
 }
 
 
