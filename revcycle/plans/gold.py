@@ -7,6 +7,8 @@ clean silver rows. Foreign keys of the fact are built, not checked; use
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,10 +172,19 @@ def gold_fact_transactions(spark: SparkSession, source_dir: str, lake: Lake | No
                     fact_transactions(first_load_transactions(spark, source_dir), S.FIRST_LOAD_AT), lake)
 
 
-def refresh_gold(lake: Lake, silver: dict[str, DataFrame], at) -> DataFrame:
+def _run_concurrently(tasks: dict, workers: int) -> dict:
+    """Run independent Spark jobs from a thread pool so they share the cluster;
+    the first failure is raised after all tasks finish."""
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def refresh_gold(lake: Lake, silver: dict[str, DataFrame], at, workers: int = 4) -> DataFrame:
     """Rebuild all seven gold tables from silver, with one ``refreshed_at``,
     and report each table's row count after the run.
 
+    The tables are independent, so their writes run as concurrent Spark jobs.
     Each table is written as a new version; a failed write leaves that table's
     previous version readable. Counts come from the written tables.
     """
@@ -186,26 +197,28 @@ def refresh_gold(lake: Lake, silver: dict[str, DataFrame], at) -> DataFrame:
         "dim_npi": dim_npi(silver["npi_extract"], at),
         "fact_transactions": fact_transactions(silver["transactions"], at),
     }
+    _run_concurrently({name: (lambda n=name: lake.snapshot("gold", n).write(built[n])) for name in GOLD_TABLES},
+                      workers)
     sizes = None
     for name in GOLD_TABLES:
-        table = lake.snapshot("gold", name)
-        table.write(built[name])
-        size = table.read().agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        size = lake.snapshot("gold", name).read().agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("table_name"), "rows")
         sizes = size if sizes is None else sizes.unionByName(size)
     return sizes
 
 
-def gold_refresh(spark: SparkSession, source_dir: str, at=S.FIRST_LOAD_AT, lake: Lake | None = None) -> DataFrame:
-    """First load of silver from the raw extracts, then the whole star schema."""
+def gold_refresh(spark: SparkSession, source_dir: str, at=S.FIRST_LOAD_AT, lake: Lake | None = None,
+                 workers: int = 4) -> DataFrame:
+    """First load of silver from the raw extracts (independent loads run
+    concurrently), then the whole star schema."""
     lake = lake if lake is not None else Lake.fresh(spark, "gold_refresh")
-    silver = {
-        "patients": S.silver_patients(spark, source_dir, at, lake=lake),
-        "transactions": S.silver_transactions(spark, source_dir, at, lake=lake),
-        "cptcodes": S.silver_cpt_codes(spark, source_dir, at, lake=lake),
-        "npi_extract": S.silver_npi(spark, source_dir, at, lake=lake),
-        "icd_codes": S.silver_icd_codes(spark, source_dir, at, lake=lake),
-        "departments": S.silver_departments(spark, source_dir, lake=lake),
-        "providers": S.silver_providers(spark, source_dir, lake=lake),
-    }
-    return refresh_gold(lake, silver, at)
+    silver = _run_concurrently({
+        "patients": lambda: S.silver_patients(spark, source_dir, at, lake=lake),
+        "transactions": lambda: S.silver_transactions(spark, source_dir, at, lake=lake),
+        "cptcodes": lambda: S.silver_cpt_codes(spark, source_dir, at, lake=lake),
+        "npi_extract": lambda: S.silver_npi(spark, source_dir, at, lake=lake),
+        "icd_codes": lambda: S.silver_icd_codes(spark, source_dir, at, lake=lake),
+        "departments": lambda: S.silver_departments(spark, source_dir, lake=lake),
+        "providers": lambda: S.silver_providers(spark, source_dir, lake=lake),
+    }, workers)
+    return refresh_gold(lake, silver, at, workers)
