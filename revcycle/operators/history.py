@@ -24,7 +24,7 @@ most one row per batch, a bound set by the number of batches, not the data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +51,6 @@ class HistorySpec:
     modified: str = "audit_modifieddate"
     current: str = "is_current"
     stamp_type: str = "timestamp"
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def history_columns(self) -> tuple[str, ...]:

@@ -12,7 +12,6 @@ from source to bronze inside Spark jobs.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,7 +26,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from revcycle.functions.dates import parse_date, timestamp_lit, to_datetime_utc, utc_date
+from revcycle.functions.dates import parse_date, to_datetime_utc, utc_date
 
 AUDIT_SCHEMA = StructType([
     StructField("id", LongType()),

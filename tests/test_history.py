@@ -2,12 +2,11 @@
 incremental path against the one-pass replay."""
 
 import datetime as dt
-import functools
 
 import pytest
 from pyspark.sql import functions as F
 
-from revcycle.operators.history import apply_batch, apply_to_history, detect_changes, first_load, replay_batches
+from revcycle.operators.history import apply_to_history, detect_changes, first_load, replay_batches
 from revcycle.plans import entities as E
 from revcycle.plans import gold as G
 from revcycle.plans import silver as S

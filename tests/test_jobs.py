@@ -8,7 +8,6 @@ import os
 from collections import Counter, defaultdict
 
 import pandas as pd
-import pytest
 from pyspark.sql import functions as F
 
 from revcycle.plans import analytics as A
@@ -19,7 +18,6 @@ from revcycle.plans import risk
 from revcycle.plans import silver as S
 from revcycle.sources import ingest
 from revcycle.sources.tables import Lake
-from tests.compare import duckdb_rows
 
 
 def raw(src, name):

@@ -7,11 +7,9 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from revcycle.operators.history import first_load
 from revcycle.plans import entities as E
-from revcycle.plans import gold as G
 from revcycle.sources.tables import Lake
 from revcycle.streaming import claims as CS
 from revcycle.streaming import transactions as TS
