@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from revcycle.operators.history import first_load
 from revcycle.plans import entities as E
@@ -99,3 +100,23 @@ def test_daily_totals_revised_across_restarts(spark, sf0001):
     got = daily.read().select(*names)
     assert normalized(got.collect()) == normalized(want)
     assert latest.read().count() == len(duckdb_rows(sf0001, latest_sql())[1])
+
+
+def test_claims_stream_from_landed_csv_files(spark, sf0001):
+    """Claim files landed as CSV (one per original file name): the site comes
+    from each file's own path, as in production."""
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = pq.read_table(os.path.join(sf0001, "claims.parquet")).to_pandas()
+    for path, rows in t.groupby("source_file"):
+        rows.drop(columns=["source_file"]).to_csv(os.path.join(landing, os.path.basename(path)), index=False)
+    lake = Lake.fresh(spark, "test_csv_landing")
+    state = lake.snapshot("silver", "claims_current")
+    CS.run_claims_stream(spark, landing, state, lake.path("_checkpoints", "c"), file_format="csv",
+                         max_files_per_trigger=12)
+    got = CS.read_state(spark, state)
+    batch = (spark.read.schema(CS.StructType([CS.StructField(c, CS.StringType()) for c in CS.CLAIM_FILE_COLUMNS]))
+             .option("header", True).csv(landing).withColumn("source_file", F.col("_metadata.file_path")))
+    want = (first_load(E.conform_claims(E.tag_claims(batch)), E.CLAIMS_HISTORY, "2025-01-10")
+            .filter("is_current").select(*got.columns))
+    assert normalized(got.collect()) == normalized(want.collect())
+    assert got.filter("Datasource = 'hosa'").count() > 0 and got.filter("Datasource = 'hosb'").count() > 0
