@@ -9,6 +9,8 @@ key, including the quarantine flag and the source's own modified date.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,15 @@ from revcycle.operators.history import HistorySpec
 from revcycle.operators.quality import quarantine_flag
 
 
+def _strict(df: DataFrame, strict: bool, key: str, parsed_required: tuple[str, ...]) -> DataFrame:
+    """With ``strict``, also quarantine rows whose key is NULL (for example a
+    claim from a file of no known site) or whose required date did not parse."""
+    if not strict:
+        return df
+    bad = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in (key, *parsed_required)])
+    return df.withColumn("is_quarantined", F.col("is_quarantined") | bad)
+
+
 def _spec(key, columns, latest_by=(), **kw) -> HistorySpec:
     return HistorySpec(key=key, columns=tuple(columns),
                        tracked=tuple(c for c in columns if c != key),
@@ -48,12 +59,12 @@ def conform_patient_sites(hosa: DataFrame, hosb: DataFrame) -> DataFrame:
     return union_by_name(hosa, rename_columns(hosb, SITE_B_PATIENT_COLUMNS))
 
 
-def conform_patients(hosa: DataFrame, hosb: DataFrame) -> DataFrame:
+def conform_patients(hosa: DataFrame, hosb: DataFrame, strict: bool = False) -> DataFrame:
     """Patients of both sites in the silver model. Quarantined: NULL id, birth
     date or first name, or a first name reading ``null`` in any case. A birth
-    date that does not parse becomes NULL but stays clean."""
+    date that does not parse becomes NULL but stays clean (unless ``strict``)."""
     raw = conform_patient_sites(hosa, hosb)
-    return raw.select(
+    return _strict(raw.select(
         qualify_key("PatientID", "Datasource").alias("Patient_Key"),
         F.col("PatientID").alias("SRC_PatientID"),
         "FirstName", "LastName", "MiddleName", "SSN", "PhoneNumber", "Gender",
@@ -62,7 +73,7 @@ def conform_patients(hosa: DataFrame, hosb: DataFrame) -> DataFrame:
         parse_timestamp("ModifiedDate").alias("SRC_ModifiedDate"),
         "Datasource",
         quarantine_flag(["PatientID", "DOB", "FirstName"], {"FirstName": ("null",)}).alias("is_quarantined"),
-    )
+    ), strict, "Patient_Key", ("DOB",))
 
 
 # -------------------------------------------------------------- encounters
@@ -73,9 +84,9 @@ ENCOUNTER_COLUMNS = ("EncounterID", "SRC_EncounterID", "PatientID", "EncounterDa
 ENCOUNTERS_HISTORY = _spec("EncounterID", ENCOUNTER_COLUMNS, latest_by=("SRC_ModifiedDate",))
 
 
-def conform_encounters(raw: DataFrame) -> DataFrame:
+def conform_encounters(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Encounters keyed by site. Quarantined: NULL encounter or patient id."""
-    return raw.select(
+    return _strict(raw.select(
         qualify_key("EncounterID", "Datasource").alias("EncounterID"),
         F.col("EncounterID").alias("SRC_EncounterID"),
         "PatientID",
@@ -86,7 +97,7 @@ def conform_encounters(raw: DataFrame) -> DataFrame:
         parse_date("ModifiedDate").alias("SRC_ModifiedDate"),
         "Datasource",
         quarantine_flag(["EncounterID", "PatientID"]).alias("is_quarantined"),
-    )
+    ), strict, "EncounterID", ())
 
 
 # ------------------------------------------------------------ transactions
@@ -99,10 +110,10 @@ TRANSACTION_COLUMNS = ("TransactionID", "SRC_TransactionID", "EncounterID", "Pat
 TRANSACTIONS_HISTORY = _spec("TransactionID", TRANSACTION_COLUMNS, latest_by=("SRC_ModifiedDate",))
 
 
-def conform_transactions(raw: DataFrame) -> DataFrame:
+def conform_transactions(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Billing lines keyed by site, dates parsed once before any comparison.
     Quarantined: NULL encounter, patient or transaction id or visit date."""
-    return raw.select(
+    return _strict(raw.select(
         qualify_key("TransactionID", "Datasource").alias("TransactionID"),
         F.col("TransactionID").alias("SRC_TransactionID"),
         "EncounterID", "PatientID", "ProviderID", "DeptID",
@@ -120,7 +131,7 @@ def conform_transactions(raw: DataFrame) -> DataFrame:
         parse_date("ModifiedDate").alias("SRC_ModifiedDate"),
         "Datasource",
         quarantine_flag(["EncounterID", "PatientID", "TransactionID", "VisitDate"]).alias("is_quarantined"),
-    )
+    ), strict, "TransactionID", ("VisitDate",))
 
 
 # ------------------------------------------------------------------ claims
@@ -137,11 +148,11 @@ def tag_claims(raw: DataFrame, path_col: str = "source_file") -> DataFrame:
     return raw.withColumn("Datasource", site_from_path(path_col))
 
 
-def conform_claims(tagged: DataFrame) -> DataFrame:
+def conform_claims(tagged: DataFrame, strict: bool = False) -> DataFrame:
     """Claim lines keyed by site. Money stays text, so ``10.0`` and ``10.00``
     differ. Quarantined: NULL claim, transaction or patient id or service
     date; the text ``NULL`` is a value, not a NULL."""
-    return tagged.select(
+    return _strict(tagged.select(
         qualify_key("ClaimID", "Datasource").alias("ClaimID"),
         F.col("ClaimID").alias("SRC_ClaimID"),
         "TransactionID", "PatientID", "EncounterID", "ProviderID", "DeptID",
@@ -153,7 +164,7 @@ def conform_claims(tagged: DataFrame) -> DataFrame:
         parse_date("ModifiedDate").alias("SRC_ModifiedDate"),
         "Datasource",
         quarantine_flag(["ClaimID", "TransactionID", "PatientID", "ServiceDate"]).alias("is_quarantined"),
-    )
+    ), strict, "ClaimID", ("ServiceDate",))
 
 
 # ------------------------------------------------------------- CPT codes

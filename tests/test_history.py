@@ -206,3 +206,19 @@ def test_icd_upsert_flag_option(spark):
                     "C00": ("C00", "ICD-10", "y", d2, d2, True)}
     cleared = {r.icd_code: r.is_current_flag for r in build_silver_icd(batch, target, keep_current=False).collect()}
     assert cleared == {"A00": False, "B00": True, "C00": True}
+
+
+def test_strict_quarantine(spark):
+    # A made-up claim from a file naming no site, and one with an impossible date.
+    cols = ["ClaimID", "TransactionID", "PatientID", "EncounterID", "ProviderID", "DeptID", "ServiceDate", "ClaimDate",
+            "PayorID", "ClaimAmount", "PaidAmount", "ClaimStatus", "PayorType", "Deductible", "Coinsurance", "Copay",
+            "InsertDate", "ModifiedDate", "source_file"]
+    base = ["C1", "T1", "P1", "E1", "PR", "D1", "2024-01-05", "2024-01-06", "PY", "1.00", "0.00", "Paid", "x",
+            "0", "0", "0", "2024-01-06", "2024-01-06"]
+    rows = [tuple(base + ["landing/claims/manual_upload.csv"]),
+            tuple(["C2"] + base[1:6] + ["2024-02-30"] + base[7:] + ["landing/claims/hospital1_claims_2024-01.csv"])]
+    raw = E.tag_claims(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)))
+    lenient = {r.SRC_ClaimID: r.is_quarantined for r in E.conform_claims(raw).collect()}
+    strict = {r.SRC_ClaimID: r.is_quarantined for r in E.conform_claims(raw, strict=True).collect()}
+    assert lenient == {"C1": False, "C2": False}
+    assert strict == {"C1": True, "C2": True}
