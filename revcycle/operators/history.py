@@ -76,20 +76,28 @@ def _differs(a: Column, b: Column, null_safe: bool) -> Column:
     return F.coalesce(a != b, F.lit(False))
 
 
-def collapse_batch(batch: DataFrame, spec: HistorySpec, group: tuple[str, ...] = ()) -> DataFrame:
+def collapse_keyed(batch: DataFrame, spec: HistorySpec, group: tuple[str, ...] = ()) -> DataFrame:
     """One row per non-NULL key (per ``group`` too): the latest version by
     ``latest_by``, ties to the greatest tracked values in column order, NULL
-    lowest. Rows with a NULL key collapse only when all their values match."""
-    key = F.col(spec.key)
+    lowest."""
     rest = [c for c in spec.columns if c != spec.key]
     ordered = list(spec.tracked) + [c for c in rest if c not in spec.tracked]
     latest = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(spec.latest_by)],
                             *[F.col(c) for c in ordered])).alias("_m")
-    keyed = (batch.filter(key.isNotNull())
-                  .groupBy(spec.key, *group).agg(latest)
-                  .select(*group, *[F.col(spec.key)] + [F.col(f"_m.{c}").alias(c) for c in rest]))
-    nulls = batch.filter(key.isNull()).select(*group, *spec.columns).dropDuplicates()
-    return keyed.select(*group, *spec.columns).unionByName(nulls)
+    return (batch.filter(F.col(spec.key).isNotNull())
+                 .groupBy(spec.key, *group).agg(latest)
+                 .select(*group, F.col(spec.key), *[F.col(f"_m.{c}").alias(c) for c in rest])
+                 .select(*group, *spec.columns))
+
+
+def distinct_keyless(batch: DataFrame, spec: HistorySpec, group: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with a NULL key, collapsed only when all their values match."""
+    return batch.filter(F.col(spec.key).isNull()).select(*group, *spec.columns).dropDuplicates()
+
+
+def collapse_batch(batch: DataFrame, spec: HistorySpec, group: tuple[str, ...] = ()) -> DataFrame:
+    """``collapse_keyed`` plus ``distinct_keyless``."""
+    return collapse_keyed(batch, spec, group).unionByName(distinct_keyless(batch, spec, group))
 
 
 def first_load(batch: DataFrame, spec: HistorySpec, at) -> DataFrame:
@@ -106,8 +114,7 @@ def detect_changes(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec,
     of tracked columns that differ (in table order, comma-joined)."""
     t = (current_rows.filter(F.col(spec.current) & F.col(spec.key).isNotNull())
          .select(*[F.col(c).alias(f"t__{c}") for c in spec.columns]))
-    b = (collapse_batch(batch, spec).filter(F.col(spec.key).isNotNull())
-         .select(*[F.col(c).alias(f"b__{c}") for c in spec.columns]))
+    b = collapse_keyed(batch, spec).select(*[F.col(c).alias(f"b__{c}") for c in spec.columns])
     j = t.join(b, F.col(f"t__{spec.key}") == F.col(f"b__{spec.key}"), "inner")
     names = [F.when(_differs(F.col(f"t__{c}"), F.col(f"b__{c}"), null_safe), F.lit(c))
              for c in spec.tracked]
@@ -116,24 +123,15 @@ def detect_changes(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec,
              .filter(F.col("changed_columns") != ""))
 
 
-def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at,
-                null_safe: bool = False) -> DataFrame:
-    """Merge one batch into the current rows of a history table.
+# Largest number of batch keys broadcast to split the current rows map-side.
+BROADCAST_BATCH_KEYS = 2_000_000
 
-    Returns the rows that replace ``current_rows``: the new current rows and
-    the rows this batch closed (flag false). Earlier closed history is not an
-    input and is not rewritten. Current and batch rows meet in one full outer
-    equi-join on the key, so each side is scanned and shuffled once.
-    """
-    stamp = spec.stamp(at)
-    cols, key = spec.columns, spec.key
-    cur = current_rows.select(*spec.history_columns)
-    collapsed = collapse_batch(batch, spec)
 
-    t = (cur.filter(F.col(key).isNotNull())
-         .select(*[F.col(c).alias(f"t__{c}") for c in spec.history_columns], F.lit(True).alias("_t")))
-    b = (collapsed.filter(F.col(key).isNotNull())
-         .select(*[F.col(c).alias(f"b__{c}") for c in cols], F.lit(True).alias("_b")))
+def _merge_keyed(cur: DataFrame, collapsed: DataFrame, spec: HistorySpec, stamp: Column,
+                 null_safe: bool) -> DataFrame:
+    cols, key = spec.columns, spec.key
+    t = cur.select(*[F.col(c).alias(f"t__{c}") for c in spec.history_columns], F.lit(True).alias("_t"))
+    b = collapsed.select(*[F.col(c).alias(f"b__{c}") for c in cols], F.lit(True).alias("_b"))
     j = t.join(b, F.col(f"t__{key}") == F.col(f"b__{key}"), "full_outer")
     has_t = F.coalesce(F.col("_t"), F.lit(False))
     has_b = F.coalesce(F.col("_b"), F.lit(False))
@@ -147,13 +145,43 @@ def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at
                        stamp.alias(spec.inserted), stamp.alias(spec.modified),
                        F.lit(True).alias(spec.current))
     rows = F.array(F.when(has_t, old_row), F.when(has_b & (changed | ~has_t), new_row))
-    keyed = (j.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_r"))
-              .select("_r.*"))
+    return (j.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_r"))
+             .select("_r.*"))
+
+
+def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at,
+                null_safe: bool = False, broadcast_keys: int = BROADCAST_BATCH_KEYS) -> DataFrame:
+    """Merge one batch into the current rows of a history table.
+
+    Returns the rows that replace ``current_rows``: the new current rows and
+    the rows this batch closed (flag false). Earlier closed history is not an
+    input and is not rewritten.
+
+    A batch usually touches few of the current keys. When it holds at most
+    ``broadcast_keys`` keys they are broadcast, current rows are split on the
+    map side into untouched ones (passed through without a shuffle) and
+    touched ones, and only the touched rows meet the batch in a full outer
+    equi-join on the key. A larger batch meets all current rows in that join.
+    """
+    stamp = spec.stamp(at)
+    cols, key = spec.columns, spec.key
+    cur = current_rows.select(*spec.history_columns)
+    cur_k = cur.filter(F.col(key).isNotNull())
+    b_k = collapse_keyed(batch, spec)
+
+    keys = b_k.select(F.col(key).alias("_bk"))
+    if broadcast_keys > 0 and keys.limit(broadcast_keys + 1).count() <= broadcast_keys:
+        on = F.col(key) == F.col("_bk")
+        touched = cur_k.join(F.broadcast(keys), on, "left_semi")
+        untouched = cur_k.join(F.broadcast(keys), on, "left_anti")
+        keyed = untouched.unionByName(_merge_keyed(touched, b_k, spec, stamp, null_safe))
+    else:
+        keyed = _merge_keyed(cur_k, b_k, spec, stamp, null_safe)
 
     # Rows without a key: keep the current ones, insert batch rows that have no
     # current row with equal tracked values.
     cur_n = cur.filter(F.col(key).isNull())
-    b_n = collapsed.filter(F.col(key).isNull())
+    b_n = distinct_keyless(batch, spec)
     cond = [F.col(f"b.{c}").eqNullSafe(F.col(f"c.{c}")) for c in spec.tracked]
     new_n = (b_n.alias("b").join(cur_n.alias("c"), cond, "left_anti")
              .select(*[F.col(c) for c in cols], stamp.alias(spec.inserted), stamp.alias(spec.modified),
@@ -168,8 +196,7 @@ def expire_changed(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec,
     values kept; nothing is inserted; all other rows pass unchanged."""
     stamp, key = spec.stamp(at), spec.key
     t = current_rows.select(*[F.col(c).alias(f"t__{c}") for c in spec.history_columns])
-    b = (collapse_batch(batch, spec).filter(F.col(key).isNotNull())
-         .select(*[F.col(c).alias(f"b__{c}") for c in spec.columns]))
+    b = collapse_keyed(batch, spec).select(*[F.col(c).alias(f"b__{c}") for c in spec.columns])
     j = t.join(b, F.col(f"t__{key}") == F.col(f"b__{key}"), "left")
     changed = (F.coalesce(F.col(f"t__{spec.current}"), F.lit(False)) & F.col(f"b__{key}").isNotNull()
                & _any([_differs(F.col(f"t__{c}"), F.col(f"b__{c}"), null_safe) for c in spec.tracked]))
@@ -181,13 +208,12 @@ def expire_changed(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec,
 
 def _new_rows(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at) -> DataFrame:
     stamp, key = spec.stamp(at), spec.key
-    collapsed = collapse_batch(batch, spec)
     live = current_rows.filter(F.col(spec.current)).select(*spec.history_columns)
-    keyed = (collapsed.filter(F.col(key).isNotNull()).alias("b")
+    keyed = (collapse_keyed(batch, spec).alias("b")
              .join(live.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k")),
                    F.col(f"b.{key}") == F.col("_k"), "left_anti"))
     cond = [F.col(f"b.{c}").eqNullSafe(F.col(f"c.{c}")) for c in spec.tracked]
-    keyless = (collapsed.filter(F.col(key).isNull()).alias("b")
+    keyless = (distinct_keyless(batch, spec).alias("b")
                .join(live.filter(F.col(key).isNull()).alias("c"), cond, "left_anti"))
     return keyed.unionByName(keyless).select(*spec.columns, stamp.alias(spec.inserted),
                                              stamp.alias(spec.modified), F.lit(True).alias(spec.current))
@@ -209,11 +235,11 @@ def expire_or_insert(current_rows: DataFrame, batch: DataFrame, spec: HistorySpe
 
 
 def apply_to_history(history: DataFrame, batch: DataFrame, spec: HistorySpec, at,
-                     null_safe: bool = False) -> DataFrame:
+                     null_safe: bool = False, broadcast_keys: int = BROADCAST_BATCH_KEYS) -> DataFrame:
     """``apply_batch`` over a whole history table: closed rows pass through untouched."""
     closed = history.filter(~F.col(spec.current))
     return closed.select(*spec.history_columns).unionByName(
-        apply_batch(history.filter(F.col(spec.current)), batch, spec, at, null_safe))
+        apply_batch(history.filter(F.col(spec.current)), batch, spec, at, null_safe, broadcast_keys))
 
 
 def replay_batches(batches: DataFrame, spec: HistorySpec, batch_col: str = "_batch",
@@ -229,15 +255,15 @@ def replay_batches(batches: DataFrame, spec: HistorySpec, batch_col: str = "_bat
     does.
     """
     cols, key = spec.columns, spec.key
-    collapsed = collapse_batch(batches, spec, group=(batch_col, at_col))
-    schema = {f.name: f.dataType for f in collapsed.schema.fields}
+    keyed_versions = collapse_keyed(batches, spec, group=(batch_col, at_col))
+    schema = {f.name: f.dataType for f in keyed_versions.schema.fields}
     row_type = StructType([StructField(c, schema[c]) for c in cols] + [
         StructField(spec.inserted, spec.stamp_data_type),
         StructField(spec.modified, spec.stamp_data_type),
         StructField(spec.current, BooleanType()),
     ])
 
-    versions = (collapsed.filter(F.col(key).isNotNull())
+    versions = (keyed_versions
                 .groupBy(key)
                 .agg(F.array_sort(F.collect_list(F.struct(
                     F.col(batch_col).alias("b"), F.col(at_col).alias("at"),
@@ -267,7 +293,7 @@ def replay_batches(batches: DataFrame, spec: HistorySpec, batch_col: str = "_bat
 
     # Keyless rows are never closed: each distinct set of values lives from the
     # first batch that brought it.
-    first = (collapsed.filter(F.col(key).isNull())
+    first = (distinct_keyless(batches, spec, group=(batch_col, at_col))
              .groupBy(*cols).agg(F.min(F.struct(F.col(batch_col).alias("b"),
                                                 F.col(at_col).alias("at"))).alias("_f"))
              .select(*cols, F.col("_f.at").alias(spec.inserted), F.col("_f.at").alias(spec.modified),

@@ -222,3 +222,13 @@ def test_strict_quarantine(spark):
     strict = {r.SRC_ClaimID: r.is_quarantined for r in E.conform_claims(raw, strict=True).collect()}
     assert lenient == {"C1": False, "C2": False}
     assert strict == {"C1": True, "C2": True}
+
+
+def test_broadcast_split_equals_full_join(spark, sf0001):
+    conformed = E.conform_transactions(scan_table(spark, sf0001, "transactions"))
+    early = F.coalesce(F.col("SRC_ModifiedDate") < F.lit(dt.date(2024, 7, 1)), F.lit(False))
+    h1 = first_load(conformed.filter(early), E.TRANSACTIONS_HISTORY, T1)
+    late = conformed.filter(~early)
+    split = apply_to_history(h1, late, E.TRANSACTIONS_HISTORY, T2)
+    full = apply_to_history(h1, late, E.TRANSACTIONS_HISTORY, T2, broadcast_keys=0)
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
