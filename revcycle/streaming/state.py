@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from revcycle.operators.joins import broadcast_if_small
 from revcycle.sources.tables import SnapshotTable
 
 
@@ -13,9 +14,15 @@ def previous(table: SnapshotTable, batch_id: int, empty: DataFrame) -> DataFrame
     return table.read(n) if n is not None else empty
 
 
+def changed_keys(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys a micro-batch changed, broadcast when few (after a size
+    check) so the stored state is filtered without being shuffled."""
+    return broadcast_if_small(updates.select(*keys))
+
+
 def upsert_keyed(prev: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Rows of ``prev`` whose key was not updated, plus the updates."""
-    return prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*prev.columns))
+    return prev.join(changed_keys(updates, keys), keys, "left_anti").unionByName(updates.select(*prev.columns))
 
 
 def stage_updates(updates: DataFrame, path: str) -> DataFrame:

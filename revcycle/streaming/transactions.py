@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 from revcycle.functions.dates import parse_date
 from revcycle.functions.money import MONEY, money
 from revcycle.sources.tables import Lake, SnapshotTable
-from revcycle.streaming.state import previous, stage_updates, upsert_keyed
+from revcycle.streaming.state import changed_keys, previous, stage_updates, upsert_keyed
 
 KEY = ("TransactionID", "Datasource")
 _DOUBLE = ("Amount", "PaidAmount")
@@ -83,7 +83,7 @@ def run_transactions_stream(spark: SparkSession, source_dir: str, latest: Snapsh
         updates = stage_updates(updates, f"{latest.path}/_updates/batch={batch_id}")
         prev = previous(latest, batch_id, empty_latest)
         prev_daily = previous(daily, batch_id, empty_daily)
-        replaced = prev.join(updates.select(*KEY), list(KEY), "left_semi")
+        replaced = prev.join(changed_keys(updates, list(KEY)), list(KEY), "left_semi")
         delta = combine_totals(daily_totals(updates), daily_totals(replaced, -1), drop_empty=False)
         daily.write_version(combine_totals(prev_daily, delta), batch_id + 1)
         latest.write_version(upsert_keyed(prev, updates, list(KEY)), batch_id + 1)
