@@ -150,7 +150,8 @@ def _merge_keyed(cur: DataFrame, collapsed: DataFrame, spec: HistorySpec, stamp:
 
 
 def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at,
-                null_safe: bool = False, broadcast_keys: int = BROADCAST_BATCH_KEYS) -> DataFrame:
+                null_safe: bool = False, broadcast_keys: int = BROADCAST_BATCH_KEYS,
+                collapsed: bool = False) -> DataFrame:
     """Merge one batch into the current rows of a history table.
 
     Returns the rows that replace ``current_rows``: the new current rows and
@@ -162,12 +163,21 @@ def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at
     map side into untouched ones (passed through without a shuffle) and
     touched ones, and only the touched rows meet the batch in a full outer
     equi-join on the key. A larger batch meets all current rows in that join.
+
+    With ``collapsed`` the batch is taken as already collapsed (the output of
+    ``collapse_batch``, for example staged to storage once), so it is not
+    aggregated again by each step that reads it.
     """
     stamp = spec.stamp(at)
     cols, key = spec.columns, spec.key
     cur = current_rows.select(*spec.history_columns)
     cur_k = cur.filter(F.col(key).isNotNull())
-    b_k = collapse_keyed(batch, spec)
+    if collapsed:
+        b_k = batch.filter(F.col(key).isNotNull()).select(*cols)
+        b_n = batch.filter(F.col(key).isNull()).select(*cols)
+    else:
+        b_k = collapse_keyed(batch, spec)
+        b_n = distinct_keyless(batch, spec)
 
     keys = b_k.select(F.col(key).alias("_bk"))
     if broadcast_keys > 0 and keys.limit(broadcast_keys + 1).count() <= broadcast_keys:
@@ -181,7 +191,6 @@ def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at
     # Rows without a key: keep the current ones, insert batch rows that have no
     # current row with equal tracked values.
     cur_n = cur.filter(F.col(key).isNull())
-    b_n = distinct_keyless(batch, spec)
     cond = [F.col(f"b.{c}").eqNullSafe(F.col(f"c.{c}")) for c in spec.tracked]
     new_n = (b_n.alias("b").join(cur_n.alias("c"), cond, "left_anti")
              .select(*[F.col(c) for c in cols], stamp.alias(spec.inserted), stamp.alias(spec.modified),

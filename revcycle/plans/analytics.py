@@ -175,15 +175,21 @@ def bronze_duplicate_report_of(raw_transactions: DataFrame) -> DataFrame:
             .filter(F.col("rows") > 1))
 
 
-def orphan_fact_keys_of(fact: DataFrame, dims: dict[str, tuple[str, DataFrame, str]]) -> DataFrame:
+def orphan_fact_keys_of(fact: DataFrame, dims: dict[str, tuple[str, DataFrame, str]],
+                        small_dims: tuple[str, ...] = ("provider", "department", "procedure", "diagnosis")
+                        ) -> DataFrame:
     """Per foreign key, the fact rows whose key is NULL or matches no
     dimension key, with the fact row count. Each dimension contributes its
-    distinct keys through a left join, then one aggregation counts all keys."""
+    distinct keys through a left join, then one aggregation counts all keys.
+    The keys of ``small_dims`` (code sets, departments, providers) are
+    broadcast after a size check; the others are joined by key."""
     f = fact
     flags = []
     for i, (fk, (fact_col, dim, dim_col)) in enumerate(dims.items()):
         keys = dim.filter(F.col(dim_col).isNotNull()).select(F.col(dim_col).alias(f"_k{i}")).distinct()
-        keys = broadcast_if_small(keys.withColumn(f"_hit{i}", F.lit(True)))
+        keys = keys.withColumn(f"_hit{i}", F.lit(True))
+        if fk in small_dims:
+            keys = broadcast_if_small(keys)
         f = f.join(keys, f[fact_col] == keys[f"_k{i}"], "left")
         flags.append((fk, F.count(F.when(F.col(f"_hit{i}").isNull(), 1)).cast("bigint")))
     agg = f.agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows"),

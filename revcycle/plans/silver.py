@@ -20,6 +20,7 @@ from revcycle.functions.dates import date_lit, midnight_utc, monday_after, times
 from revcycle.operators.history import (
     HistorySpec,
     apply_batch,
+    collapse_batch,
     first_load,
     replay_batches,
     upsert,
@@ -41,7 +42,12 @@ def load_history(table: HistoryTable, batch: DataFrame, spec: HistorySpec, at,
     version. Only current rows are read and rewritten."""
     rows = first_load(batch, spec, at)
     if table.exists():
-        rows = apply_batch(table.current(rows.schema), batch, spec, at, null_safe)
+        # The merge reads the batch in several steps; collapse it once and
+        # stage it next to the table, so those steps read a small written table.
+        staged = f"{table.path}/_staging/v={(table.latest() or 0) + 1}"
+        collapse_batch(batch, spec).write.mode("overwrite").parquet(staged)
+        rows = apply_batch(table.current(rows.schema), batch.sparkSession.read.parquet(staged), spec, at,
+                           null_safe, collapsed=True)
     return table.commit(rows)
 
 
