@@ -101,7 +101,7 @@ def _order_key(values):
 
 
 def brute_force_replay(rows, spec, batch_of, at_of):
-    """Apply batches one by one with plain Python, as a reference."""
+    """Apply batches one by one with plain Python, to compare against."""
     cols, key = list(spec.columns), spec.key
     history, current = [], {}
     keyless = []
