@@ -8,6 +8,7 @@ import os
 from collections import Counter, defaultdict
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from revcycle.plans import analytics as A
@@ -232,3 +233,25 @@ def test_denial_model_holdout_auc(spark, data_dir):
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
     assert probs[2] == feats.filter(F.col("status").isin("pending", "submitted")).count()
     feats.unpersist()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_provider_npi_check_brute_force(spark, data_dir, folder):
+    src = os.path.join(data_dir, folder)
+    got = sorted(map(tuple, A.provider_npi_check(spark, src).collect()), key=str)
+    want = set()
+    for r in raw(src, "providers").itertuples():
+        npi = None if pd.isna(r.NPI) else int(r.NPI)
+        if npi is None:
+            status = "missing"
+        elif not 1000000000 <= npi <= 9999999999:
+            status = "not_10_digits"
+        else:
+            digits = [int(c) for c in "80840" + str(npi)[:9]]
+            total = sum((d * 2 - 9 if d * 2 > 9 else d * 2) if i % 2 == 0 else d
+                        for i, d in enumerate(reversed(digits)))
+            status = "ok" if (10 - total % 10) % 10 == npi % 10 else "bad_check_digit"
+        pid = None if pd.isna(r.ProviderID) else r.ProviderID
+        site = None if pd.isna(r.Datasource) else r.Datasource
+        want.add((pid, site, npi, status, None if npi is None else npi > 2147483647))
+    assert got == sorted(want, key=str)
