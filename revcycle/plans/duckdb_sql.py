@@ -284,6 +284,26 @@ SELECT a.patient_key AS patient_key_a, c.patient_key AS patient_key_b
 FROM b a JOIN b c ON a.ssn9 = c.ssn9 AND a.dob = c.dob
 WHERE a.Datasource = 'hos-a' AND c.Datasource = 'hos-b' AND regexp_full_match(a.ssn9, '[0-9]{9}')"""),
     "quarantine_review_patients": _with(SILVER_PAT, "SELECT * FROM silver_pat"),
+    "provider_npi_check": """WITH p AS (
+  SELECT DISTINCT ProviderID, Datasource, CAST(NPI AS BIGINT) AS NPI FROM providers),
+d AS (
+  SELECT *, '80840' || substr(CAST(NPI AS VARCHAR), 1, 9) AS payload FROM p),
+s AS (
+  SELECT *, list_sum(list_transform(range(1, 15), lambda i:
+      CASE WHEN (15 - i) % 2 = 1
+           THEN CASE WHEN 2 * CAST(substr(payload, i, 1) AS INTEGER) > 9
+                     THEN 2 * CAST(substr(payload, i, 1) AS INTEGER) - 9
+                     ELSE 2 * CAST(substr(payload, i, 1) AS INTEGER) END
+           ELSE CAST(substr(payload, i, 1) AS INTEGER) END)) AS luhn
+  FROM d WHERE NPI BETWEEN 1000000000 AND 9999999999)
+SELECT p.ProviderID, p.Datasource, p.NPI,
+  CASE WHEN p.NPI IS NULL THEN 'missing'
+       WHEN p.NPI < 1000000000 OR p.NPI > 9999999999 THEN 'not_10_digits'
+       WHEN (10 - s.luhn % 10) % 10 <> p.NPI % 10 THEN 'bad_check_digit'
+       ELSE 'ok' END AS status,
+  p.NPI > 2147483647 AS over_int32
+FROM p LEFT JOIN s ON s.ProviderID IS NOT DISTINCT FROM p.ProviderID
+  AND s.Datasource IS NOT DISTINCT FROM p.Datasource AND s.NPI = p.NPI""",
     "payor_scorecard": _with(SILVER_CLAIMS + ",\n" + SILVER_TRX, f""", c AS (
   SELECT PayorID, count(*) AS claims, count(*) FILTER (WHERE lower(trim(ClaimStatus)) = 'denied') AS denied
   FROM silver_claims WHERE is_current AND ClaimID IS NOT NULL AND PayorID IS NOT NULL GROUP BY 1),
