@@ -255,3 +255,62 @@ def test_provider_npi_check_brute_force(spark, data_dir, folder):
         site = None if pd.isna(r.Datasource) else r.Datasource
         want.add((pid, site, npi, status, None if npi is None else npi > 2147483647))
     assert got == sorted(want, key=str)
+
+
+def _latest_bodies(nodes):
+    latest = {}
+    for r in nodes.itertuples():
+        if r.url not in latest or r.fetched_at > latest[r.url][0]:
+            latest[r.url] = (r.fetched_at, r.body)
+    return {u: json.loads(b) for u, (_, b) in latest.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_icd_extract_matches_depth_first_walk(spark, data_dir, folder):
+    src = os.path.join(data_dir, folder)
+    docs = _latest_bodies(raw(src, "icd_nodes"))
+    want = []
+
+    def walk(url, depth):
+        assert depth < 64
+        doc = docs.get(url)
+        if doc is None:
+            return
+        if "child" in doc:
+            for c in doc["child"] or []:
+                walk(c, depth + 1)
+        elif doc.get("code") is not None and (doc.get("title") or {}).get("@value") is not None:
+            want.append((doc["code"], doc["title"]["@value"]))
+
+    walk("http://id.icd.invalid/release/10/2019/root", 0)
+    got = [(r.icd_code, r.code_description) for r in S.icd_code_extract(spark, src).collect()]
+    assert sorted(got) == sorted(want) and len(want) > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_npi_extract_brute_force(spark, data_dir, folder):
+    src = os.path.join(data_dir, folder)
+    numbers = {r["number"] for b in raw(src, "npi_searches").body for r in json.loads(b).get("results", [])
+               if r.get("number") is not None}
+    details = raw(src, "npi_details")
+    want = []
+    for n in numbers:
+        calls = details[details.number == n]
+        if calls.empty:
+            continue
+        last = calls.sort_values("fetched_at").iloc[-1]
+        if last.status != 200:
+            continue
+        try:
+            doc = json.loads(last.body)
+        except ValueError:
+            continue
+        for e in (doc or {}).get("results") or []:
+            basic = e.get("basic") or {}
+            person = e.get("enumeration_type") == "NPI-1"
+            first = basic.get("first_name", "") if person else basic.get("authorized_official_first_name", "")
+            last_name = basic.get("last_name", "") if person else basic.get("authorized_official_last_name", "")
+            want.append((e.get("number"), first, last_name, basic.get("authorized_official_title_or_position", ""),
+                         basic.get("organization_name", ""), basic.get("last_updated", "")))
+    got = [tuple(r)[:6] for r in S.npi_extract(spark, src).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
