@@ -2,6 +2,7 @@
 incremental path against the one-pass replay."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -140,8 +141,9 @@ def _as_tuples(dicts, names):
     return sorted((tuple(d[n] for n in names) for d in dicts), key=str)
 
 
-def test_weekly_replay_matches_brute_force(spark, sf0001):
-    conformed = E.conform_transactions(scan_table(spark, sf0001, "transactions"))
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_weekly_replay_matches_brute_force(spark, data_dir, folder):
+    conformed = E.conform_transactions(scan_table(spark, os.path.join(data_dir, folder), "transactions"))
     labelled = S.weekly_batches(conformed, "SRC_ModifiedDate")
     spec = E.TRANSACTIONS_HISTORY
     rows = [r.asDict() for r in labelled.collect()]
