@@ -284,6 +284,22 @@ SELECT a.patient_key AS patient_key_a, c.patient_key AS patient_key_b
 FROM b a JOIN b c ON a.ssn9 = c.ssn9 AND a.dob = c.dob
 WHERE a.Datasource = 'hos-a' AND c.Datasource = 'hos-b' AND regexp_full_match(a.ssn9, '[0-9]{9}')"""),
     "quarantine_review_patients": _with(SILVER_PAT, "SELECT * FROM silver_pat"),
+    "patient_version_counts": _with(
+        SILVER_PAT + ",\n"
+        + "p1_rows AS (SELECT * FROM pat_conformed WHERE CAST(SRC_ModifiedDate AS DATE) < DATE '2024-07-01'),\n"
+        + "p2_rows AS (SELECT * FROM pat_conformed\n"
+        + "  WHERE NOT coalesce(CAST(SRC_ModifiedDate AS DATE) < DATE '2024-07-01', false)),\n"
+        + _latest("p1", "p1_rows", "Patient_Key", PAT_COLUMNS, ["SRC_ModifiedDate"]) + ",\n"
+        + _latest("p2", "p2_rows", "Patient_Key", PAT_COLUMNS, ["SRC_ModifiedDate"]),
+        """SELECT coalesce(b1.Patient_Key, b2.Patient_Key) AS Patient_Key,
+  CAST(CAST(b1.Patient_Key IS NOT NULL AS INTEGER)
+       + CAST(b2.Patient_Key IS NOT NULL AND (b1.Patient_Key IS NULL OR CHANGED) AS INTEGER) AS BIGINT) AS versions
+FROM (SELECT * FROM p1 WHERE Patient_Key IS NOT NULL) b1
+FULL OUTER JOIN (SELECT * FROM p2 WHERE Patient_Key IS NOT NULL) b2 ON b1.Patient_Key = b2.Patient_Key
+UNION ALL
+SELECT NULL, CAST(count(*) AS BIGINT) FROM (
+  SELECT DISTINCT * EXCLUDE (Patient_Key) FROM pat_conformed WHERE Patient_Key IS NULL) HAVING count(*) > 0""".replace(
+            "CHANGED", "(coalesce(b1.SRC_PatientID <> b2.SRC_PatientID, false) OR coalesce(b1.FirstName <> b2.FirstName, false) OR coalesce(b1.LastName <> b2.LastName, false) OR coalesce(b1.MiddleName <> b2.MiddleName, false) OR coalesce(b1.SSN <> b2.SSN, false) OR coalesce(b1.PhoneNumber <> b2.PhoneNumber, false) OR coalesce(b1.Gender <> b2.Gender, false) OR coalesce(b1.DOB <> b2.DOB, false) OR coalesce(b1.Address <> b2.Address, false) OR coalesce(b1.SRC_ModifiedDate <> b2.SRC_ModifiedDate, false) OR coalesce(b1.Datasource <> b2.Datasource, false) OR coalesce(b1.is_quarantined <> b2.is_quarantined, false))")),
     "provider_npi_check": """WITH p AS (
   SELECT DISTINCT ProviderID, Datasource, CAST(NPI AS BIGINT) AS NPI FROM providers),
 d AS (
