@@ -284,6 +284,24 @@ SELECT a.patient_key AS patient_key_a, c.patient_key AS patient_key_b
 FROM b a JOIN b c ON a.ssn9 = c.ssn9 AND a.dob = c.dob
 WHERE a.Datasource = 'hos-a' AND c.Datasource = 'hos-b' AND regexp_full_match(a.ssn9, '[0-9]{9}')"""),
     "quarantine_review_patients": _with(SILVER_PAT, "SELECT * FROM silver_pat"),
+    "encounter_version_counts": _with(
+        SILVER_ENC + ",\n"
+        + "e1_rows AS (SELECT * FROM enc_conformed WHERE SRC_ModifiedDate < DATE '2024-07-01'),\n"
+        + "e2_rows AS (SELECT * FROM enc_conformed WHERE NOT coalesce(SRC_ModifiedDate < DATE '2024-07-01', false)),\n"
+        + _latest("e1", "e1_rows", "EncounterID", ENC_COLUMNS, ["SRC_ModifiedDate"]) + ",\n"
+        + _latest("e2", "e2_rows", "EncounterID", ENC_COLUMNS, ["SRC_ModifiedDate"]) + """,
+j AS (
+  SELECT b1.SRC_EncounterID AS s1, b1.Datasource AS d1, b1.PatientID AS p1, b1.EncounterID IS NOT NULL AS has1,
+    b2.SRC_EncounterID AS s2, b2.Datasource AS d2, b2.PatientID AS p2,
+    b2.EncounterID IS NOT NULL AND (b1.EncounterID IS NULL OR (coalesce(b1.SRC_EncounterID <> b2.SRC_EncounterID, false) OR coalesce(b1.PatientID <> b2.PatientID, false) OR coalesce(b1.EncounterDate <> b2.EncounterDate, false) OR coalesce(b1.EncounterType <> b2.EncounterType, false) OR coalesce(b1.ProviderID <> b2.ProviderID, false) OR coalesce(b1.DepartmentID <> b2.DepartmentID, false) OR coalesce(b1.ProcedureCode <> b2.ProcedureCode, false) OR coalesce(b1.SRC_InsertedDate <> b2.SRC_InsertedDate, false) OR coalesce(b1.SRC_ModifiedDate <> b2.SRC_ModifiedDate, false) OR coalesce(b1.Datasource <> b2.Datasource, false) OR coalesce(b1.is_quarantined <> b2.is_quarantined, false))) AS ins2
+  FROM (SELECT * FROM e1 WHERE EncounterID IS NOT NULL) b1
+  FULL OUTER JOIN (SELECT * FROM e2 WHERE EncounterID IS NOT NULL) b2 ON b1.EncounterID = b2.EncounterID),
+hist AS (
+  SELECT s1 AS SRC_EncounterID, d1 AS Datasource, p1 AS PatientID FROM j WHERE has1
+  UNION ALL SELECT s2, d2, p2 FROM j WHERE ins2
+  UNION ALL SELECT SRC_EncounterID, Datasource, PatientID FROM (
+    SELECT DISTINCT * FROM enc_conformed WHERE EncounterID IS NULL))""",
+        "SELECT SRC_EncounterID, Datasource, CAST(count(PatientID) AS BIGINT) AS patients FROM hist GROUP BY 1, 2"),
     "patient_version_counts": _with(
         SILVER_PAT + ",\n"
         + "p1_rows AS (SELECT * FROM pat_conformed WHERE CAST(SRC_ModifiedDate AS DATE) < DATE '2024-07-01'),\n"
