@@ -155,6 +155,40 @@ arb AS (
   FROM arm)"""
 
 
+def _two_batch_history() -> str:
+    """All history rows after loading batch 1 (modified before 2024-07-01) at
+    2024-07-01 and batch 2 (the rest) at the load time, in closed form."""
+    t1, t2 = "TIMESTAMP '2024-07-01 00:00:00'", LOAD_TS
+    cols = TRX_COLUMNS
+    changed = " OR ".join(f"coalesce(b1.{c} <> b2.{c}, false)" for c in cols[1:])
+    k1 = "(SELECT * FROM h1 WHERE TransactionID IS NOT NULL)"
+    k2 = "(SELECT * FROM h2 WHERE TransactionID IS NOT NULL)"
+    b1c = ", ".join(f"b1.{c}" for c in cols)
+    b2c = ", ".join(f"b2.{c}" for c in cols)
+    plain = ", ".join(cols)
+    ctes = (TRX_CONFORMED + ",\n"
+            + "h1_rows AS (SELECT * FROM trx_conformed WHERE SRC_ModifiedDate < DATE '2024-07-01'),\n"
+            + "h2_rows AS (SELECT * FROM trx_conformed WHERE NOT coalesce(SRC_ModifiedDate < DATE '2024-07-01', false)),\n"
+            + _latest("h1", "h1_rows", "TransactionID", cols, ["SRC_ModifiedDate"]) + ",\n"
+            + _latest("h2", "h2_rows", "TransactionID", cols, ["SRC_ModifiedDate"]))
+    body = f"""SELECT {b1c}, {t1} AS audit_insertdate,
+  CASE WHEN b2.TransactionID IS NOT NULL AND ({changed}) THEN {t2} ELSE {t1} END AS audit_modifieddate,
+  NOT coalesce(b2.TransactionID IS NOT NULL AND ({changed}), false) AS is_current
+FROM {k1} b1 LEFT JOIN {k2} b2 ON b1.TransactionID = b2.TransactionID
+UNION ALL
+SELECT {b2c}, {t2}, {t2}, true
+FROM {k2} b2 LEFT JOIN {k1} b1 ON b1.TransactionID = b2.TransactionID
+WHERE b1.TransactionID IS NULL OR ({changed})
+UNION ALL
+SELECT {plain}, {t1}, {t1}, true FROM h1 WHERE TransactionID IS NULL
+UNION ALL
+SELECT *, {t2}, {t2}, true FROM (
+  SELECT {plain} FROM h2 WHERE TransactionID IS NULL
+  EXCEPT
+  SELECT {plain} FROM h1 WHERE TransactionID IS NULL)"""
+    return _with(ctes, body)
+
+
 def _money(expr: str) -> str:
     return f"CAST(coalesce(sum(CAST({expr} AS DECIMAL(20,2))), 0) AS DECIMAL(20,2))"
 
@@ -284,6 +318,7 @@ SELECT a.patient_key AS patient_key_a, c.patient_key AS patient_key_b
 FROM b a JOIN b c ON a.ssn9 = c.ssn9 AND a.dob = c.dob
 WHERE a.Datasource = 'hos-a' AND c.Datasource = 'hos-b' AND regexp_full_match(a.ssn9, '[0-9]{9}')"""),
     "quarantine_review_patients": _with(SILVER_PAT, "SELECT * FROM silver_pat"),
+    "transactions_history_two_batches": _two_batch_history(),
     "encounter_version_counts": _with(
         SILVER_ENC + ",\n"
         + "e1_rows AS (SELECT * FROM enc_conformed WHERE SRC_ModifiedDate < DATE '2024-07-01'),\n"
