@@ -155,6 +155,17 @@ arb AS (
   FROM arm)"""
 
 
+RAW_TRX_COLUMNS = ['TransactionID', 'EncounterID', 'PatientID', 'ProviderID', 'DeptID', 'VisitDate', 'ServiceDate', 'PaidDate', 'VisitType', 'Amount', 'AmountType', 'PaidAmount', 'ClaimID', 'PayorID', 'ProcedureCode', 'ICDCode', 'LineOfBusiness', 'MedicaidID', 'MedicareID', 'InsertDate', 'ModifiedDate', 'Datasource']
+
+def _latest_raw_transactions() -> str:
+    """Latest raw version per (TransactionID, Datasource), both non-NULL."""
+    order = ", ".join(f"{c} DESC NULLS LAST" for c in RAW_TRX_COLUMNS if c not in ("TransactionID", "Datasource"))
+    return f"""SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY TransactionID, Datasource ORDER BY {_date('ModifiedDate')} DESC NULLS LAST,
+    {order}) AS _rn
+  FROM transactions WHERE TransactionID IS NOT NULL AND Datasource IS NOT NULL) WHERE _rn = 1"""
+
+
 def _two_batch_history() -> str:
     """All history rows after loading batch 1 (modified before 2024-07-01) at
     2024-07-01 and batch 2 (the rest) at the load time, in closed form."""
@@ -319,6 +330,14 @@ FROM b a JOIN b c ON a.ssn9 = c.ssn9 AND a.dob = c.dob
 WHERE a.Datasource = 'hos-a' AND c.Datasource = 'hos-b' AND regexp_full_match(a.ssn9, '[0-9]{9}')"""),
     "quarantine_review_patients": _with(SILVER_PAT, "SELECT * FROM silver_pat"),
     "transactions_history_two_batches": _two_batch_history(),
+    "transactions_change_stream": _latest_raw_transactions(),
+    "daily_charges_stream": f"""WITH latest AS ({_latest_raw_transactions()}),
+d AS (SELECT *, {_date('ServiceDate')} AS sd FROM latest)
+SELECT sd AS service_date, Datasource, CAST(count(*) AS BIGINT) AS lines,
+  CAST(sum(CAST(Amount AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS charge,
+  CAST(sum(CAST(PaidAmount AS DECIMAL(20,2))) AS DECIMAL(20,2)) AS paid
+FROM d WHERE sd IS NOT NULL GROUP BY 1, 2""",
+    "claims_landing_stream": _with(SILVER_CLAIMS, "SELECT * EXCLUDE (audit_insertdate, audit_modifieddate) FROM silver_claims"),
     "encounter_version_counts": _with(
         SILVER_ENC + ",\n"
         + "e1_rows AS (SELECT * FROM enc_conformed WHERE SRC_ModifiedDate < DATE '2024-07-01'),\n"
