@@ -314,3 +314,27 @@ def test_npi_extract_brute_force(spark, data_dir, folder):
                          basic.get("organization_name", ""), basic.get("last_updated", "")))
     got = [tuple(r)[:6] for r in S.npi_extract(spark, src).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_icd_paths_match_depth_first_walk(spark, data_dir, folder):
+    src = os.path.join(data_dir, folder)
+    docs = _latest_bodies(raw(src, "icd_nodes"))
+    want = []
+
+    def walk(url, depth, chapter, block):
+        doc = docs.get(url)
+        if doc is None:
+            return
+        title = (doc.get("title") or {}).get("@value")
+        chapter = title if depth == 1 else chapter
+        block = doc.get("code") if depth == 2 else block
+        if "child" in doc:
+            for c in doc["child"] or []:
+                walk(c, depth + 1, chapter, block)
+        elif doc.get("code") is not None and title is not None:
+            want.append((doc["code"], chapter, block, depth))
+
+    walk("http://id.icd.invalid/release/10/2019/root", 0, None, None)
+    got = [tuple(r) for r in A.icd_hierarchy_paths(spark, src).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and want
