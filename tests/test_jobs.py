@@ -80,7 +80,9 @@ def test_restarted_load_ends_like_a_clean_run(spark, sf0001):
 
 # --------------------------------------------------------------- sampling
 
-def test_audit_sample_is_a_per_payor_draw(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audit_sample_is_a_per_payor_draw(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     status = A.claims_current_status(spark, sf001)
     sample = A.claims_audit_sample(spark, sf001).toPandas()
     sizes = status.filter("PayorID IS NOT NULL").groupBy("PayorID").count().toPandas().set_index("PayorID")["count"]
@@ -118,7 +120,9 @@ def A_approx(spark, src):
     return R.approx_distinct_patients_by_month(spark, src).collect()
 
 
-def test_payment_lag_quantiles_rank_error(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_payment_lag_quantiles_rank_error(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     got = {r.PayorID: r for r in R.approx_payment_lag_quantiles(spark, sf001).collect()}
     lags = defaultdict(list)
     for r in R._paid_lags(G.first_load_transactions(spark, sf001)).collect():
@@ -174,7 +178,9 @@ def test_provider_enrichment_brute_force(spark, sf001):
 
 # ---------------------------------------------------------- diagnosis codes
 
-def test_icd_chapter_charges_brute_force(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_icd_chapter_charges_brute_force(spark, data_dir, folder):
+    sf001 = os.path.join(data_dir, folder)
     paths = A.icd_hierarchy_paths(spark, sf001).collect()
     chapters = defaultdict(set)
     for p in paths:
@@ -184,7 +190,8 @@ def test_icd_chapter_charges_brute_force(spark, sf001):
     for f in R.fact_rows(spark, sf001).select("ICDCode", "Amount").collect():
         for c in chapters.get(f.ICDCode, {None}):
             lines[c] += 1
-            charge[c] += Decimal(repr(f.Amount)).quantize(Decimal("0.01"))
+            if f.Amount is not None:
+                charge[c] += Decimal(repr(f.Amount)).quantize(Decimal("0.01"))
     got = {r.chapter_title: (r.lines, r.charge) for r in A.icd_chapter_charges(spark, sf001).collect()}
     assert got == {c: (lines[c], charge[c]) for c in lines}
 
