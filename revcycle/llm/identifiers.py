@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revcycle.llm.text import blocks, texts_by_id
 
@@ -85,28 +87,42 @@ def plain_spans(text: str) -> list[Span]:
 
 
 class Rewritten:
-    """A text and, for each of its characters, the source span it stands for
-    and whether it was rewritten."""
+    """A text after some rewriting. Only the rewritten places are remembered, one list
+    for each pass, so that spans can be mapped back to the source pass by pass."""
 
     def __init__(self, text: str):
-        self.text, self.start, self.end, self.new = text, list(range(len(text))), list(range(1, len(text) + 1)), [False] * len(text)
+        self.text = text
+        self.passes: list[tuple[list[int], list[int], list[tuple[int, int]]]] = []
 
     def replace(self, pattern: re.Pattern, by) -> None:
         """Replace each match by the text ``by(match)`` (None: leave it)."""
-        text, start, end, new, done = [], [], [], [], 0
+        parts, starts, ends, spans, done, length = [], [], [], [], 0, 0
         for m in pattern.finditer(self.text):
             to = by(m)
             if to is None:
                 continue
-            s, e = m.span()
-            text += [self.text[done:s], to]
-            start += self.start[done:s] + [self.start[s]] * len(to)
-            end += self.end[done:s] + [self.end[e - 1]] * len(to)
-            new += self.new[done:s] + [True] * len(to)
-            done = e
-        if done:
-            self.text = "".join(text) + self.text[done:]
-            self.start, self.end, self.new = start + self.start[done:], end + self.end[done:], new + self.new[done:]
+            parts += [self.text[done: m.start()], to]
+            length += m.start() - done + len(to)
+            starts.append(length - len(to))
+            ends.append(length)
+            spans.append(m.span())
+            done = m.end()
+        if spans:
+            self.text = "".join(parts) + self.text[done:]
+            self.passes.append((starts, ends, spans))
+
+    def source(self, start: int, end: int) -> tuple[int, int, bool]:
+        """Where a span of the text comes from, and whether anything in it was rewritten."""
+        touched = False
+        for starts, ends, spans in reversed(self.passes):
+            first, last = bisect_right(ends, start), bisect_left(starts, end) - 1
+            # the first place that ends after the start, and the last that starts before the end
+            touched |= first <= last
+            inside = first < len(starts) and starts[first] < start
+            low = spans[first][0] if inside or first < len(starts) and starts[first] == start and first <= last else start + (spans[first - 1][1] - ends[first - 1] if first else 0)
+            high = spans[last][1] if last >= 0 and ends[last] >= end else end + (spans[last][1] - ends[last] if last >= 0 else 0)
+            start, end = low, high
+        return start, end, touched
 
 
 def _plain_character(m: re.Match) -> str | None:
@@ -146,16 +162,22 @@ def disguised_spans(text: str) -> list[Span]:
         copy.replace(re.compile(r"(?<=\+)[ -]{1,2}(?=[0-9])"), lambda m: "")
     copy.replace(MARKED, _mark)
     copy.replace(WORDED, _mark)
-    return [(kind, copy.start[s], copy.end[e - 1]) for kind, s, e in plain_spans(copy.text) if any(copy.new[s:e]) or copy.end[e - 1] - copy.start[s] != e - s]
+    found = ((kind, *copy.source(s, e)) for kind, s, e in plain_spans(copy.text))
+    return [(kind, s, e) for kind, s, e, rewritten in found if rewritten]
 
 
 def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
-    """The plain spans, and all spans: the plain ones and each disguised one
-    that no plain span of its kind contains."""
+    """The plain spans, and all spans: the plain ones and each disguised one that
+    does not lie within a plain span of its kind."""
     text = text or ""
     plain = plain_spans(text)
-    more = [x for x in disguised_spans(text) if not any(k == x[0] and s <= x[1] and x[2] <= e for k, s, e in plain)]
-    return plain, sorted({*plain, *more}, key=lambda x: (KINDS.index(x[0]), x[1], x[2])) if more else plain
+    disguised = disguised_spans(text)
+    if not disguised:
+        return plain, plain
+    by_kind = {kind: [(s, e) for k, s, e in plain if k == kind] or [(0, 0)] for kind in KINDS}
+    around = [(by_kind[k][max(bisect_right(by_kind[k], (s, len(text))) - 1, 0)]) for k, s, _ in disguised]
+    more = [x for x, (s, e) in zip(disguised, around) if not s <= x[1] <= x[2] <= e]
+    return plain, sorted({*plain, *more}, key=lambda x: (KINDS.index(x[0]), x[1], x[2]))
 
 
 def written(spans: list[Span]) -> str:
@@ -179,3 +201,10 @@ def find_identifiers(docs: DataFrame, id_column: str = "doc_id", text_column: st
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([written(p) for p, _ in found], pa.string()), pa.array([written(a) for _, a in found], pa.string())], ["doc_id", "plain", "spans"])
 
     return texts.mapInArrow(scan, f"doc_id {id_type}, plain string, spans string")
+
+
+def identifiers_in_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each document the number of plain identifiers of each kind, a digest of their places, and all places, disguised ones included."""
+    found = find_identifiers(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    counts = [F.regexp_count("plain", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")

@@ -15,7 +15,7 @@ from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.llm.text import blocks
@@ -159,5 +159,6 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", keep: tuple[s
     return chosen.mapInArrow(read, schema + ", text string")
 
 
-def with_length(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("n_chars", F.length("text").cast("long"))
+def text_of_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page and its length."""
+    return extract_main_text(spark.read.parquet(f"{source_dir}/pages.parquet")).withColumn("n_chars", F.length("text").cast("long"))
