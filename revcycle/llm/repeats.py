@@ -28,7 +28,7 @@ from revcycle.llm.text import RangeHash, blocks, mix, runs, texts_by_id, utf8
 LENGTH = 100
 ANCHOR = 32
 #: Bytes of stretches whose suffixes are sorted together.
-SHARD = 8 << 20
+SHARD = 2 << 20
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:

@@ -10,8 +10,9 @@ are compared, and how depends on size:
   prefix n-grams.
 
 The boundary is where listing pairs begins to cost more than going through the
-lists, both counted over all texts. Sets that meet are compared in full. Equal
-sets are one from the start, so thousands of copies cost as much as one text.
+lists, both counted over all texts. Sets that meet are compared in full, unless
+other links connect them already. Equal sets are one from the start, so
+thousands of copies cost as much as one text.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from revcycle.llm.components import components
@@ -153,24 +155,52 @@ def keys(grams: np.ndarray, order: Order, percent: int, small: int) -> tuple[lis
     return single + pairs, len(pairs)
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a`` < ``b`` of sets that meet under a key and may be similar by their sizes
-    and places. Where the n-gram before is also the same, the pair has met there already."""
-    before = F.when((F.col("at") > 0) & (F.col("key") >= 0), F.get("keys", F.col("at") - 1))
-    rows = sets.select("row", "n", "keys", F.posexplode("keys").alias("at", "key")).select("key", "row", "n", F.when(F.col("key") >= 0, F.col("at")).otherwise(0).alias("at"), before.alias("before"))
-    a, b = (rows.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("row", "n", "at", "before")]) for side in "ab")
-    shared = f"ceil({percent} * (n_a + n_b) / {100 + percent})"
-    similar = F.expr(f"row_a < row_b and least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent} and n_a - at_a >= {shared} and n_b - at_b >= {shared} and not (before_a <=> before_b and before_a is not null)")
-    return a.join(b, (a["key"] == b["key"]) & similar).select(F.col("row_a").alias("a"), F.col("row_b").alias("b")).distinct()
+def inverted_lists(sets: DataFrame) -> DataFrame:
+    """``key``, ``row``, its size ``n``, the place ``at`` of the key's n-gram in the order of
+    the set and the n-gram ``before`` it, for keys that more than one set has; and ``own``,
+    how many keys of the set no other has."""
+    single = F.col("key") >= 0
+    rows = sets.select("row", "n", "keys", F.posexplode("keys").alias("at", "key"))
+    rows = rows.select("key", "row", "n", F.size("keys").alias("own"), F.when(single, F.col("at")).otherwise(0).alias("at"), F.when(single & (F.col("at") > 0), F.get("keys", F.col("at") - 1)).alias("before"))
+    return rows.withColumn("sets", F.count(F.lit(1)).over(W.partitionBy("key"))).filter("sets > 1").drop("sets").withColumn("own", F.col("own") - F.count(F.lit(1)).over(W.partitionBy("row")))
+
+
+def _may_be_similar(percent: int) -> str:
+    """Whether sets ``a`` and ``b`` may be similar by their sizes and what comes after the places where they meet."""
+    shared = f"ceil({percent} * (a.n + b.n) / {100 + percent})"
+    return f"least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent} and a.n - a.at >= {shared} and b.n - b.at >= {shared} and a.root != b.root"
+
+
+def pairs_with_leaders(lists: DataFrame, percent: int) -> DataFrame:
+    """Each set with the leaders of its lists. The set with the fewest n-grams of its own
+    leads a list: among edited copies that is the original, which all of them resemble."""
+    leader = F.min(F.struct("own", F.xxhash64("row").alias("rank"), "row", "n", "at", "root")).over(W.partitionBy("key"))
+    met = lists.select(F.struct("row", "n", "at", "root").alias("a"), leader.alias("b")).filter(_may_be_similar(percent))
+    return met.select(F.least("a.row", "b.row").alias("a"), F.greatest("a.row", "b.row").alias("b")).distinct()
+
+
+def all_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets that meet in a list and are not connected yet. Where the n-gram
+    before is also the same, the pair has met there already."""
+    root = W.partitionBy("key")
+    open_ = lists.withColumn("varied", F.min("root").over(root) != F.max("root").over(root)).filter("varied")
+    met = open_.alias("a").join(open_.alias("b"), F.expr(f"a.key = b.key and a.row < b.row and {_may_be_similar(percent)} and not (a.before <=> b.before and a.before is not null)"))
+    return met.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct()
+
+
+def similar_pairs(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar."""
+    compared = pairs.join(grams.select(F.col("row").alias("a"), F.col("grams").alias("grams_a")), "a").join(grams.select(F.col("row").alias("b"), F.col("grams").alias("grams_b")), "b")
+    shared = F.size(F.array_intersect("grams_a", "grams_b"))
+    return compared.filter(100 * shared >= percent * (F.size("grams_a") + F.size("grams_b") - shared)).select("a", "b").distinct()
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_texts``.
 
     Texts are linked when their sets of ``words``-word n-grams (A-Z in lower case) have a
     Jaccard similarity of at least ``percent`` / 100. ``component_id`` is the smallest id
-    that links lead to, ``n_links`` the number of other distinct sets that the text's set is
-    linked with. Null and empty texts, and texts without words, are linked with nothing.
+    that links lead to, ``n_texts`` the number of different sets in the component. Null and empty texts, and texts without words, are linked with nothing.
     Rows may repeat; a row without an id takes the component's id, or null if nothing in it
     has one."""
     spark, texts = docs.sparkSession, texts_by_id(docs, id_column, text_column)
@@ -192,7 +222,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     rows = stored(rows, "ngram-sets")
     distinct = rows.filter("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
     distinct = stored(distinct, "distinct-sets")
-    pairs = stored(candidate_pairs(rows.join(distinct.select("row"), "row", "left_semi"), percent), "candidates")
+    lists = stored(inverted_lists(rows.join(distinct.select("row"), "row", "left_semi")), "inverted-lists")
 
     def whole_sets(batches):
         for batch in blocks(batches):
@@ -200,21 +230,20 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
             same = [digest(s) == (x, y) for s, x, y in zip(sets, batch.column("d1").to_pylist(), batch.column("d2").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("row").filter(pa.array(same)), pa.array([s for s, ok in zip(sets, same) if ok], pa.list_(pa.int64()))], ["row", "grams"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(rows.select("row", F.col("doc_id").alias("id"), "d1", "d2"), "row")
+    needed = lists.select("row").distinct().join(rows.select("row", F.col("doc_id").alias("id"), "d1", "d2"), "row")
     grams = texts.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("row", "d1", "d2", "text").mapInArrow(whole_sets, "row long, grams array<long>")
     grams = stored(grams, "whole-sets")
-    compared = pairs.join(grams.select(F.col("row").alias("a"), F.col("grams").alias("grams_a")), "a").join(grams.select(F.col("row").alias("b"), F.col("grams").alias("grams_b")), "b")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    links = compared.filter(100 * shared >= percent * (F.size("grams_a") + F.size("grams_b") - shared)).select("a", "b").distinct()
-    links = stored(links, "similar-pairs")
-
-    roots = components(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("row")).groupBy("row").count()
-    named = distinct.join(roots.withColumnRenamed("node", "row"), "row", "left").join(degree, "row", "left").withColumn("root", F.coalesce("root", "row"))
-    named = stored(named.select("d1", "d2", "root", "least_id", F.coalesce("count", F.lit(0)).alias("n_links")), "named-sets")
-    least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    found = rows.select("doc_id", "n", "d1", "d2").join(named.join(least, "root").select("d1", "d2", "component_id", "n_links"), ["d1", "d2"], "left")
-    return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+    # Leaders connect most of a large group with few comparisons; then all pairs that are still apart are compared.
+    links = stored(similar_pairs(stored(pairs_with_leaders(lists.withColumn("root", F.col("row")), percent), "candidates"), grams, percent), "similar-pairs")
+    rooted = lists.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+    more = stored(similar_pairs(stored(all_pairs(rooted, percent), "candidates"), grams, percent), "similar-pairs")
+    roots = components(links.union(more))
+    named = distinct.join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
+    named = stored(named.select("d1", "d2", "root", "least_id"), "named-sets")
+    least = named.groupBy("root").agg(F.min("least_id").alias("component_id"), F.count(F.lit(1)).alias("n_texts"))
+    found = rows.select("doc_id", "n", "d1", "d2").join(named.join(least, "root").select("d1", "d2", "component_id", "n_texts"), ["d1", "d2"], "left")
+    return found.select("doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), F.coalesce("n_texts", F.lit(1)).alias("n_texts"))
 
 
 def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -16,10 +16,13 @@ def new_path(spark: SparkSession, name: str) -> str:
 
 def stored(rows: DataFrame, name: str, *partitions: str) -> DataFrame:
     """The rows written as Parquet to the shared folder and read back, so that
-    later steps neither compute them again nor lose them with an executor."""
+    later steps neither compute them again nor lose them with an executor. Spark
+    deletes shuffle files once the driver's JVM has collected the plans that made
+    them; collecting here keeps the disk free of those of finished steps."""
     path = new_path(rows.sparkSession, name)
     writer = rows.write.partitionBy(*partitions) if partitions else rows.write
     writer.parquet(path)
+    rows.sparkSession.sparkContext._jvm.System.gc()
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
