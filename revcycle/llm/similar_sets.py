@@ -230,15 +230,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
             same = [digest(s) == (x, y) for s, x, y in zip(sets, batch.column("d1").to_pylist(), batch.column("d2").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("row").filter(pa.array(same)), pa.array([s for s, ok in zip(sets, same) if ok], pa.list_(pa.int64()))], ["row", "grams"])
 
-    needed = lists.select("row").distinct().join(rows.select("row", F.col("doc_id").alias("id"), "d1", "d2"), "row")
-    grams = texts.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("row", "d1", "d2", "text").mapInArrow(whole_sets, "row long, grams array<long>")
-    grams = stored(grams, "whole-sets")
+    def similar(pairs: DataFrame) -> DataFrame:
+        pairs = stored(pairs, "candidates")
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(rows.select("row", F.col("doc_id").alias("id"), "d1", "d2"), "row")
+        grams = texts.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("row", "d1", "d2", "text").mapInArrow(whole_sets, "row long, grams array<long>")
+        return stored(similar_pairs(pairs, stored(grams, "whole-sets"), percent), "similar-pairs")
 
     # Leaders connect most of a large group with few comparisons; then all pairs that are still apart are compared.
-    links = stored(similar_pairs(stored(pairs_with_leaders(lists.withColumn("root", F.col("row")), percent), "candidates"), grams, percent), "similar-pairs")
+    links = similar(pairs_with_leaders(lists.withColumn("root", F.col("row")), percent))
     rooted = lists.join(components(links).withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
-    more = stored(similar_pairs(stored(all_pairs(rooted, percent), "candidates"), grams, percent), "similar-pairs")
-    roots = components(links.union(more))
+    roots = components(links.union(similar(all_pairs(rooted, percent))))
     named = distinct.join(roots.withColumnRenamed("node", "row"), "row", "left").withColumn("root", F.coalesce("root", "row"))
     named = stored(named.select("d1", "d2", "root", "least_id"), "named-sets")
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"), F.count(F.lit(1)).alias("n_texts"))
