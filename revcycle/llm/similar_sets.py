@@ -225,15 +225,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     lists = stored(inverted_lists(rows.join(distinct.select("row"), "row", "left_semi")), "inverted-lists")
 
     def whole_sets(batches):
+        """Sets as 32-bit hashes, half as large to send; two of a pair's 1,000 n-grams are taken for one in about 1 of 10,000 pairs."""
         for batch in blocks(batches):
             sets = ngram_sets(batch.column("text"), words)
             same = [digest(s) == (x, y) for s, x, y in zip(sets, batch.column("d1").to_pylist(), batch.column("d2").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("row").filter(pa.array(same)), pa.array([s for s, ok in zip(sets, same) if ok], pa.list_(pa.int64()))], ["row", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("row").filter(pa.array(same)), pa.array([((s >> 31) - (1 << 31)).astype(np.int32) for s, ok in zip(sets, same) if ok], pa.list_(pa.int32()))], ["row", "grams"])
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "candidates")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(rows.select("row", F.col("doc_id").alias("id"), "d1", "d2"), "row")
-        grams = texts.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("row", "d1", "d2", "text").mapInArrow(whole_sets, "row long, grams array<long>")
+        grams = texts.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("row", "d1", "d2", "text").mapInArrow(whole_sets, "row long, grams array<int>")
         return stored(similar_pairs(pairs, stored(grams, "whole-sets"), percent), "similar-pairs")
 
     # Leaders connect most of a large group with few comparisons; then all pairs that are still apart are compared.
