@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,27 +40,27 @@ def last_watermarks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def incremental_extract_transactions(spark: SparkSession, source_dir: str,
                                      lake: Lake | None = None) -> DataFrame:
-    """Transaction rows changed since each site's last logged load, appended
-    to bronze per site."""
+    """Transaction rows changed since each site's last logged load, written
+    per site to a bronze folder of this run."""
     lake = lake if lake is not None else Lake.fresh(spark, "incremental_transactions")
     rows = ingest.incremental_by_site(scan_table(spark, source_dir, "transactions"),
                                       scan_table(spark, source_dir, "load_logs"),
                                       "dbo.transactions", "ModifiedDate")
-    path = lake.path("bronze", "transactions")
-    rows.write.mode("append").partitionBy("Datasource").parquet(path)
+    path = lake.path("bronze", "transaction_extracts", uuid.uuid4().hex)
+    rows.write.partitionBy("Datasource").parquet(path)
     return spark.read.parquet(path).select(*rows.columns)
 
 
 def incremental_extract_patients_hosb(spark: SparkSession, source_dir: str,
                                       lake: Lake | None = None) -> DataFrame:
-    """Site B patient rows changed since the last logged load, appended to bronze."""
+    """Site B patient rows changed since the last logged load, written to a bronze folder of this run."""
     lake = lake if lake is not None else Lake.fresh(spark, "incremental_patients_hosb")
     audit = scan_table(spark, source_dir, "load_logs").filter(
         (F.col("data_source") == "hos-b") & (F.col("tablename") == "dbo.patients"))
     since = ingest.since_dates(audit).select(F.max("since")).first()[0]
     rows = ingest.changed_since(scan_table(spark, source_dir, "patients_hosb"), "Updated_Date", since)
-    path = lake.path("bronze", "hosb", "patients")
-    rows.write.mode("append").parquet(path)
+    path = lake.path("bronze", "hosb", "patient_extracts", uuid.uuid4().hex)
+    rows.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -307,7 +307,8 @@ def write_extract(rows: DataFrame, path: str) -> None:
     """One headered CSV folder. Fields with commas, quotes or line breaks are
     quoted; NULL is written as ``\\N`` and an empty string as ``""``, so both
     survive a read (the text ``\\N`` itself would read back as NULL)."""
-    w = rows.write.mode("overwrite").option("emptyValue", '""')
+    w = (rows.write.mode("overwrite").option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     for k, v in _CSV_OPTIONS.items():
         w = w.option(k, v)
     w.csv(path)

@@ -10,6 +10,7 @@ fresh lake under the shared root and returns the silver table as written.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -208,11 +209,11 @@ def silver_npi(spark: SparkSession, source_dir: str, at=FIRST_LOAD_AT,
 
 def icd_code_extract(spark: SparkSession, source_dir: str, at=FIRST_LOAD_AT,
                      lake: Lake | None = None) -> DataFrame:
-    """Leaf codes of the landed diagnosis hierarchy, appended to bronze."""
+    """Leaf codes of the landed diagnosis hierarchy, written to a bronze folder of this run."""
     lake = _lake(spark, lake, "icd_code_extract")
     rows = codesets.icd_leaf_codes(scan_table(spark, source_dir, "icd_nodes"), at)
-    path = lake.path("bronze", "icd_codes")
-    rows.write.mode("append").parquet(path)
+    path = lake.path("bronze", "icd_codes", uuid.uuid4().hex)
+    rows.write.parquet(path)
     return spark.read.parquet(path)
 
 

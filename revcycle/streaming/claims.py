@@ -38,11 +38,13 @@ def current_claims(landed: DataFrame) -> DataFrame:
 
 def run_claims_stream(spark: SparkSession, landing_dir: str, state: SnapshotTable, checkpoint: str,
                       file_glob: str | None = None, file_format: str = "parquet",
-                      max_files_per_trigger: int = 1) -> None:
+                      max_files_per_trigger: int | None = None) -> None:
     """Process every claim file landed under ``landing_dir`` that is not yet
     processed, then stop. Files are Parquet or headered CSV; for CSV the file
     path is recorded as ``source_file``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if file_format == "csv":

@@ -70,9 +70,11 @@ def combine_totals(a: DataFrame, b: DataFrame, drop_empty: bool = True) -> DataF
 
 
 def run_transactions_stream(spark: SparkSession, source_dir: str, latest: SnapshotTable, daily: SnapshotTable,
-                            checkpoint: str, file_glob: str | None = None, max_files_per_trigger: int = 1) -> None:
+                            checkpoint: str, file_glob: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Process every transaction extract file not yet processed, then stop."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     extracted = reader.schema(RAW_SCHEMA).parquet(source_dir)

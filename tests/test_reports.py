@@ -115,3 +115,10 @@ def test_monthly_law_on_real_tables(spark, sf001):
     m = R.monthly_revenue_of(rep).agg(F.sum("Charge_Amount"), F.sum("Paid_Amount"), F.sum("Outstanding_Amount"))
     assert tuple(m.first()) == (k.total_charges, k.total_paid, k.total_outstanding)
     assert rep.count() == R.fact_rows(spark, sf001).count()
+
+
+def test_written_extract_keeps_outer_spaces(spark, tmp_path):
+    columns = [f"'{' Urology '}' as {f.name}" if f.dataType.simpleString() == "string" else f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in R.EXTRACT_SCHEMA]
+    rows = spark.sql("select " + ", ".join(columns))
+    R.write_extract(rows, str(tmp_path / "extract"))
+    assert R.read_extract(spark, str(tmp_path / "extract")).collect() == rows.collect()
