@@ -36,9 +36,7 @@ def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, their number, and a digest of the text they decode to."""
-    path = bpe.tokenizer_path()
-    decoded = bpe.decode(bpe.encode(docs, path), path)
-    return decoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.encode(docs, bpe.tokenizer_path(), decoded=True).select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

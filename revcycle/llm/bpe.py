@@ -33,8 +33,10 @@ MARKS = np.zeros(256, bool)
 MARKS[list(b".,;:!?#$%&*")] = True
 LETTERS = np.zeros(256, bool)
 LETTERS[[*range(65, 91), *range(97, 123)]] = True
-#: Pieces whose ids a task remembers, at most.
-REMEMBERED = 1 << 20
+#: Pieces whose ids a task remembers, at most, and how many are encoded in one go.
+REMEMBERED, AT_ONCE = 1 << 18, 1 << 12
+#: Bytes of text that are encoded together.
+BLOCK = 1 << 20
 
 #: ids, and the start and end of each token in the text.
 Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -109,15 +111,18 @@ class Encoder:
         self.ids, self.ends = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
 
     def _learn(self, words: list[str]) -> None:
-        new = [w for w in words if w not in self.place]
-        if not new:
-            return
-        short = [w for w in new if len(w) <= self.piece]
-        found = dict(zip(short, (e.ids for e in self.tokenizer.encode_batch(short, add_special_tokens=False))))
-        ids = [np.array(found[w] if w in found else encode_unsplit(self.tokenizer, w, self.piece), np.int32) for w in new]
-        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-        self.ids = [np.concatenate(self.ids + ids)]
-        self.ends = [np.concatenate((self.ends[0], self.ends[0][-1] + np.cumsum([len(x) for x in ids])))]
+        new, sizes = [w for w in words if w not in self.place], []
+        for at in range(0, len(new), AT_ONCE):
+            part = new[at: at + AT_ONCE]
+            short = [w for w in part if len(w) <= self.piece]
+            found = dict(zip(short, (e.ids for e in self.tokenizer.encode_batch(short, add_special_tokens=False))))
+            ids = [found[w] if w in found else encode_unsplit(self.tokenizer, w, self.piece) for w in part]
+            self.place.update(zip(part, range(len(self.place), len(self.place) + len(part))))
+            self.ids.append(np.concatenate([np.asarray(x, np.int32) for x in ids]))
+            sizes += map(len, ids)
+        if new:
+            self.ids = [np.concatenate(self.ids)]
+            self.ends = [np.concatenate((self.ends[0], self.ends[0][-1] + np.cumsum(sizes)))]
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = utf8(texts)
@@ -156,19 +161,40 @@ def share(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
-def encode(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text", piece: int = PIECE) -> DataFrame:
-    """``doc_id`` and ``ids array<int>``, one row per input row. A null or empty text,
-    or one of white space only, has no ids. Rows are independent: ids may be null or
-    repeated, and other columns are ignored. ``path`` is a file of the driver."""
+@lru_cache(maxsize=2)
+def vocabulary(path: str) -> pa.Array:
+    """Every token as the vocabulary writes it, at the place of its id."""
+    tokenizer = load(path)
+    size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+    return pa.array([tokenizer.id_to_token(i) or "" for i in range(size)], pa.string())
+
+
+def decoded_text(ids: pa.Array, path: str) -> pa.Array:
+    """The text of each list of ids: its tokens parted by spaces."""
+    ids = pc.fill_null(ids, [])
+    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(ids).to_numpy())))
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), vocabulary(path).take(ids.flatten())), " ")
+
+
+def encode(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text", piece: int = PIECE, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and ``ids array<int>``, one row per input row, and with ``decoded`` the
+    text that the ids decode to (see ``decode``). A null or empty text, or one of white
+    space only, has no ids. Rows are independent: ids may be null or repeated, and other
+    columns are ignored. ``path`` is a file of the driver."""
     texts = texts_by_id(docs, id_column, text_column)
     name = share(docs.sparkSession, path)
 
     def run(batches):
         encode_texts = encoder(SparkFiles.get(name), piece)
-        for batch in blocks(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), encode_texts(batch.column("text")).cast(pa.list_(pa.int32()))], ["doc_id", "ids"])
+        for batch in blocks(batches, size=BLOCK):
+            ids = encode_texts(batch.column("text")).cast(pa.list_(pa.int32()))
+            columns = {"doc_id": batch.column("doc_id"), "ids": ids}
+            if decoded:
+                columns["decoded"] = decoded_text(ids, SparkFiles.get(name))
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>")
+    schema = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids array<int>"
+    return texts.mapInArrow(run, schema + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:
@@ -179,13 +205,10 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
 
     def run(batches):
-        tokenizer = load(SparkFiles.get(name))
-        size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-        written = pa.array([tokenizer.id_to_token(i) or "" for i in range(size)], pa.string())
         for batch in batches:
-            ids = pc.fill_null(batch.column("ids"), [])
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(pc.list_value_length(ids).to_numpy()))), pa.int32()), written.take(ids.flatten()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(lists, " ")], [*batch.schema.names, "decoded"])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded_text(part.column("ids"), SparkFiles.get(name))], [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(run, schema + ", decoded string")
 
@@ -193,8 +216,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
 def tokens_of_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document the number of tokens and SHA-256 digests of its ids (decimal, parted by spaces) and of the text they decode to."""
     path = tokenizer_path(tokenizer_dir)
-    encoded = encode(spark.read.parquet(f"{source_dir}/documents.parquet"), path)
-    return decode(encoded, path).select(
+    return encode(spark.read.parquet(f"{source_dir}/documents.parquet"), path, decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -96,6 +96,7 @@ def test_tokens_round_trip(docs, texts):
     path = bpe.tokenizer_path()
     whole = bpe.load(path)
     found = _rows(bpe.decode(bpe.encode(docs, path, piece=32), path))
+    assert _rows(bpe.encode(docs, path, piece=32, decoded=True)) == found
     for i, t in enumerate(texts):
         ids = whole.encode(t or "", add_special_tokens=False).ids
         assert found[i].ids == ids and found[i].decoded == whole.decode(ids, skip_special_tokens=False)
