@@ -96,8 +96,16 @@ def distinct_keyless(batch: DataFrame, spec: HistorySpec, group: tuple[str, ...]
 
 
 def collapse_batch(batch: DataFrame, spec: HistorySpec, group: tuple[str, ...] = ()) -> DataFrame:
-    """``collapse_keyed`` plus ``distinct_keyless``."""
-    return collapse_keyed(batch, spec, group).unionByName(distinct_keyless(batch, spec, group))
+    """``collapse_keyed`` plus ``distinct_keyless`` in one aggregate, so the
+    batch is read once. Keyless rows group by their whole content."""
+    rest = [c for c in spec.columns if c != spec.key]
+    ordered = list(spec.tracked) + [c for c in rest if c not in spec.tracked]
+    content = F.when(F.col(spec.key).isNull(), F.struct(*[F.col(c) for c in rest])).alias("_content")
+    latest = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(spec.latest_by)],
+                            *[F.col(c) for c in ordered])).alias("_m")
+    return (batch.groupBy(spec.key, content, *group).agg(latest)
+                 .select(*group, F.col(spec.key), *[F.col(f"_m.{c}").alias(c) for c in rest])
+                 .select(*group, *spec.columns))
 
 
 def first_load(batch: DataFrame, spec: HistorySpec, at) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.functions.dates import date_lit, utc_date
+from revcycle.functions.keys import qualify_key
 from revcycle.functions.money import MONEY, money, money_sum, text_money
 from revcycle.functions.npi import npi_status, over_int32
 from revcycle.operators.history import collapse_batch, detect_changes, first_load
@@ -88,6 +89,70 @@ def reconcile_claims_of(silver_claims: DataFrame, silver_transactions: DataFrame
     return j.select("ClaimID", status.alias("status"))
 
 
+def emr_site(claim_site) -> F.Column:
+    """The EMR spelling of a claim file's site; NULL for an unknown one."""
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in CLAIM_SITE_TO_EMR.items() for x in pair]), claim_site)
+
+
+def claim_status_churn_of(history: DataFrame) -> DataFrame:
+    """Status changes per payor and kind of change, from closed claim rows and
+    their current successors, with their share of the payor's current claims.
+    Statuses are compared trimmed and in lower case; NULL is one of them."""
+    rows = history.filter(F.col("ClaimID").isNotNull()).withColumn("_status", F.lower(F.trim("ClaimStatus")))
+    now = rows.filter("is_current").select("ClaimID", "PayorID", F.col("_status").alias("to_status"))
+    before = rows.filter("NOT is_current").select("ClaimID", F.col("_status").alias("from_status"))
+    changes = (before.join(now, "ClaimID").filter(~F.col("from_status").eqNullSafe(F.col("to_status")))
+               .groupBy("PayorID", "from_status", "to_status").agg(F.count(F.lit(1)).cast("bigint").alias("changes")))
+    claims = now.groupBy(F.col("PayorID").alias("_payor")).agg(F.count(F.lit(1)).alias("_claims"))
+    return (changes.join(claims, F.col("PayorID").eqNullSafe(F.col("_payor")))
+            .select("PayorID", "from_status", "to_status", "changes",
+                    (F.col("changes").cast("double") / F.col("_claims")).alias("share")))
+
+
+def denials_by_reason_of(tagged_denials: DataFrame, status: DataFrame) -> DataFrame:
+    """Denied claims and amounts per payor and reason, and how many of the
+    claims are still denied or were paid after all.
+
+    Notices are summed per claim and reason first, so a claim counts once
+    under each of its reasons, however many notices it has."""
+    notices = tagged_denials.distinct().select(
+        qualify_key("ClaimID", "Datasource").alias("ClaimID"), F.upper(F.trim("ReasonCode")).alias("reason"),
+        text_money(F.col("DeniedAmount").cast("string")).alias("_amount"))
+    per_claim = notices.groupBy("ClaimID", "reason").agg(F.sum("_amount").alias("_amount"))
+    found = per_claim.join(status.select("ClaimID", "PayorID", "status"), "ClaimID")
+    return (found.groupBy("PayorID", "reason")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("claims"),
+                 F.count(F.when(F.col("status") == "denied", 1)).cast("bigint").alias("still_denied"),
+                 F.count(F.when(F.col("status").isin("paid", "partially paid"), 1)).cast("bigint").alias("recovered"),
+                 money_sum(F.col("_amount")).alias("denied_amount")))
+
+
+def encounter_revenue_cycle_of(silver_encounters: DataFrame, silver_transactions: DataFrame,
+                               silver_claims: DataFrame) -> DataFrame:
+    """Each encounter with its billed lines, claims and payments, and the stage
+    at which its money waits: ``uncharged``, ``charged``, ``claimed`` or
+    ``settled``. Lines and claims are summed per encounter before they meet,
+    so several claims never multiply an amount."""
+    e = current_clean(silver_encounters).select("EncounterID", "EncounterDate", F.col("SRC_EncounterID").alias("_e"),
+                                                F.col("Datasource").alias("_s"))
+    lines = (current_clean(silver_transactions).groupBy(F.col("EncounterID").alias("_e"), F.col("Datasource").alias("_s"))
+             .agg(F.count(F.lit(1)).alias("lines"), F.count("PaidDate").alias("_paid_lines"),
+                  money_sum(money("Amount")).alias("charge"), money_sum(money("PaidAmount")).alias("paid"),
+                  F.min("SRC_InsertDate").alias("charged_on"), F.max("PaidDate").alias("_last_paid")))
+    claims = (current_clean(silver_claims)
+              .groupBy(F.col("EncounterID").alias("_e"), emr_site(F.col("Datasource")).alias("_s"))
+              .agg(F.count(F.lit(1)).alias("claims"), F.min("ClaimDate").alias("claimed_on")))
+    settled = F.col("lines") == F.col("_paid_lines")
+    stage = (F.when(F.col("lines").isNull(), "uncharged").when(settled, "settled")
+             .when(F.col("claims").isNotNull(), "claimed").otherwise("charged"))
+    none, nothing = F.lit(0).cast("bigint"), F.lit(0).cast(MONEY)
+    return e.join(lines, ["_e", "_s"], "left").join(claims, ["_e", "_s"], "left").select(
+        "EncounterID", "EncounterDate", F.coalesce("lines", none).alias("lines"),
+        F.coalesce("claims", none).alias("claims"), F.coalesce("charge", nothing).alias("charge"),
+        F.coalesce("paid", nothing).alias("paid"), "charged_on", "claimed_on",
+        F.when(settled, F.col("_last_paid")).alias("settled_on"), stage.alias("stage"))
+
+
 # ------------------------------------------------------- providers and NPI
 
 def provider_npi_check_of(providers: DataFrame) -> DataFrame:
@@ -243,6 +308,23 @@ def claim_transaction_reconciliation(spark: SparkSession, source_dir: str) -> Da
     return reconcile_claims_of(_silver_claims(spark, source_dir), G.first_load_transactions(spark, source_dir))
 
 
+def claim_status_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often claims change status after their first load, per payor."""
+    return claim_status_churn_of(S.claims_history_two_batches(spark, source_dir))
+
+
+def denials_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each payor denies claims, for how much, and how many were paid after all."""
+    return denials_by_reason_of(E.tag_claims(scan_table(spark, source_dir, "claim_denials")),
+                                claims_current_status(spark, source_dir))
+
+
+def encounter_revenue_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every encounter from visit to charge, claim and payment."""
+    return encounter_revenue_cycle_of(G.first_load_encounters(spark, source_dir),
+                                      G.first_load_transactions(spark, source_dir), _silver_claims(spark, source_dir))
+
+
 def provider_npi_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validity of provider NPIs: present, ten digits, check digit, 32-bit fit."""
     return provider_npi_check_of(scan_table(spark, source_dir, "providers"))

@@ -86,7 +86,7 @@ CLAIM_COLUMNS = ["ClaimID", "SRC_ClaimID", "TransactionID", "PatientID", "Encoun
                  "Deductible", "Coinsurance", "Copay", "SRC_InsertDate", "SRC_ModifiedDate", "Datasource",
                  "is_quarantined"]
 
-SILVER_CLAIMS = f"""claims_tagged AS (
+CLAIMS_CONFORMED = f"""claims_tagged AS (
   SELECT *, CASE WHEN contains(source_file, 'hospital1') THEN 'hosa'
                  WHEN contains(source_file, 'hospital2') THEN 'hosb' END AS Datasource
   FROM claims),
@@ -96,8 +96,9 @@ claims_conformed AS (
     c.PayorID, c.ClaimAmount, c.PaidAmount, c.ClaimStatus, c.PayorType, c.Deductible, c.Coinsurance, c.Copay,
     {_date('c.InsertDate')} AS SRC_InsertDate, {_date('c.ModifiedDate')} AS SRC_ModifiedDate, c.Datasource,
     (c.ClaimID IS NULL OR c.TransactionID IS NULL OR c.PatientID IS NULL OR c.ServiceDate IS NULL) AS is_quarantined
-  FROM claims_tagged c),
-""" + _latest("claims_latest", "claims_conformed", "ClaimID", CLAIM_COLUMNS, ["SRC_ModifiedDate"]) + f""",
+  FROM claims_tagged c)"""
+
+SILVER_CLAIMS = CLAIMS_CONFORMED + ",\n" + _latest("claims_latest", "claims_conformed", "ClaimID", CLAIM_COLUMNS, ["SRC_ModifiedDate"]) + f""",
 silver_claims AS (
   SELECT *, {LOAD_TS} AS audit_insertdate, {LOAD_TS} AS audit_modifieddate, true AS is_current FROM claims_latest)"""
 
@@ -166,37 +167,37 @@ def _latest_raw_transactions() -> str:
   FROM transactions WHERE TransactionID IS NOT NULL AND Datasource IS NOT NULL) WHERE _rn = 1"""
 
 
-def _two_batch_history() -> str:
+def _two_batch_history(conformed: str, name: str, cols: list[str]) -> str:
     """All history rows after loading batch 1 (modified before 2024-07-01) at
     2024-07-01 and batch 2 (the rest) at the load time, in closed form."""
     t1, t2 = "TIMESTAMP '2024-07-01 00:00:00'", LOAD_TS
-    cols = TRX_COLUMNS
+    key = cols[0]
     changed = " OR ".join(f"coalesce(b1.{c} <> b2.{c}, false)" for c in cols[1:])
-    k1 = "(SELECT * FROM h1 WHERE TransactionID IS NOT NULL)"
-    k2 = "(SELECT * FROM h2 WHERE TransactionID IS NOT NULL)"
+    k1 = f"(SELECT * FROM h1 WHERE {key} IS NOT NULL)"
+    k2 = f"(SELECT * FROM h2 WHERE {key} IS NOT NULL)"
     b1c = ", ".join(f"b1.{c}" for c in cols)
     b2c = ", ".join(f"b2.{c}" for c in cols)
     plain = ", ".join(cols)
-    ctes = (TRX_CONFORMED + ",\n"
-            + "h1_rows AS (SELECT * FROM trx_conformed WHERE SRC_ModifiedDate < DATE '2024-07-01'),\n"
-            + "h2_rows AS (SELECT * FROM trx_conformed WHERE NOT coalesce(SRC_ModifiedDate < DATE '2024-07-01', false)),\n"
-            + _latest("h1", "h1_rows", "TransactionID", cols, ["SRC_ModifiedDate"]) + ",\n"
-            + _latest("h2", "h2_rows", "TransactionID", cols, ["SRC_ModifiedDate"]))
+    ctes = (conformed + ",\n"
+            + f"h1_rows AS (SELECT * FROM {name} WHERE SRC_ModifiedDate < DATE '2024-07-01'),\n"
+            + f"h2_rows AS (SELECT * FROM {name} WHERE NOT coalesce(SRC_ModifiedDate < DATE '2024-07-01', false)),\n"
+            + _latest("h1", "h1_rows", key, cols, ["SRC_ModifiedDate"]) + ",\n"
+            + _latest("h2", "h2_rows", key, cols, ["SRC_ModifiedDate"]))
     body = f"""SELECT {b1c}, {t1} AS audit_insertdate,
-  CASE WHEN b2.TransactionID IS NOT NULL AND ({changed}) THEN {t2} ELSE {t1} END AS audit_modifieddate,
-  NOT coalesce(b2.TransactionID IS NOT NULL AND ({changed}), false) AS is_current
-FROM {k1} b1 LEFT JOIN {k2} b2 ON b1.TransactionID = b2.TransactionID
+  CASE WHEN b2.{key} IS NOT NULL AND ({changed}) THEN {t2} ELSE {t1} END AS audit_modifieddate,
+  NOT coalesce(b2.{key} IS NOT NULL AND ({changed}), false) AS is_current
+FROM {k1} b1 LEFT JOIN {k2} b2 ON b1.{key} = b2.{key}
 UNION ALL
 SELECT {b2c}, {t2}, {t2}, true
-FROM {k2} b2 LEFT JOIN {k1} b1 ON b1.TransactionID = b2.TransactionID
-WHERE b1.TransactionID IS NULL OR ({changed})
+FROM {k2} b2 LEFT JOIN {k1} b1 ON b1.{key} = b2.{key}
+WHERE b1.{key} IS NULL OR ({changed})
 UNION ALL
-SELECT {plain}, {t1}, {t1}, true FROM h1 WHERE TransactionID IS NULL
+SELECT {plain}, {t1}, {t1}, true FROM h1 WHERE {key} IS NULL
 UNION ALL
 SELECT *, {t2}, {t2}, true FROM (
-  SELECT {plain} FROM h2 WHERE TransactionID IS NULL
+  SELECT {plain} FROM h2 WHERE {key} IS NULL
   EXCEPT
-  SELECT {plain} FROM h1 WHERE TransactionID IS NULL)"""
+  SELECT {plain} FROM h1 WHERE {key} IS NULL)"""
     return _with(ctes, body)
 
 
@@ -208,7 +209,36 @@ def _with(ctes: str, body: str) -> str:
     return f"WITH {ctes}\n{body}"
 
 
+CLAIMS_HISTORY = _two_batch_history(CLAIMS_CONFORMED, "claims_conformed", CLAIM_COLUMNS)
+
 SQL = {
+    "claims_history_two_batches": CLAIMS_HISTORY,
+    "claim_status_churn": f"""WITH h AS (SELECT *, lower(trim(ClaimStatus)) AS st FROM ({CLAIMS_HISTORY}) WHERE ClaimID IS NOT NULL)
+SELECT n.PayorID, o.st AS from_status, n.st AS to_status, count(*)::BIGINT AS changes,
+  count(*)::DOUBLE / any_value(p.claims) AS share
+FROM h o JOIN h n ON n.ClaimID = o.ClaimID AND n.is_current AND NOT o.is_current
+JOIN (SELECT PayorID, count(*) AS claims FROM h WHERE is_current GROUP BY 1) p ON p.PayorID IS NOT DISTINCT FROM n.PayorID
+WHERE o.st IS DISTINCT FROM n.st GROUP BY ALL""",
+    "denials_by_reason": _with(SILVER_CLAIMS, """, d AS (
+  SELECT ClaimID || CASE WHEN contains(source_file, 'hospital1') THEN '-hosa' WHEN contains(source_file, 'hospital2') THEN '-hosb' END AS k,
+    upper(trim(ReasonCode)) AS reason, try_cast(DeniedAmount AS DECIMAL(20,2)) AS amount
+  FROM (SELECT DISTINCT * FROM claim_denials))
+SELECT c.PayorID, d.reason, count(DISTINCT k)::BIGINT AS claims,
+  count(DISTINCT k) FILTER (lower(trim(c.ClaimStatus)) = 'denied')::BIGINT AS still_denied,
+  count(DISTINCT k) FILTER (lower(trim(c.ClaimStatus)) IN ('paid', 'partially paid'))::BIGINT AS recovered,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS denied_amount
+FROM d JOIN silver_claims c ON c.ClaimID = d.k GROUP BY ALL"""),
+    "encounter_revenue_cycle": _with(SILVER_ENC + ",\n" + SILVER_TRX + ",\n" + SILVER_CLAIMS, f""", t AS (
+  SELECT EncounterID, Datasource, count(*) AS n, count(PaidDate) AS p, {_money('Amount')} AS charge, {_money('PaidAmount')} AS paid,
+    min(SRC_InsertDate) AS first_charge, max(PaidDate) AS last_paid FROM silver_trx WHERE NOT is_quarantined GROUP BY 1, 2),
+c AS (SELECT EncounterID, replace(Datasource, 'hos', 'hos-') AS Datasource, count(*) AS n, min(ClaimDate) AS first_claim
+  FROM silver_claims WHERE NOT is_quarantined GROUP BY 1, 2)
+SELECT e.EncounterID, e.EncounterDate, coalesce(t.n, 0)::BIGINT AS lines, coalesce(c.n, 0)::BIGINT AS claims,
+  coalesce(charge, 0)::DECIMAL(20,2) AS charge, coalesce(paid, 0)::DECIMAL(20,2) AS paid, first_charge AS charged_on,
+  first_claim AS claimed_on, CASE WHEN t.n = t.p THEN last_paid END AS settled_on,
+  CASE WHEN t.n IS NULL THEN 'uncharged' WHEN t.n = t.p THEN 'settled' WHEN c.n > 0 THEN 'claimed' ELSE 'charged' END AS stage
+FROM silver_enc e LEFT JOIN t ON t.EncounterID = e.SRC_EncounterID AND t.Datasource = e.Datasource
+LEFT JOIN c ON c.EncounterID = e.SRC_EncounterID AND c.Datasource = e.Datasource WHERE NOT e.is_quarantined"""),
     "silver_transactions": _with(SILVER_TRX, "SELECT * FROM silver_trx"),
     "silver_patients": _with(SILVER_PAT, "SELECT * FROM silver_pat"),
     "silver_encounters": _with(SILVER_ENC, "SELECT * FROM silver_enc"),
@@ -329,7 +359,7 @@ SELECT a.patient_key AS patient_key_a, c.patient_key AS patient_key_b
 FROM b a JOIN b c ON a.ssn9 = c.ssn9 AND a.dob = c.dob
 WHERE a.Datasource = 'hos-a' AND c.Datasource = 'hos-b' AND regexp_full_match(a.ssn9, '[0-9]{9}')"""),
     "quarantine_review_patients": _with(SILVER_PAT, "SELECT * FROM silver_pat"),
-    "transactions_history_two_batches": _two_batch_history(),
+    "transactions_history_two_batches": _two_batch_history(TRX_CONFORMED, "trx_conformed", TRX_COLUMNS),
     "transactions_change_stream": _latest_raw_transactions(),
     "daily_charges_stream": f"""WITH latest AS ({_latest_raw_transactions()}),
 d AS (SELECT *, {_date('ServiceDate')} AS sd FROM latest)

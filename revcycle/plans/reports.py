@@ -12,6 +12,7 @@ service to payment, or to the as-of date while unpaid.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -321,8 +322,43 @@ def read_extract(spark: SparkSession, path: str) -> DataFrame:
     return r.csv(path)
 
 
+# --------------------------------------------------------------- dashboard
+
+DASHBOARD = {
+    "kpi_overview": kpi_overview_of, "monthly_revenue": monthly_revenue_of, "ar_aging": ar_aging_of,
+    "outstanding_by_department": outstanding_by_department_of, "top_procedures": top_procedures_of,
+    "gender_by_department": gender_by_department_of, "payment_mix": payment_mix_of,
+    "visit_type_financials": visit_type_financials_of,
+}
+
+
+def published_report_rows(lake: Lake) -> DataFrame:
+    """The report table from the gold tables that a refresh published in ``lake``."""
+    return reporting_table(*[lake.snapshot("gold", name).read()
+                             for name in ("fact_transactions", "dim_department", "dim_patient")])
+
+
+def long_form(report: DataFrame, name: str) -> DataFrame:
+    """One row per report row and number: the report's name, its first two
+    text columns (empty where it has none), the number's column and value."""
+    texts = [f.name for f in report.schema.fields if isinstance(f.dataType, StringType)]
+    labels = [*map(F.col, texts), F.lit(""), F.lit("")]
+    numbers = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+               for c in report.columns if c not in texts]
+    return report.select(F.lit(name).alias("report"), labels[0].alias("label"), labels[1].alias("label2"),
+                         F.inline(F.array(*numbers)))
+
+
 # -------------------------------------------------------------------- jobs
 
+def dashboard_from_gold(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Publish the star schema, then all dashboard reports from the published tables alone."""
+    lake = lake if lake is not None else Lake.fresh(spark, "dashboard")
+    G.gold_refresh(spark, source_dir, lake=lake)
+    rows = published_report_rows(lake)
+    return reduce(DataFrame.unionByName, [long_form(report(rows), name) for name, report in DASHBOARD.items()])
+
+
 def report_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The report table of a first load of the raw extracts."""
     fact = G.fact_transactions(G.first_load_transactions(spark, source_dir), G.S.FIRST_LOAD_AT)

@@ -185,17 +185,16 @@ def silver_providers(spark: SparkSession, source_dir: str, lake: Lake | None = N
 
 
 def npi_extract(spark: SparkSession, source_dir: str, at=FIRST_LOAD_AT,
-                lake: Lake | None = None, table_name: str | None = None) -> DataFrame:
+                lake: Lake | None = None, table_name: str = "npi_extract") -> DataFrame:
     """Registry extract: searched numbers with a successful latest detail
-    call, flattened and written to bronze (and, if named, a catalog table)."""
+    call, flattened and written to bronze; the session's
+    view ``table_name`` shows the newest extract."""
     lake = _lake(spark, lake, "npi_extract")
     rows = codesets.npi_extract(scan_table(spark, source_dir, "npi_searches"),
                                 scan_table(spark, source_dir, "npi_details"), at)
     bronze = lake.snapshot("bronze", "npi_extract")
-    n = bronze.write(rows)
-    if table_name:
-        from revcycle.sources.scans import register_table
-        register_table(spark, table_name, f"{bronze.path}/v={n}")
+    bronze.write(rows)
+    bronze.read().createOrReplaceTempView(table_name)
     return bronze.read()
 
 
@@ -236,11 +235,23 @@ def transactions_history_two_batches(spark: SparkSession, source_dir: str,
     rows modified before 2024-07-01 at that date, the rest at 2025-01-10."""
     lake = _lake(spark, lake, "transactions_history")
     conformed = E.conform_transactions(scan_table(spark, source_dir, "transactions"))
+    return _load_twice(lake, "transactions", conformed, E.TRANSACTIONS_HISTORY)
+
+
+def claims_history_two_batches(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Claim lines loaded in two batches through the stored history table, so a
+    line sent again with another status closes the old row and succeeds it."""
+    lake = _lake(spark, lake, "claims_history")
+    conformed = E.conform_claims(E.tag_claims(scan_table(spark, source_dir, "claims")))
+    return _load_twice(lake, "claims", conformed, E.CLAIMS_HISTORY)
+
+
+def _load_twice(lake: Lake, name: str, conformed: DataFrame, spec: HistorySpec) -> DataFrame:
     early = F.coalesce(F.col("SRC_ModifiedDate") < date_lit(SECOND_BATCH_FROM), F.lit(False))
-    table = lake.history("silver", "transactions", E.TRANSACTIONS_HISTORY.current)
-    load_history(table, conformed.filter(early), E.TRANSACTIONS_HISTORY, SECOND_BATCH_FROM)
-    load_history(table, conformed.filter(~early), E.TRANSACTIONS_HISTORY, FIRST_LOAD_AT)
-    return table.read(first_load(conformed, E.TRANSACTIONS_HISTORY, FIRST_LOAD_AT).schema)
+    table = lake.history("silver", name, spec.current)
+    load_history(table, conformed.filter(early), spec, SECOND_BATCH_FROM)
+    load_history(table, conformed.filter(~early), spec, FIRST_LOAD_AT)
+    return table.read(first_load(conformed, spec, FIRST_LOAD_AT).schema)
 
 
 def transactions_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,9 +52,3 @@ def sink_overwrite(df: DataFrame, path: str) -> None:
 def sink_append(df: DataFrame, path: str) -> None:
     """Append to a Parquet dataset, without de-duplication."""
     df.write.mode("append").parquet(path)
-
-
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point a catalog table at a written Parquet folder, replacing any table of that name."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")

@@ -47,11 +47,14 @@ def latest_transactions(extracted: DataFrame) -> DataFrame:
 
 
 def daily_totals(rows: DataFrame, sign: int = 1) -> DataFrame:
-    """Lines and exact charge and paid sums per service date and site."""
+    """Lines and exact charge and paid sums per service date and site, with
+    the number of amounts in each sum."""
     d = parse_date("ServiceDate")
     return (rows.filter(d.isNotNull())
             .groupBy(d.alias("service_date"), "Datasource")
             .agg((F.count(F.lit(1)) * sign).cast("bigint").alias("lines"),
+                 (F.count("Amount") * sign).cast("bigint").alias("charges"),
+                 (F.count("PaidAmount") * sign).cast("bigint").alias("payments"),
                  (F.sum(money("Amount")) * sign).cast(MONEY).alias("charge"),
                  (F.sum(money("PaidAmount")) * sign).cast(MONEY).alias("paid")))
 
@@ -59,14 +62,18 @@ def daily_totals(rows: DataFrame, sign: int = 1) -> DataFrame:
 def combine_totals(a: DataFrame, b: DataFrame, drop_empty: bool = True) -> DataFrame:
     """Add two sets of daily totals. With ``drop_empty`` (for totals, not for
     deltas, where a revised row nets to zero lines) days left without lines
-    vanish."""
+    vanish, and a sum left without amounts is NULL."""
     keys = ["service_date", "Datasource"]
     u = a.unionByName(b)
     out = (u.groupBy(*keys)
-           .agg(F.sum("lines").cast("bigint").alias("lines"),
+           .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("lines", "charges", "payments")],
                 F.sum("charge").cast(MONEY).alias("charge"),
                 F.sum("paid").cast(MONEY).alias("paid")))
-    return out.filter(F.col("lines") != 0) if drop_empty else out
+    if not drop_empty:
+        return out
+    return (out.filter(F.col("lines") != 0)
+            .withColumn("charge", F.when(F.col("charges") != 0, F.col("charge")))
+            .withColumn("paid", F.when(F.col("payments") != 0, F.col("paid"))))
 
 
 def run_transactions_stream(spark: SparkSession, source_dir: str, latest: SnapshotTable, daily: SnapshotTable,
@@ -113,4 +120,5 @@ def transactions_change_stream(spark: SparkSession, source_dir: str, lake: Lake
 def daily_charges_stream(spark: SparkSession, source_dir: str, lake: Lake | None = None) -> DataFrame:
     """Daily charge totals per site, revised as changed or late rows arrive."""
     _, daily = _run(spark, source_dir, lake)
-    return daily.read_or_empty(daily_totals(spark.createDataFrame([], RAW_SCHEMA)).schema)
+    totals = daily.read_or_empty(daily_totals(spark.createDataFrame([], RAW_SCHEMA)).schema)
+    return totals.select("service_date", "Datasource", "lines", "charge", "paid")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("patients_hosa", "patients_hosb", "encounters", "transactions", "providers", "departments", "claims",
+RAW_TABLES = ("patients_hosa", "patients_hosb", "encounters", "transactions", "providers", "departments", "claims", "claim_denials",
               "cpt_codes", "icd_nodes", "npi_searches", "npi_details", "load_logs")
 
 

@@ -11,6 +11,10 @@ from revcycle.streaming import transactions as transactions_stream
 from tests.compare import assert_same_rows
 
 JOBS = {
+    "claims_history_two_batches": silver.claims_history_two_batches,
+    "claim_status_churn": analytics.claim_status_churn,
+    "denials_by_reason": analytics.denials_by_reason,
+    "encounter_revenue_cycle": analytics.encounter_revenue_cycle,
     "silver_transactions": silver.silver_transactions,
     "silver_patients": silver.silver_patients,
     "silver_encounters": silver.silver_encounters,

@@ -122,3 +122,13 @@ def test_written_extract_keeps_outer_spaces(spark, tmp_path):
     rows = spark.sql("select " + ", ".join(columns))
     R.write_extract(rows, str(tmp_path / "extract"))
     assert R.read_extract(spark, str(tmp_path / "extract")).collect() == rows.collect()
+
+
+def test_dashboard_reads_published_gold(spark, data_dir):
+    from revcycle.plans import reports as R
+    odd = f"{data_dir}/odd"
+    got = {tuple(r)[:4]: r.value for r in R.dashboard_from_gold(spark, odd).collect()}
+    rows = R.report_rows(spark, odd)
+    want = {tuple(r)[:4]: r.value for name, report in R.DASHBOARD.items() for r in R.long_form(report(rows), name).collect()}
+    assert got == want
+    assert spark.table("npi_extract").count() > 0
