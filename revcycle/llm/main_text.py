@@ -3,9 +3,11 @@
 A page is read as a stream of parser events that become lines, one for each
 block of text. Lines in menus, footers, adverts and the like are set aside.
 The rest are weighed by the ratio of text to tags, smoothed along the page by
-a Gaussian and split into content and other lines by a two-cluster threshold.
-The innermost element that holds most of the content is the main region; all
-of its lines are kept, short ones too.
+a Gaussian and split into content and other lines by a two-cluster threshold;
+lines that are prose by themselves are content beside much longer ones too. The
+main region is what the page marks as article or main, or else the innermost
+element that holds all prose and nearly all content. All of its lines are kept,
+short ones too.
 """
 
 from __future__ import annotations
@@ -28,14 +30,20 @@ ASIDE = frozenset("aside button dialog fieldset footer form head iframe menu nav
 ASIDE_NAMES = frozenset("ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: Elements that hold one block of text and end where the next block begins.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 dt dd li td th".split())
+#: Elements that belong to the text around them, and so are never the main region.
+TEXT_GROUPS = frozenset("blockquote details dl figure ol pre table tbody tfoot thead tr ul".split())
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 #: HTML's white space, and what parts the words of a class or id.
 SPACE = re.compile(r"\s+")
 NAME_PARTS = re.compile(r"[^a-z0-9]+")
 #: Lines at this distance still weigh 0.6 of the line itself.
 SIGMA = 1.0
-#: An element is the main region if it holds this share of the content, and no element inside it does.
-REGION_SHARE = 0.6
+#: With so many characters a tag, a line is prose whatever the page's other lines are like.
+PROSE = 20
+#: Articles are the main region if they hold this share of the content together.
+ARTICLE_SHARE = 0.6
+#: Another element is it only with this share, as short lines beside the text can pass for content.
+REGION_SHARE = 0.95
 
 
 class Lines(HTMLParser):
@@ -53,7 +61,7 @@ class Lines(HTMLParser):
     def _end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append((text, self.tags, tuple(n for t, n, _ in self.open if t not in INLINE and t not in TEXT_BLOCKS)))
+            self.lines.append((text, self.tags, tuple(n for t, n, _ in self.open if t not in INLINE and t not in TEXT_BLOCKS and t not in TEXT_GROUPS)))
         self.parts, self.tags = [], 0
 
     def _close_implied(self, tag: str) -> None:
@@ -128,15 +136,20 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     sizes = np.array([len(t) for t, _, _ in lines], float)
-    weight = sizes * content_lines(sizes / np.array([1 + n for _, n, _ in lines]))
-    held: dict[int, float] = {}
-    for w, (_, _, inside) in zip(weight, lines):
+    ratios = sizes / np.array([1 + n for _, n, _ in lines])
+    prose = ratios >= PROSE
+    weight = sizes * (content_lines(ratios) | prose)
+    in_article = np.array([not parser.articles.isdisjoint(inside) for _, _, inside in lines])
+    if weight[in_article].sum() >= ARTICLE_SHARE * weight.sum():
+        return " ".join(t for (t, _, _), kept in zip(lines, in_article) if kept)
+    held: dict[int, tuple[float, int]] = {}
+    for w, p, (_, _, inside) in zip(weight.tolist(), prose.tolist(), lines):
         for element in inside:
-            held[element] = held.get(element, 0.0) + w
-    large = [e for e, w in held.items() if w >= REGION_SHARE * weight.sum()]
-    region = next((e for e in large if e in parser.articles), max(large))
+            content, n = held.get(element, (0.0, 0))
+            held[element] = content + w, n + p
+    region = max(e for e, (content, n) in held.items() if content >= REGION_SHARE * weight.sum() and n == prose.sum())
     inside_region = [(t, inside) for t, _, inside in lines if region in inside]
-    if len(inside_region) == 1 and region not in parser.articles:  # one block of text is no region: take what holds it
+    if len(inside_region) == 1:  # one block of text is no region: take what holds it
         above = inside_region[0][1]
         region = above[max(above.index(region) - 1, 0)]
     return " ".join(t for t, _, inside in lines if region in inside)

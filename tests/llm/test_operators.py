@@ -131,6 +131,23 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_main_text_without_article():
+    def p(name, length):
+        return f"<p>{name} {'words ' * (length // 6)}end.</p>"
+
+    menu = "<div><a href=/>Home</a></div><div><a href=/b>News</a></div><div><a href=/c>Shop</a></div>"
+    long, short = "".join(p(f"a{i}", 400) for i in range(13)), "".join(p(f"b{i}", 100) for i in range(3))
+    for body in (
+        f"<div>{long}</div><section>{short}</section>", f"<section>{short}</section><div>{long}</div>",
+        p("before", 200) + "<ul>" + "".join(f"<li>item {i} {'of a list ' * 12}</li>" for i in range(40)) + "</ul>" + p("after", 200),
+        "<p>She wrote:</p><blockquote>" + long + "</blockquote><p>So it was.</p>",
+        p("before", 90) + "<table>" + "".join(f"<tr><td>cell {i}</td><td>{i * i} pieces</td></tr>" for i in range(99)) + "</table>" + p("after", 90),
+    ):
+        text = " ".join(re.sub("<[^>]*>", " ", body).split())
+        assert main_text.main_text(f"<body>{menu}<div>{body}</div><footer>end</footer></body>") == text
+    assert main_text.main_text(f"<article>{long}</article><article>{short}</article>").count("end.") == 16
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     held = [r for r in quality.quality_scores(spark, sf001).collect() if r.held_out and r.doc_id in labels]
