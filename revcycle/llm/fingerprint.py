@@ -2,9 +2,8 @@
 
 A text is a multiset of passages: paragraphs, cut further at punctuation. Every
 passage is hashed to a wide vector of zeros and ones, and the fingerprint is the
-sum of these vectors modulo a power of two, with the number of passages. So the
-order of passages does not matter, and a passage is inserted or deleted by adding
-or subtracting its vector. Two fingerprints also tell how much the texts share:
+sum of these vectors, with the number of passages. So the order of passages
+does not matter, and a passage is inserted or deleted by adding or subtracting its vector. Two fingerprints also tell how much the texts share:
 seen as signs, the vectors of different passages are nearly orthogonal, so the
 squared length of a difference counts the passages that differ.
 """
@@ -19,11 +18,12 @@ from pyspark.sql import functions as F
 
 #: A passage ends after punctuation or a line end.
 PASSAGE_END = r"(?<=[^\p{L}\p{N} ])(?=[\p{L}\p{N} ])"
-#: Hashes of a passage. Each gives 56 entries: eight sums of seven entries, eight bits apart.
+#: Hashes of a passage. Each gives 56 entries. They are first summed over a few passages,
+#: seven entries to a number, eight bits apart; no more passages than eight bits can count.
 HASHES = 2
 PLACES = (0, 8, 16, 24, 32, 40, 48)
 SEVEN = sum(1 << place for place in PLACES)
-LOW_56 = (1 << 56) - 1
+FEW = 255
 #: Equal steps of the id range that are put together to blocks, and a block's bytes.
 CELLS = 1 << 14
 BLOCK_BYTES = 32 << 20
@@ -35,11 +35,19 @@ def _once(value: Column, then: Callable[[Column], Column]) -> Column:
 
 
 def _sums(hashes: Column) -> Column:
-    """For each of eight shifts, the sum of seven bits of every hash."""
-    def sum_of_bits(shift: Column) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda total, x: (total + F.call_function("shiftrightunsigned", x, shift).bitwiseAND(F.lit(SEVEN))).bitwiseAND(F.lit(LOW_56)))
+    """The sums of 56 bits over all hashes, each a number of its own."""
+    def sum_of_bits(few: Column, shift: Column) -> Column:
+        return F.aggregate(few, F.lit(0).cast("long"), lambda total, x: total + F.call_function("shiftrightunsigned", x, shift).bitwiseAND(F.lit(SEVEN)))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(7)), sum_of_bits)
+    def add_up(parts: Column) -> Column:
+        def entry(shift: Column, place: Column) -> Column:
+            return F.aggregate(parts, F.lit(0).cast("long"), lambda total, sums: total + F.call_function("shiftright", sums[shift], place).bitwiseAND(F.lit(FEW)))
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(7)), lambda shift: F.transform(F.lit(list(PLACES)), lambda place: entry(shift, place))))
+
+    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes), F.lit(1)), F.lit(FEW))
+    parts = F.transform(starts, lambda start: _once(F.slice(hashes, start, F.lit(FEW)), lambda few: F.transform(F.sequence(F.lit(0), F.lit(7)), lambda shift: sum_of_bits(few, shift))))
+    return _once(parts, add_up)
 
 
 def fingerprint(text: Column) -> Column:
@@ -54,13 +62,13 @@ def fingerprint(text: Column) -> Column:
 
 
 def written(print_: Column) -> Column:
-    return F.lower(F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x), 14, "0")), ""))
+    """Eight hexadecimal digits a number, enough for the passages of any string."""
+    return F.lower(F.array_join(F.transform(print_, lambda x: F.lpad(F.hex(x), 8, "0")), ""))
 
 
 def signs(print_: Column) -> Column:
     """Every entry as a sum of -1 and 1."""
-    lanes = F.flatten(F.transform(F.slice(print_, 2, 8 * HASHES), lambda x: F.transform(F.lit(list(PLACES)), lambda s: F.call_function("shiftright", x, s).bitwiseAND(F.lit(255)))))
-    return F.transform(lanes, lambda b: F.pmod(2 * b - print_[0] + 256, F.lit(512)) - 256)
+    return F.transform(F.slice(print_, 2, 56 * HASHES), lambda x: 2 * x - print_[0])
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -117,6 +117,17 @@ def test_fingerprints_add_up(spark):
     assert all(r[0] == 1.0 for r in rows.select(fingerprint.likeness(signs, signs)).collect())
 
 
+def test_fingerprints_of_long_texts(spark):
+    def passages(first, n=50_000):
+        return "".join(f"passage {i}." for i in range(first, first + n))
+
+    rows = spark.createDataFrame([(passages(0), passages(25_000), passages(50_000))], "a string, half string, other string")
+    prints = rows.select(*[fingerprint.fingerprint(F.col(c)).alias(c) for c in rows.columns]).localCheckpoint()
+    a, half, other = (fingerprint.signs(F.col(c)) for c in prints.columns)
+    found = prints.select(fingerprint.likeness(a, half), fingerprint.likeness(a, other), prints.a[0]).first()
+    assert 0.3 < found[0] < 0.7 and found[1] < 0.25 and found[2] == 50_000
+
+
 def test_identifiers():
     for text, spans in {
         "mail a.b@c.org, now": ["a.b@c.org"], "ip 1.2.3.4 or 1.2.3.999": ["1.2.3.4"],
