@@ -11,12 +11,16 @@ searched for every other's strings. So strings are sent to shards by content:
 3. First stretches whose anchor also stands in other stretches may share some
    windows with these. Shards hold such stretches by anchor; each sorts its
    suffixes and finds equal windows by their common prefixes.
+4. An anchor such as a very common line can have more stretches than a shard holds.
+   Their windows are dealt out one by one, by hash, and the earliest place of each is
+   found by a grouping, so no task needs all stretches of an anchor.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -114,14 +118,39 @@ def _compare(batches):
         yield flush(pa.Table.from_batches(held))
 
 
-def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _windows_of(batches):
+    """Every window of the stretches: its start and a hash of its bytes."""
+    for batch in blocks(batches, "bytes", SHARD // 8):
+        sizes = pc.binary_length(batch.column("bytes")).to_numpy().astype(np.int64)
+        data = np.frombuffer(b"".join(batch.column("bytes").to_pylist()), np.uint8)
+        n = sizes - LENGTH + 1
+        row = np.repeat(np.arange(len(n)), n)
+        inside = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+        at = (np.cumsum(sizes) - sizes)[row] + inside
+        of = pa.array(row)
+        start = batch.column("start").to_numpy()[row] + inside
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(of), batch.column("twin").take(of), batch.column("key").take(of), pa.array(start), pa.array(RangeHash(data).of(at, at + LENGTH).view(np.int64))], ["doc_id", "twin", "key", "start", "window"])
+
+
+def repeated_in_large_groups(cuts: DataFrame) -> DataFrame:
+    """What ``_compare`` finds, for anchors with any number of stretches."""
+    id_type = cuts.schema["doc_id"].dataType.simpleString()
+    windows = cuts.mapInArrow(_windows_of, f"doc_id {id_type}, twin long, key long, start long, window long")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "twin", "start")
+    earliest = windows.groupBy("key", "window").agg(F.min(place).alias("earliest"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    later = windows.join(earliest, ["key", "window"]).filter(place > F.col("earliest"))
+    return later.select("doc_id", "twin", "start", (F.col("start") + LENGTH).alias("end"))
+
+
+def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shard: int = SHARD) -> DataFrame:
     """One row per input row: ``doc_id``, ``kept`` (the bytes that stay), ``n_bytes`` of the
     text, and ``removed``, the runs that went, as an array of start and end.
 
     A byte goes when a 100-byte string that covers it also starts earlier: in a text with a
     smaller id (null last), or further left. Null counts as empty. Different texts with one
     id are ordered by hash; rows that repeat both id and text count as one text, so each of
-    them keeps what one would."""
+    them keeps what one would. Anchors whose different stretches take more than ``shard``
+    bytes are compared window by window."""
     texts = texts_by_id(docs, id_column, text_column)
     id_type = texts.schema["doc_id"].dataType.simpleString()
     alone = texts.groupBy("doc_id").count().filter("count > 1").isEmpty()
@@ -136,22 +165,26 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ranked = ranked.select("doc_id", "twin", "key", start.alias("start"), end.alias("end"), F.coalesce("again", F.lit(False)).alias("again"), "varied")
     ranked = stored(ranked.filter("again or varied"), "stretches")
 
-    first = ranked.filter("not again").groupBy("doc_id", "twin").agg(F.collect_list(F.struct("key", "start", "end")).alias("places"))
+    first = ranked.filter("not again")
+    large = first.groupBy("key").agg(F.sum(F.col("end") - F.col("start")).alias("size")).filter(F.col("size") > shard)
+    large = stored(large.select("key", F.lit(True).alias("large")), "large-groups")
+    first = first.join(F.broadcast(large), "key", "left").withColumn("large", F.coalesce("large", F.lit(False)))
+    first = first.groupBy("doc_id", "twin").agg(F.collect_list(F.struct("key", "start", "end", "large")).alias("places"))
     same_text = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["twin"] == b["twin"])
 
     def cut(batches):
         for batch in blocks(batches):
             for doc_id, twin, text, found in zip(batch.column("doc_id"), batch.column("twin"), batch.column("text"), batch.column("places").to_pylist()):
                 raw = text.as_py().encode()
-                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc_id.as_py()] * len(found), doc_id.type), "twin": pa.array([twin.as_py()] * len(found), pa.int64()), "key": pa.array([p["key"] for p in found], pa.int64()), "start": pa.array([p["start"] for p in found], pa.int64()), "bytes": pa.array([raw[p["start"]: p["end"]] for p in found], pa.binary())})
+                yield pa.RecordBatch.from_pydict({"doc_id": pa.array([doc_id.as_py()] * len(found), doc_id.type), "twin": pa.array([twin.as_py()] * len(found), pa.int64()), "key": pa.array([p["key"] for p in found], pa.int64()), "start": pa.array([p["start"] for p in found], pa.int64()), "bytes": pa.array([raw[p["start"]: p["end"]] for p in found], pa.binary()), "large": pa.array([p["large"] for p in found], pa.bool_())})
 
     located = texts.join(first, same_text(texts, first)).select(texts["doc_id"], texts["twin"], "text", "places")
-    cuts = located.mapInArrow(cut, f"doc_id {id_type}, twin long, key long, start long, bytes binary")
+    cuts = stored(located.mapInArrow(cut, f"doc_id {id_type}, twin long, key long, start long, bytes binary, large boolean"), "cuts")
     by_doc = W.partitionBy("key").orderBy(F.col("doc_id").isNull(), "doc_id", "twin")
-    shards = cuts.repartition("key").withColumn("doc", F.dense_rank().over(by_doc).cast("long"))
+    shards = cuts.filter("not large").drop("large").repartition("key").withColumn("doc", F.dense_rank().over(by_doc).cast("long"))
     compared = shards.sortWithinPartitions("key").mapInArrow(_compare, f"doc_id {id_type}, twin long, start long, end long")
 
-    gone = ranked.filter("again").select("doc_id", "twin", "start", "end").union(compared)
+    gone = ranked.filter("again").select("doc_id", "twin", "start", "end").union(compared).union(repeated_in_large_groups(cuts.filter("large")))
     gone = gone.groupBy("doc_id", "twin").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
     def remove(batches):

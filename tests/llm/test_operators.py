@@ -64,16 +64,32 @@ def test_similar_groups(docs, texts):
     assert [(found[i].n_shingles, found[i].component_id) for i in range(len(texts))] == [(len(s), r) for s, r in zip(sets, root)]
 
 
-def test_repeated_passages(docs, texts):
-    seen, found = set(), _rows(repeats.without_repeats(docs))
-    for i, t in enumerate(texts):
+def _kept(texts) -> list:
+    seen, kept = set(), []
+    for t in texts:
         raw = (t or "").encode()
         gone = bytearray(len(raw))
         for p in range(len(raw) - 99):
             if raw[p:p + 100] in seen:
                 gone[p:p + 100] = b"\1" * 100
             seen.add(raw[p:p + 100])
-        assert bytes(found[i].kept) == bytes(b for b, g in zip(raw, gone) if not g)
+        kept.append(bytes(b for b, g in zip(raw, gone) if not g))
+    return kept
+
+
+def test_repeated_passages(docs, texts):
+    found = _rows(repeats.without_repeats(docs))
+    assert [bytes(found[i].kept) for i in range(len(texts))] == _kept(texts)
+
+
+def test_line_with_more_neighbours_than_a_shard_holds(spark, docs, texts):
+    rng = random.Random(4)
+    line = "this line stands in every document, between others"
+    many = [f"{rng.choice(WORDS) * 20} {rng.randrange(40)} {line} {rng.randrange(40)} {rng.choice(WORDS) * 20}" for _ in range(300)]
+    for rows, expected in ((spark.createDataFrame(list(enumerate(many)), "doc_id long, text string"), _kept(many)), (docs, _kept(texts))):
+        found = _rows(repeats.without_repeats(rows, shard=150))
+        assert [bytes(found[i].kept) for i in range(len(expected))] == expected
+    assert _kept(many) != [t.encode() for t in many]
 
 
 def test_shards_are_gapless_and_balanced(spark, docs):
