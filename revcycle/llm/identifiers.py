@@ -40,6 +40,9 @@ ODD_CHARACTER = re.compile(f"[{INVISIBLE}Ͱ-
 #: Two spelled digits in a row, or one beside a written one.
 DIGIT_WORDS = re.compile(rf"\b{_DIGIT}[ ,.-]{{1,2}}(?:{_DIGIT}\b|[0-9])|[0-9][ ,.-]{{1,2}}{_DIGIT}\b", re.I)
 SPELLED_DIGIT = re.compile(rf"\bplus(?=[ -]{{1,2}}(?:{_DIGIT}\b|[0-9]))|\b{_DIGIT}\b", re.I)
+#: An IP address of which some parts are spelled digit by digit.
+_PART = rf"(?:[0-9]+|{_DIGIT}(?:[ -]{{1,2}}{_DIGIT})*)"
+SPELLED_IP = re.compile(rf"\b{_PART}(?:(?:\.| dot | ?[(\[{{<] ?dot ?[)\]}}>] ?){_PART}){{3}}\b", re.I)
 MARKED = re.compile(r" ?(?:\( ?(at|dot) ?\)|\[ ?(at|dot) ?\]|\{ ?(at|dot) ?\}|< ?(at|dot) ?>) ?", re.I)
 #: "name at host dot org": the word "at" counts only where the word "dot" follows.
 WORDED = re.compile(r"(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]+(?: dot |\.[A-Za-z0-9-]+ dot )[A-Za-z0-9-])|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])", re.I)
@@ -140,6 +143,13 @@ def _mark(m: re.Match) -> str:
     return "@" if "at" in m.group().lower() else "."
 
 
+def _spelled_ip(m: re.Match) -> str | None:
+    """The address in digits, without the spaces that other numbers may keep."""
+    digits = SPELLED_DIGIT.sub(lambda d: SPELLED[d.group().lower()], m.group())
+    plain = ".".join(re.sub("[ -]", "", part) for part in re.split(r"\.|[ (\[{<]+dot[ )\]}>]+", digits, flags=re.I))
+    return plain if digits != m.group() and any(kind == "ip" for kind, _, _ in plain_spans(plain)) else None
+
+
 def may_be_disguised(text: str) -> bool:
     """Whether the text has anything to rewrite; plain substring searches answer this for most texts."""
     try:
@@ -157,6 +167,7 @@ def disguised_spans(text: str) -> list[Span]:
         return []
     copy = Rewritten(text)
     copy.replace(ODD_CHARACTER, _plain_character)
+    copy.replace(SPELLED_IP, _spelled_ip)
     if DIGIT_WORDS.search(copy.text):
         copy.replace(SPELLED_DIGIT, lambda m: SPELLED.get(m.group().lower(), "+"))
         copy.replace(re.compile(r"(?<=\+)[ -]{1,2}(?=[0-9])"), lambda m: "")

@@ -147,7 +147,9 @@ def test_fingerprints_of_long_texts(spark):
 def test_identifiers():
     for text, spans in {
         "mail a.b@c.org, now": ["a.b@c.org"], "ip 1.2.3.4 or 1.2.3.999": ["1.2.3.4"],
-        "jo (at) host dot org": ["jo (at) host dot org"], "plus one two three four five six seven eight": ["plus one two three four five six seven eight"], "": []}.items():
+        "jo (at) host dot org": ["jo (at) host dot org"], "plus one two three four five six seven eight": ["plus one two three four five six seven eight"], "": [],
+        "at one nine two dot one six eight dot zero dot one now": ["one nine two dot one six eight dot zero dot one"],
+        "10 (dot) one-two [dot] 3.Four": ["10 (dot) one-two [dot] 3.Four"], "one dot nine nine nine dot one dot two": []}.items():
         assert [text[s:e] for _, s, e in identifiers.find_spans(text)[1]] == spans
     assert identifiers.find_spans(None) == ([], [])
 
