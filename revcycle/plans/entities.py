@@ -54,16 +54,16 @@ PATIENTS_HISTORY = _spec("Patient_Key", PATIENT_COLUMNS, latest_by=("SRC_Modifie
                          inserted="inserted_date", modified="modified_date")
 
 
-def conform_patient_sites(hosa: DataFrame, hosb: DataFrame) -> DataFrame:
-    """Both sites' raw patient rows under site A's column names."""
-    return union_by_name(hosa, rename_columns(hosb, SITE_B_PATIENT_COLUMNS))
+def conform_patient_sites(*sites: DataFrame) -> DataFrame:
+    """Raw patient rows of any sites under site A's column names."""
+    return union_by_name(*[rename_columns(rows, SITE_B_PATIENT_COLUMNS) for rows in sites])
 
 
-def conform_patients(hosa: DataFrame, hosb: DataFrame, strict: bool = False) -> DataFrame:
-    """Patients of both sites in the silver model. Quarantined: NULL id, birth
-    date or first name, or a first name reading ``null`` in any case. A birth
-    date that does not parse becomes NULL but stays clean (unless ``strict``)."""
-    raw = conform_patient_sites(hosa, hosb)
+def conform_patients(*sites: DataFrame, strict: bool = False) -> DataFrame:
+    """Patients of all given sites in the silver model. Quarantined: NULL id,
+    birth date or first name, or a first name reading ``null`` in any case. A
+    birth date that does not parse becomes NULL but stays clean (unless ``strict``)."""
+    raw = conform_patient_sites(*sites)
     return _strict(raw.select(
         qualify_key("PatientID", "Datasource").alias("Patient_Key"),
         F.col("PatientID").alias("SRC_PatientID"),

@@ -12,11 +12,15 @@ from source to bronze inside Spark jobs.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     IntegerType,
     LongType,
@@ -26,7 +30,12 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from revcycle.functions.dates import parse_date, to_datetime_utc, utc_date
+from revcycle.functions.dates import parse_date, timestamp_lit, to_datetime_utc, utc_date
+from revcycle.operators.conform import union_by_name
+from revcycle.sources.tables import list_dirs, path_exists
+
+# Loads that run at the same time; each is a Spark job of its own.
+MAX_PARALLEL_LOADS = 8
 
 AUDIT_SCHEMA = StructType([
     StructField("id", LongType()),
@@ -63,6 +72,10 @@ class LoadEntry:
         """Table name without its ``dbo.`` schema."""
         return self.tablename.split(".", 1)[-1]
 
+    @property
+    def incremental(self) -> bool:
+        return self.loadtype.lower() == "incremental"
+
 
 def _entry(database, datasource, tablename, loadtype, watermark, is_active, targetpath):
     return LoadEntry(database, datasource, tablename, loadtype, watermark, bool(int(is_active)), targetpath)
@@ -128,41 +141,102 @@ def incremental_by_site(df: DataFrame, audit: DataFrame, tablename: str, waterma
     return changed_since(j, watermark, F.col("since")).select(*df.columns)
 
 
+def one_row(spark: SparkSession, schema: StructType, values: tuple) -> DataFrame:
+    """A table of one row of literals, which no Python worker has to make."""
+    return spark.range(1).coalesce(1).select(*[
+        (timestamp_lit(v) if isinstance(v, datetime) else F.lit(v)).cast(f.dataType).alias(f.name)
+        for f, v in zip(schema.fields, values)])
+
+
+def new_batch_id(run_at) -> str:
+    """Name of a batch folder: the run's start time, so that batches sort by
+    age, and a random part, so that a rerun never meets an earlier attempt."""
+    return f"{to_datetime_utc(run_at):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def site_folder(site: str) -> str:
+    """Folder of a site's bronze tables: its name without the dash."""
+    return site.replace("-", "")
+
+
+def copy_to_bronze(entry: LoadEntry, rows: DataFrame, since, bronze_root: str, batch: str) -> int:
+    """Write one table's rows to ``<bronze_root>/<targetpath>/<table>`` and
+    return how many were written. Incremental loads add the batch folder
+    ``batch=<batch>`` with the rows changed since ``since``; full loads replace
+    the table."""
+    target = f"{bronze_root.rstrip('/')}/{entry.targetpath}/{entry.table}"
+    count = Observation(f"copy_{uuid.uuid4().hex}")
+    if entry.incremental:
+        rows, mode, target = changed_since(rows, entry.watermark, since), "error", f"{target}/batch={batch}"
+    else:
+        mode = "overwrite"
+    rows.observe(count, F.count(F.lit(1)).alias("n")).write.mode(mode).parquet(target)
+    return int(count.get["n"])
+
+
 def ingest_active(spark: SparkSession, config, sources: dict[tuple[str, str], DataFrame],
                   audit_path: str, bronze_root: str, run_at) -> DataFrame:
-    """Run every active config entry.
+    """Run every active config entry; loads run side by side.
 
-    ``sources`` maps (datasource, tablename) to that site's source rows. Each
-    load writes ``<bronze_root>/<targetpath>/<table>`` (appending for
-    incremental loads, replacing for full ones), counts rows while writing,
-    then appends its audit row (ids continue after the largest existing id,
-    ``loaddate`` is the run start). Returns one row per load.
+    ``sources`` maps (datasource, tablename) to that site's source rows. Once
+    the rows are in bronze (see ``copy_to_bronze``), each load gets its audit
+    row: ids continue after the largest existing id in the order of the config,
+    ``loaddate`` is the run start. A load that fails is not logged; the others
+    are, before the failure is raised. Returns one row per load.
     """
     run_at = to_datetime_utc(run_at)
     audit = spark.read.schema(AUDIT_SCHEMA).parquet(audit_path)
     marks = {(r["data_source"], r["tablename"]): r["since"] for r in since_dates(audit).collect()}
     next_id = (audit.agg(F.max("id")).first()[0] or 0) + 1
-    results = []
-    for e in config:
-        if not e.is_active:
-            continue
-        rows = sources[(e.datasource, e.tablename)]
-        incremental = e.loadtype.lower() == "incremental"
-        since = marks.get((e.datasource, e.tablename)) if incremental else None
-        if incremental:
-            rows = changed_since(rows, e.watermark, since)
-        obs = Observation(f"load_{next_id}")
-        target = f"{bronze_root.rstrip('/')}/{e.targetpath}/{e.table}"
-        (rows.observe(obs, F.count(F.lit(1)).alias("n"))
-             .write.mode("append" if incremental else "overwrite").parquet(target))
-        copied = int(obs.get["n"])
-        log = spark.createDataFrame(
-            [(next_id, e.datasource, e.tablename, copied, e.watermark if incremental else "", run_at)],
-            AUDIT_SCHEMA)
-        log.write.mode("append").parquet(audit_path)
-        results.append((e.datasource, e.tablename, e.loadtype, since, copied))
-        next_id += 1
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+    batch, logs, results, failures = new_batch_id(run_at), [], [], []
+
+    def copy(e: LoadEntry):
+        since = marks.get((e.datasource, e.tablename)) if e.incremental else None
+        try:
+            return since, copy_to_bronze(e, sources[(e.datasource, e.tablename)], since, bronze_root, batch)
+        except Exception as failure:
+            failures.append(failure)
+            return since, None
+
+    active = [e for e in config if e.is_active]
+    with ThreadPoolExecutor(MAX_PARALLEL_LOADS) as pool:
+        for e, (since, copied) in zip(active, pool.map(copy, active)):
+            if copied is not None:
+                logs.append(one_row(spark, AUDIT_SCHEMA, (next_id + len(logs), e.datasource, e.tablename, copied,
+                                                          e.watermark if e.incremental else "", run_at)))
+                results.append(one_row(spark, RESULT_SCHEMA, (e.datasource, e.tablename, e.loadtype, since, copied)))
+    if logs:
+        union_by_name(*logs).coalesce(1).write.mode("append").parquet(audit_path)
+    if failures:
+        raise failures[0]
+    return union_by_name(*results) if results else spark.createDataFrame([], RESULT_SCHEMA)
+
+
+# ------------------------------------------------------------ batch folders
+
+MERGED_SCHEMA = StructType([
+    StructField("source", StringType()),
+    StructField("batches", ArrayType(StringType())),
+    StructField("merged_at", TimestampType()),
+])
+
+
+def pending_batches(spark: SparkSession, bronze_root: str, source: str, merged_path: str) -> list[str]:
+    """Complete batches of ``source`` (``<site>/<table>``), oldest first, that
+    ``merged_path`` does not list yet. One name per load is held, never rows."""
+    folder = f"{bronze_root.rstrip('/')}/{source}"
+    done = set()
+    if path_exists(spark, merged_path):
+        done = {r[0] for r in spark.read.schema(MERGED_SCHEMA).parquet(merged_path)
+                .filter(F.col("source") == source).select(F.explode("batches")).collect()}
+    names = [d[len("batch="):] for d in list_dirs(spark, folder) if d.startswith("batch=")]
+    return [n for n in sorted(names) if n not in done and path_exists(spark, f"{folder}/batch={n}/_SUCCESS")]
+
+
+def record_merged(spark: SparkSession, batches: dict[str, list[str]], merged_path: str, at) -> None:
+    """List the batches of each source as merged, all of them in one write."""
+    rows = [one_row(spark, MERGED_SCHEMA, (source, names, to_datetime_utc(at))) for source, names in batches.items()]
+    union_by_name(*rows).coalesce(1).write.mode("append").parquet(merged_path)
 
 
 # ----------------------------------------------------------------- manifest

@@ -174,9 +174,14 @@ class HistoryTable(_Versioned):
             return None
         return self.spark.read.parquet(*paths)
 
-    def read(self, schema: StructType, version: int | None = None) -> DataFrame:
-        """All history rows (closed and current) as of a version."""
+    def read(self, schema: StructType | None = None, version: int | None = None) -> DataFrame:
+        """All history rows (closed and current) as of a version; without a
+        ``schema`` the table must hold a version."""
         df = self._read(version, "all")
+        if df is None and schema is None:
+            raise FileNotFoundError(f"no committed version of {self.path}")
+        if schema is None:
+            return df
         return df.select(*schema.names) if df is not None else self.spark.createDataFrame([], schema)
 
     def current(self, schema: StructType, version: int | None = None) -> DataFrame:

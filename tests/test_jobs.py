@@ -18,7 +18,7 @@ from revcycle.plans import reports as R
 from revcycle.plans import risk
 from revcycle.plans import silver as S
 from revcycle.sources import ingest
-from revcycle.sources.tables import Lake
+from revcycle.sources.tables import Lake, list_dirs
 
 
 def raw(src, name):
@@ -65,17 +65,20 @@ def test_full_load_replaces_and_incremental_appends(spark, sf0001):
 
 
 def test_restarted_load_ends_like_a_clean_run(spark, sf0001):
-    # First attempt: the extract reaches bronze, then the run stops before logging.
-    lake_a = Lake.fresh(spark, "t_restart")
-    audit_a = L.start_audit_log(spark, sf0001, lake_a)
-    L.extract_transactions_to_bronze(spark, sf0001, lake_a, audit_a, batch="1")
-    a = L.incremental_transactions_load(spark, sf0001, lake_a, audit_a, L.RUN_AT, batch="2")
-    lake_b = Lake.fresh(spark, "t_clean")
-    audit_b = L.start_audit_log(spark, sf0001, lake_b)
-    b = L.incremental_transactions_load(spark, sf0001, lake_b, audit_b, L.RUN_AT, batch="1")
-    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
-    assert spark.read.parquet(lake_a.path("bronze", "transactions")).count() == \
-        2 * spark.read.parquet(lake_b.path("bronze", "transactions")).count()
+    config = L.emr_config("transactions")
+    results = []
+    for attempts in (1, 2):
+        lake = Lake.fresh(spark, "t_restart")
+        audit, sources = L.start_audit_log(spark, sf0001, lake), L.site_sources(spark, sf0001, config)
+        if attempts == 2:  # the first attempt reaches bronze, then stops before logging
+            since = {(r.data_source, r.tablename): r.since for r in ingest.since_dates(spark.read.parquet(audit)).collect()}
+            for e in config:
+                name = (e.datasource, e.tablename)
+                ingest.copy_to_bronze(e, sources[name], since[name], lake.path("bronze"), "1")
+        L.scheduled_load(spark, lake, sources, audit, L.RUN_AT, config)
+        assert len(list_dirs(spark, lake.path("bronze", "hosa", "transactions"))) == attempts
+        results.append(L.silver_history(spark, lake, "transactions"))
+    assert sorted(map(tuple, results[0].collect()), key=str) == sorted(map(tuple, results[1].collect()), key=str)
 
 
 # --------------------------------------------------------------- sampling

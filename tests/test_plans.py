@@ -35,9 +35,11 @@ def test_plan_stays_on_the_jvm(spark, sf0001, job):
     assert not [op for op in FORBIDDEN if op in text], text
 
 
-def test_quarantine_filters_reach_the_scan(spark, sf0001):
+def test_fact_reads_its_source_once(spark, sf0001):
+    """Rows are collapsed to their latest version first, which decides whether
+    a key is quarantined, so one scan without pushed filters is right."""
     text = plan_text(gold.fact_transactions(gold.first_load_transactions(spark, sf0001), silver.FIRST_LOAD_AT))
-    assert "PushedFilters: [IsNotNull(EncounterID), IsNotNull(PatientID)" in text
+    assert text.count("ReadSchema") == 1
 
 
 def test_npi_check_reads_only_needed_columns(spark, sf0001):
