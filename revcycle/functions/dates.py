@@ -33,6 +33,11 @@ def parse_date(c, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     return F.coalesce(*[F.try_to_date(c, f) for f in formats])
 
 
+def iso_date(c) -> Column:
+    """Year-month-day text cast to a date; other text, ``M/d/yyyy`` included, gives NULL."""
+    return _col(c).try_cast("date")
+
+
 def midnight_utc(d) -> Column:
     """A date as the timestamp of its midnight in UTC."""
     return F.timestamp_seconds(F.unix_date(_col(d)).cast("bigint") * _SECONDS_PER_DAY)

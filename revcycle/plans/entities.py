@@ -13,8 +13,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from revcycle.functions.dates import parse_date, parse_timestamp
+from revcycle.functions.dates import iso_date, parse_date, parse_timestamp
 from revcycle.functions.keys import qualify_key, site_from_path
 from revcycle.operators.conform import normalize_headers, rename_columns, union_by_name
 from revcycle.operators.history import HistorySpec
@@ -136,6 +137,12 @@ def conform_transactions(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 # ------------------------------------------------------------------ claims
 
+# Columns of the claim files, all text.
+CLAIM_FILE_SCHEMA = StructType([StructField(c, StringType()) for c in (
+    "ClaimID", "TransactionID", "PatientID", "EncounterID", "ProviderID", "DeptID", "ServiceDate", "ClaimDate",
+    "PayorID", "ClaimAmount", "PaidAmount", "ClaimStatus", "PayorType", "Deductible", "Coinsurance", "Copay",
+    "InsertDate", "ModifiedDate")])
+
 CLAIM_COLUMNS = ("ClaimID", "SRC_ClaimID", "TransactionID", "PatientID", "EncounterID", "ProviderID",
                  "DeptID", "ServiceDate", "ClaimDate", "PayorID", "ClaimAmount", "PaidAmount",
                  "ClaimStatus", "PayorType", "Deductible", "Coinsurance", "Copay", "SRC_InsertDate",
@@ -150,18 +157,18 @@ def tag_claims(raw: DataFrame, path_col: str = "source_file") -> DataFrame:
 
 def conform_claims(tagged: DataFrame, strict: bool = False) -> DataFrame:
     """Claim lines keyed by site. Money stays text, so ``10.0`` and ``10.00``
-    differ. Quarantined: NULL claim, transaction or patient id or service
+    differ. Dates are ISO text, cast to dates; any other form gives NULL. Quarantined: NULL claim, transaction or patient id or service
     date; the text ``NULL`` is a value, not a NULL."""
     return _strict(tagged.select(
         qualify_key("ClaimID", "Datasource").alias("ClaimID"),
         F.col("ClaimID").alias("SRC_ClaimID"),
         "TransactionID", "PatientID", "EncounterID", "ProviderID", "DeptID",
-        parse_date("ServiceDate").alias("ServiceDate"),
-        parse_date("ClaimDate").alias("ClaimDate"),
+        iso_date("ServiceDate").alias("ServiceDate"),
+        iso_date("ClaimDate").alias("ClaimDate"),
         "PayorID", "ClaimAmount", "PaidAmount", "ClaimStatus", "PayorType",
         "Deductible", "Coinsurance", "Copay",
-        parse_date("InsertDate").alias("SRC_InsertDate"),
-        parse_date("ModifiedDate").alias("SRC_ModifiedDate"),
+        iso_date("InsertDate").alias("SRC_InsertDate"),
+        iso_date("ModifiedDate").alias("SRC_ModifiedDate"),
         "Datasource",
         quarantine_flag(["ClaimID", "TransactionID", "PatientID", "ServiceDate"]).alias("is_quarantined"),
     ), strict, "ClaimID", ("ServiceDate",))

@@ -29,7 +29,7 @@ from revcycle.operators.history import (
 from revcycle.plans import entities as E
 from revcycle.sources import codesets
 from revcycle.sources.scans import scan_table
-from revcycle.sources.tables import HistoryTable, Lake
+from revcycle.sources.tables import HistoryTable, Lake, publish_table
 
 # Load time of the first silver load of the shipped extracts.
 FIRST_LOAD_AT = _dt.datetime(2025, 1, 10, tzinfo=_dt.timezone.utc)
@@ -187,14 +187,14 @@ def silver_providers(spark: SparkSession, source_dir: str, lake: Lake | None = N
 def npi_extract(spark: SparkSession, source_dir: str, at=FIRST_LOAD_AT,
                 lake: Lake | None = None, table_name: str = "npi_extract") -> DataFrame:
     """Registry extract: searched numbers with a successful latest detail
-    call, flattened and written to bronze; the session's
-    view ``table_name`` shows the newest extract."""
+    call, flattened and written to bronze; the catalog's table ``table_name``
+    then holds these rows."""
     lake = _lake(spark, lake, "npi_extract")
     rows = codesets.npi_extract(scan_table(spark, source_dir, "npi_searches"),
                                 scan_table(spark, source_dir, "npi_details"), at)
     bronze = lake.snapshot("bronze", "npi_extract")
     bronze.write(rows)
-    bronze.read().createOrReplaceTempView(table_name)
+    publish_table(spark, table_name, bronze)
     return bronze.read()
 
 

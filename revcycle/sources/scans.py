@@ -23,14 +23,20 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+# Fields keep their text: quotes are doubled inside quotes, a backslash is a
+# character like any other, and a quoted field may hold line breaks. The line
+# separator is fixed, because Spark would otherwise guess it from the first
+# break it meets, which may lie inside a field.
+CSV_OPTIONS = {"header": True, "multiLine": True, "lineSep": "\n", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "enforceSchema": False}
+
+
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, **options) -> DataFrame:
-    """Headered CSV files; without a schema every column is text."""
-    reader = spark.read.option("header", True)
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    """Headered CSV files; without a schema every column is text. With one, a
+    file whose header differs is an error. Files may hold line breaks inside
+    fields, so each is read by one task: land large extracts as several files."""
+    reader = spark.read.options(**{**CSV_OPTIONS, **options})
+    return (reader.schema(schema) if schema is not None else reader).csv(path)
 
 
 def with_file_path(df: DataFrame, column: str = "source_file") -> DataFrame:

@@ -40,6 +40,14 @@ def lake_root(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir (or revcycle.lake.root) to a folder all executors share")
 
 
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """The rows written to a new folder under the shared root and read back:
+    later steps neither compute them again nor lose them with an executor."""
+    path = f"{lake_root(rows.sparkSession)}/revcycle/{name}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -134,12 +142,32 @@ class SnapshotTable(_Versioned):
             raise FileNotFoundError(f"no committed version of {self.path}")
         return self.spark.read.parquet(self._version_dir(n))
 
+    def version_path(self) -> str:
+        """Folder of the newest version."""
+        n = self.latest()
+        if n is None:
+            raise FileNotFoundError(f"no committed version of {self.path}")
+        return self._version_dir(n)
+
     def read_or_empty(self, schema: StructType) -> DataFrame:
         if self.exists():
             return self.read()
         return self.spark.createDataFrame([], schema)
 
 
+def publish_table(spark: SparkSession, name: str, table: SnapshotTable) -> None:
+    """Let the catalog table ``name`` hold the newest version of ``table``.
+
+    The catalog table only points to the version's folder, so readers change
+    from one version to the next at once and no data is copied or deleted."""
+    path = table.version_path()
+    if spark.catalog.tableExists(name) and not spark.catalog.getTable(name).isTemporary:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+
+
 class HistoryTable(_Versioned):
     """Type 2 history: per load, a full copy of the current rows plus the rows
     that load closed. Closed rows are written once."""

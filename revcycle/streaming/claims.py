@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from revcycle.plans import entities as E
+from revcycle.sources.scans import CSV_OPTIONS
 from revcycle.sources.tables import Lake, SnapshotTable
 from revcycle.streaming.state import previous, stage_updates, upsert_keyed
 
-CLAIM_FILE_COLUMNS = ("ClaimID", "TransactionID", "PatientID", "EncounterID", "ProviderID", "DeptID",
-                      "ServiceDate", "ClaimDate", "PayorID", "ClaimAmount", "PaidAmount", "ClaimStatus",
-                      "PayorType", "Deductible", "Coinsurance", "Copay", "InsertDate", "ModifiedDate")
-LANDED_SCHEMA = StructType([StructField(c, StringType()) for c in (*CLAIM_FILE_COLUMNS, "source_file")])
+LANDED_SCHEMA = StructType([*E.CLAIM_FILE_SCHEMA.fields, StructField("source_file", StringType())])
 
 STATE_COLUMNS = tuple(E.CLAIM_COLUMNS)
 
@@ -48,8 +46,7 @@ def run_claims_stream(spark: SparkSession, landing_dir: str, state: SnapshotTabl
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if file_format == "csv":
-        raw_schema = StructType([StructField(c, StringType()) for c in CLAIM_FILE_COLUMNS])
-        landed = (reader.schema(raw_schema).option("header", True).csv(landing_dir)
+        landed = (reader.schema(E.CLAIM_FILE_SCHEMA).options(**CSV_OPTIONS).csv(landing_dir)
                   .withColumn("source_file", F.col("_metadata.file_path")))
     else:
         landed = reader.schema(LANDED_SCHEMA).parquet(landing_dir)

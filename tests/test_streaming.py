@@ -114,8 +114,8 @@ def test_claims_stream_from_landed_csv_files(spark, sf0001):
     CS.run_claims_stream(spark, landing, state, lake.path("_checkpoints", "c"), file_format="csv",
                          max_files_per_trigger=12)
     got = CS.read_state(spark, state)
-    batch = (spark.read.schema(CS.StructType([CS.StructField(c, CS.StringType()) for c in CS.CLAIM_FILE_COLUMNS]))
-             .option("header", True).csv(landing).withColumn("source_file", F.col("_metadata.file_path")))
+    batch = (spark.read.schema(E.CLAIM_FILE_SCHEMA).option("header", True).csv(landing)
+             .withColumn("source_file", F.col("_metadata.file_path")))
     want = (first_load(E.conform_claims(E.tag_claims(batch)), E.CLAIMS_HISTORY, "2025-01-10")
             .filter("is_current").select(*got.columns))
     assert normalized(got.collect()) == normalized(want.collect())
