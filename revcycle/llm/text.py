@@ -102,10 +102,11 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edge[::2], edge[1::2]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, white: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word, and the offsets of each text's words among
-    them. Words never cross from one text to the next."""
-    inside = ~WHITE[data]
+    them. Words never cross from one text to the next. ``white`` says of each
+    byte whether it separates words."""
+    inside = ~white[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]
