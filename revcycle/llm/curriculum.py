@@ -19,6 +19,8 @@ WEIGHTS = (5, 2, 1)
 TILTS = (-0.5, 0.0, 0.5)
 SHARE = 1.5
 REPEATS = 2
+#: Columns that the mix adds; it replaces others of these names.
+MIXED = ("_source_size", "_target", "_rank", "_copies", "_middle")
 #: Parts of each source whose words are summed on their own.
 SLOTS = 4096
 
@@ -55,20 +57,21 @@ def mix(docs: DataFrame, size_column: str = "size", id_column: str = "doc_id", s
     as its middle word lies below the target when the source is read again and again.
     A null source is a source of its own. A source may hold most rows: its words are
     first summed over 4,096 parts, and only within a part are rows put in order."""
-    rows = docs.select("*", docs[size_column].alias("_size"), F.xxhash64(F.lit("shuffle"), docs[id_column]).alias("_hash"))
+    rows = docs.select(F.struct("*").alias("_row"), docs[size_column].alias("_size"), docs[id_column].alias("_id"), docs[source_column].alias("_named"), F.xxhash64(F.lit("shuffle"), docs[id_column]).alias("_hash"))
     rows = rows.withColumn("_slot", F.pmod("_hash", F.lit(SLOTS)))
-    narrow = rows.select(F.col(source_column).alias("source"), F.col("_size").alias("size"), "_slot")
+    narrow = rows.select(F.col("_named").alias("source"), F.col("_size").alias("size"), "_slot")
     parts = narrow.groupBy("source", "_slot").agg(F.sum("size").alias("size"))
     before = F.coalesce(F.sum("size").over(W.partitionBy("source").orderBy("_slot").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
     places = parts.select(F.col("source").alias("_source"), F.col("_slot").alias("_part"), before.alias("_before"))
     level = source_targets(parts, **targets).select(F.col("source").alias("_of"), F.col("source_size").alias("_source_size"), F.col("target").alias("_target"), F.col("rank").alias("_rank"))
     places = places.join(level, F.col("_source").eqNullSafe(F.col("_of"))).drop("_of")
-    inside = W.partitionBy(source_column, "_slot").orderBy("_hash", id_column, "_size").rowsBetween(W.unboundedPreceding, 0)
+    inside = W.partitionBy("_named", "_slot").orderBy("_hash", "_id", "_size").rowsBetween(W.unboundedPreceding, 0)
     rows = rows.withColumn("_upto", F.sum("_size").over(inside))
-    rows = rows.join(places, F.col(source_column).eqNullSafe(F.col("_source")) & (F.col("_slot") == F.col("_part")))
+    rows = rows.join(places, F.col("_named").eqNullSafe(F.col("_source")) & (F.col("_slot") == F.col("_part")))
     rows = rows.withColumn("_middle", F.col("_before") + F.col("_upto") - F.col("_size") / 2)
     copies = sum((F.col("_middle") + k * F.col("_source_size") < F.col("_target")).cast("int") for k in range(REPEATS))
-    return rows.withColumn("_copies", copies).drop("_size", "_hash", "_slot", "_before", "_upto", "_source", "_part")
+    others = [F.col(f"_row.`{c}`").alias(c) for c in docs.columns if c not in MIXED]
+    return rows.withColumn("_copies", copies).select(*others, *MIXED)
 
 
 def due(used: Column, tilt: Column) -> Column:
@@ -78,12 +81,22 @@ def due(used: Column, tilt: Column) -> Column:
     return 2 * used / (slope + F.sqrt(slope * slope + 4 * tilt * used))
 
 
-def training_order(docs: DataFrame, size_column: str, tilts: tuple = TILTS, **columns) -> DataFrame:
-    """The rows that the mix takes, repeats included, sorted by the moment they are due, with the columns of ``docs``."""
-    mixed = mix(docs, size_column, **columns).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(REPEATS)))).filter("_copy <= _copies")
-    used = (F.col("_middle") + (F.col("_copy") - 1) * F.col("_source_size")) / F.col("_target")
-    moment = mixed.withColumn("_due", due(used, _cycle(tuple(map(float, tilts)), F.col("_rank"))))
-    return moment.repartitionByRange("_due").sortWithinPartitions("_due").select(*docs.columns)
+def moments(tilts: tuple = TILTS) -> Column:
+    """For a row of the mix, the moments (0 to 1) when its copies are due, earliest first."""
+    copies = F.when(F.col("_copies") > 0, F.sequence(F.lit(1), F.col("_copies"))).otherwise(F.array().cast("array<int>"))
+    tilt = _cycle(tuple(map(float, tilts)), F.col("_rank"))
+    return F.transform(copies, lambda copy: due((F.col("_middle") + (copy - 1) * F.col("_source_size")) / F.col("_target"), tilt))
+
+
+def training_order(docs: DataFrame, size: Column, tilts: tuple = TILTS, position: str = "position", **columns) -> DataFrame:
+    """The rows that the mix takes, repeats included, sorted by ``position``, the moment of
+    the run (0 to 1) at which they are due. It follows the columns of ``docs`` and replaces one of the same name.
+
+    ``size`` is a row's number of words. Rows of size 0 are taken or left like any other; an empty table stays empty."""
+    rows = docs.select(F.struct("*").alias("doc"), size.alias("size"), docs[columns.pop("id_column", "doc_id")].alias("doc_id"), docs[columns.pop("source_column", "source")].alias("source"))
+    mixed = mix(rows, **columns).select("doc", F.explode(moments(tilts)).alias("due"))
+    kept = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != position]
+    return mixed.repartitionByRange("due").sortWithinPartitions("due").select(*kept, F.col("due").alias(position))
 
 
 def count_words(text: Column) -> Column:
@@ -91,7 +104,10 @@ def count_words(text: Column) -> Column:
 
 
 def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many words of each document a mix of 150 % of all words takes, with its source's size and target."""
+    """How many words of each document a mix of 150 % of all words takes, with its source's
+    size and target, and the ``positions`` in the run (0 to 1) where it is due. Rows are sorted by the first of them."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     sizes = docs.select("doc_id", "source", count_words(F.col("text")).alias("size"))
-    return mix(sizes).select("doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), (F.col("size") * F.col("_copies")).alias("taken"))
+    found = mix(sizes).select("doc_id", "size", F.col("_source_size").alias("source_size"), F.col("_target").alias("target"), (F.col("size") * F.col("_copies")).alias("taken"), moments().alias("positions"))
+    first = F.coalesce(F.get("positions", F.lit(0)), F.lit(2.0))  # documents that the mix leaves out come last
+    return found.repartitionByRange(first).sortWithinPartitions(first)

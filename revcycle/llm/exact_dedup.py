@@ -3,10 +3,11 @@
 Each text, without its white space, gets a 64-bit key and a SHA-256 digest.
 The leading bits of the key name a slot of a directory, and slots point to
 buckets. Where a bucket holds too many texts the directory doubles: one more
-bit tells its two halves apart. The index is a table of files in the shared
-folder, one folder per bucket, written and read by the task that owns the
-bucket's key range. Entries with equal keys are chained in it and told apart
-by the bytes of their digests, so the texts themselves never move.
+bit tells its two halves apart. Entries go to the task that owns the key range of
+their bucket, which chains those with equal keys; the chains are a table of files
+in the shared folder. A text finds its group by going to its bucket and key and
+comparing the bytes of its digest with those in the chain, so the texts
+themselves never move.
 """
 
 from __future__ import annotations
@@ -69,21 +70,26 @@ def duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rows = docs.select(docs[id_column].alias("doc_id"), F.length(text).cast("long").alias("n_chars"), F.xxhash64(solid).alias("key"), F.unhex(F.sha2(solid, 256)).alias("digest"), F.monotonically_increasing_id().alias("row"))
     rows = stored(rows, "text-digests")
     depth, buckets = directory(rows.select("key").distinct(), capacity)
+    rows = rows.withColumn("bucket", F.element_at(F.lit(buckets), (slot(F.col("key"), depth) + 1).cast("int")))
     first = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
-    entries = rows.groupBy("key", "digest").agg(F.min(first).alias("best"), F.count(F.lit(1)).alias("group_size"))
-    entries = entries.select("key", "digest", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"), "group_size", F.element_at(F.lit(buckets), (slot(F.col("key"), depth) + 1).cast("int")).alias("bucket"))
-    index = stored(entries.repartition("bucket").sortWithinPartitions("bucket", "key"), "text-index", "bucket")
-    return rows.join(index, ["key", "digest"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"), "n_chars")
+    # Copies shrink to one entry before they go to their bucket; there, entries with equal keys form a chain.
+    entries = rows.groupBy("bucket", "key", "digest").agg(F.min(first).alias("best"), F.count(F.lit(1)).alias("group_size"))
+    entry = F.struct("digest", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"), "group_size")
+    chains = entries.repartition("bucket").groupBy("bucket", "key").agg(F.collect_list(entry).alias("chain"))
+    index = stored(chains, "text-index")
+    found = rows.join(index, ["bucket", "key"]).withColumn("entry", F.filter("chain", lambda e: e.digest == F.col("digest"))[0])
+    return found.select("doc_id", "entry.keep_id", "entry.group_size", (F.col("row") == F.col("entry.keep_row")).alias("kept"),
+                        F.lower(F.hex("digest")).alias("text_sha256"), "n_chars")
 
 
 def drop_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` that stay: one of each group of equal texts."""
-    kept = duplicate_groups(docs, id_column, text_column).filter("kept").select(F.col("doc_id").alias("_id"), "text_sha256", F.lit(1).alias("_kept"))
-    digest = F.sha2(F.translate(F.coalesce(docs[text_column], F.lit("")), WHITE_SPACE, ""), 256)
-    same_id = docs.withColumn("_digest", digest).join(kept, F.col(id_column).eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("text_sha256")))
-    return same_id.withColumn("_repeat", F.expr(f"row_number() over (partition by `{id_column}`, _digest order by length(`{text_column}`) desc)")).filter("_repeat = 1").select(*docs.columns)
+    """The rows of ``docs`` that stay: one of each group of equal texts, whatever columns there are."""
+    kept = duplicate_groups(docs, id_column, text_column).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
+    text = F.coalesce(docs[text_column], F.lit(""))
+    rows = docs.select(F.struct("*").alias("doc"), docs[id_column].alias("id"), F.length(text).alias("n"), F.sha2(F.translate(text, WHITE_SPACE, ""), 256).alias("digest"))
+    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("digest") == F.col("text_sha256")))
+    # A table may hold the row that stays several times.
+    return rows.withColumn("repeat", F.expr("row_number() over (partition by id, digest order by n desc)")).filter("repeat = 1").select("doc.*")
 
 
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +40,9 @@ ODD_CHARACTER = re.compile(f"[{INVISIBLE}Ͱ-
 #: Two spelled digits in a row, or one beside a written one.
 DIGIT_WORDS = re.compile(rf"\b{_DIGIT}[ ,.-]{{1,2}}(?:{_DIGIT}\b|[0-9])|[0-9][ ,.-]{{1,2}}{_DIGIT}\b", re.I)
 SPELLED_DIGIT = re.compile(rf"\bplus(?=[ -]{{1,2}}(?:{_DIGIT}\b|[0-9]))|\b{_DIGIT}\b", re.I)
-#: An IP address of which some parts are spelled digit by digit.
-_PART = rf"(?:[0-9]+|{_DIGIT}(?:[ -]{{1,2}}{_DIGIT})*)"
-SPELLED_IP = re.compile(rf"\b{_PART}(?:(?:\.| dot | ?[(\[{{<] ?dot ?[)\]}}>] ?){_PART}){{3}}\b", re.I)
+#: A part of an IP address, written or spelled digit by digit, and what stands between two parts.
+IP_PART = re.compile(rf"\b(?:[0-9]++|{_DIGIT}(?:[ -]{{1,2}}{_DIGIT}\b)*+)\b", re.I)
+IP_DOT = re.compile(r"\.| dot | ?[(\[{<] ?dot ?[)\]}>] ?", re.I)
 MARKED = re.compile(r" ?(?:\( ?(at|dot) ?\)|\[ ?(at|dot) ?\]|\{ ?(at|dot) ?\}|< ?(at|dot) ?>) ?", re.I)
 #: "name at host dot org": the word "at" counts only where the word "dot" follows.
 WORDED = re.compile(r"(?<=[A-Za-z0-9]) at (?=[A-Za-z0-9-]+(?: dot |\.[A-Za-z0-9-]+ dot )[A-Za-z0-9-])|(?<=[A-Za-z0-9]) dot (?=[A-Za-z0-9])", re.I)
@@ -99,17 +99,18 @@ class Rewritten:
 
     def replace(self, pattern: re.Pattern, by) -> None:
         """Replace each match by the text ``by(match)`` (None: leave it)."""
+        self.put((*m.span(), to) for m in pattern.finditer(self.text) if (to := by(m)) is not None)
+
+    def put(self, places: Iterable[tuple[int, int, str]]) -> None:
+        """Replace spans, given in order and with their new text."""
         parts, starts, ends, spans, done, length = [], [], [], [], 0, 0
-        for m in pattern.finditer(self.text):
-            to = by(m)
-            if to is None:
-                continue
-            parts += [self.text[done: m.start()], to]
-            length += m.start() - done + len(to)
+        for start, end, to in places:
+            parts += [self.text[done: start], to]
+            length += start - done + len(to)
             starts.append(length - len(to))
             ends.append(length)
-            spans.append(m.span())
-            done = m.end()
+            spans.append((start, end))
+            done = end
         if spans:
             self.text = "".join(parts) + self.text[done:]
             self.passes.append((starts, ends, spans))
@@ -143,11 +144,20 @@ def _mark(m: re.Match) -> str:
     return "@" if "at" in m.group().lower() else "."
 
 
-def _spelled_ip(m: re.Match) -> str | None:
-    """The address in digits, without the spaces that other numbers may keep."""
-    digits = SPELLED_DIGIT.sub(lambda d: SPELLED[d.group().lower()], m.group())
-    plain = ".".join(re.sub("[ -]", "", part) for part in re.split(r"\.|[ (\[{<]+dot[ )\]}>]+", digits, flags=re.I))
-    return plain if digits != m.group() and any(kind == "ip" for kind, _, _ in plain_spans(plain)) else None
+def spelled_ips(text: str) -> Iterator[tuple[int, int, str]]:
+    """IP addresses with spelled digits, and how they read in digits alone, without the
+    spaces that other numbers may keep. Every run of digits is read once; four that
+    only a dot separates are an address."""
+    chain: list[re.Match] = []
+    for part in IP_PART.finditer(text):
+        if chain and not IP_DOT.fullmatch(text, chain[-1].end(), part.start()):
+            chain = []
+        chain.append(part)
+        if len(chain) == 4:
+            digits = [re.sub("[ -]", "", SPELLED_DIGIT.sub(lambda d: SPELLED[d.group().lower()], p.group())) for p in chain]
+            if any(not p.group().isdigit() for p in chain) and all(len(d.lstrip("0")) <= 3 and int(d[-4:]) <= 255 for d in digits):
+                yield chain[0].start(), part.end(), ".".join(digits)
+            chain = []
 
 
 def may_be_disguised(text: str) -> bool:
@@ -167,7 +177,7 @@ def disguised_spans(text: str) -> list[Span]:
         return []
     copy = Rewritten(text)
     copy.replace(ODD_CHARACTER, _plain_character)
-    copy.replace(SPELLED_IP, _spelled_ip)
+    copy.put(list(spelled_ips(copy.text)))
     if DIGIT_WORDS.search(copy.text):
         copy.replace(SPELLED_DIGIT, lambda m: SPELLED.get(m.group().lower(), "+"))
         copy.replace(re.compile(r"(?<=\+)[ -]{1,2}(?=[0-9])"), lambda m: "")

@@ -1,7 +1,8 @@
 """The main text of web pages.
 
 A page is read as a stream of parser events that become lines, one for each
-block of text. Lines in menus, footers, adverts and the like are set aside.
+block of text. Lines in footers, adverts and the like are set aside, and so are
+runs of lines that are hardly more than short links, inside articles too.
 The rest are weighed by the ratio of text to tags, smoothed along the page by
 a Gaussian and split into content and other lines by a two-cluster threshold;
 lines that are prose by themselves are content beside much longer ones too. The
@@ -26,8 +27,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold main text.
 ASIDE = frozenset("aside button dialog fieldset footer form head iframe menu nav noscript object script select style svg template textarea title".split())
-#: Words in a class, id or role that mark such elements.
-ASIDE_NAMES = frozenset("ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Classes, ids and roles that mark such elements, alone or with words that only say where or what kind of box it is.
+ASIDE_NAMES = frozenset("ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+BOX_NAMES = frozenset("area bar block bottom box button buttons container footer global group head header icons inner item items left links list main mobile outer page panel posts primary reader right secondary section site text thread title top user wrap wrapper".split())
 #: Elements that hold one block of text and end where the next block begins.
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 dt dd li td th".split())
 #: Elements that belong to the text around them, and so are never the main region.
@@ -35,7 +37,9 @@ TEXT_GROUPS = frozenset("blockquote details dl figure ol pre table tbody tfoot t
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 #: HTML's white space, and what parts the words of a class or id.
 SPACE = re.compile(r"\s+")
-NAME_PARTS = re.compile(r"[^a-z0-9]+")
+NAME_PARTS = re.compile(r"[^A-Za-z0-9]+|(?<=[a-z])(?=[A-Z])")
+#: Text in links beyond this share makes a line a menu entry, if its links are short.
+LINKED = 0.8
 #: Lines at this distance still weigh 0.6 of the line itself.
 SIGMA = 1.0
 #: With so many characters a tag, a line is prose whatever the page's other lines are like.
@@ -46,8 +50,19 @@ ARTICLE_SHARE = 0.6
 REGION_SHARE = 0.95
 
 
+def names_aside(value: str) -> bool:
+    """Whether one of the names in a class, id or role marks an element without main text:
+    ``comment-list`` and ``siteFooter`` do, ``comments-on-law`` and ``related-works`` do not."""
+    for name in value.split():
+        parts = [p.lower() for p in NAME_PARTS.split(name) if p]
+        if any(p in ASIDE_NAMES for p in parts) and all(p in ASIDE_NAMES or p in BOX_NAMES or not p.isalpha() for p in parts):
+            return True
+    return False
+
+
 class Lines(HTMLParser):
-    """Collects lines: text, number of tags, and the elements that hold each."""
+    """Collects lines: text, number of tags, and the elements that hold each. ``menus`` says
+    for each line how many short links it consists of, 0 for other lines."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -57,12 +72,15 @@ class Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.links = self.linked = 0
+        self.menus: list[int] = []
 
     def _end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
             self.lines.append((text, self.tags, tuple(n for t, n, _ in self.open if t not in INLINE and t not in TEXT_BLOCKS and t not in TEXT_GROUPS)))
-        self.parts, self.tags = [], 0
+            self.menus.append(self.links if self.linked >= LINKED * len(text) and self.linked < PROSE * self.links else 0)
+        self.parts, self.tags, self.links, self.linked = [], 0, 0, 0
 
     def _close_implied(self, tag: str) -> None:
         """A new block ends an open paragraph, and a new item the one before, with any inline elements left open in it."""
@@ -78,13 +96,14 @@ class Lines(HTMLParser):
         elif tag not in INLINE:
             self._end_line()
         self.tags += 1
+        self.links += tag == "a"
         if tag in VOID:
             return
         if tag not in INLINE:
             self._close_implied(tag)
         aside = self.open[-1][2] or tag in ASIDE or tag == "header" and not any(t in ("article", "main") for t, _, _ in self.open)
         if not aside and tag not in ("html", "body", "article", "main"):
-            aside = any(ASIDE_NAMES.intersection(NAME_PARTS.split(v.lower())) for k, v in attrs if v and k in ("class", "id", "role"))
+            aside = any(names_aside(v) for k, v in attrs if v and k in ("class", "id", "role"))
         self.open.append((tag, self.elements, aside))
         if tag in ("article", "main"):
             self.articles.add(self.elements)
@@ -104,6 +123,8 @@ class Lines(HTMLParser):
     def handle_data(self, data):
         if not self.open[-1][2]:
             self.parts.append(data)
+            if self.links and any(tag == "a" for tag, _, _ in self.open[-4:]):
+                self.linked += len(data.strip())
 
     def finish(self) -> list[tuple[str, int, tuple[int, ...]]]:
         self.close()
@@ -128,11 +149,26 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return above
 
 
+def without_menus(lines: list, menus: list[int]) -> list:
+    """The lines without runs of menu entries. A single short link is text: the article may end with one."""
+    kept, at = [], 0
+    while at < len(lines):
+        end = at
+        while end < len(lines) and menus[end]:
+            end += 1
+        if sum(menus[at:end]) < 2:
+            end = max(end, at + 1)
+            kept += lines[at:end]
+        at = end
+    return kept
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by a space."""
     parser = Lines()
     parser.feed(html or "")
     lines = parser.finish()
+    lines = without_menus(lines, parser.menus)
     if not lines:
         return ""
     sizes = np.array([len(t) for t, _, _ in lines], float)

@@ -124,19 +124,35 @@ def score(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_
     return with_score(texts_by_id(docs, id_column, text_column), weights).drop("text")
 
 
+def probabilities(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
+    sums = dot_products(features(texts), weights) + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
+
+
 def with_score(docs: DataFrame, weights: np.ndarray, text_column: str = "text", name: str = "score") -> DataFrame:
-    """The rows of ``docs`` with their score."""
+    """The rows of ``docs`` with their score, which replaces a column of the same name."""
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(weights)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def run(batches):
         for batch in blocks(batches, text_column):
-            sums = dot_products(features(batch.column(text_column)), shared.value) + shared.value[-1]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(1 / (1 + np.exp(-np.clip(sums, -30, 30))))], [*batch.schema.names, name])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(probabilities(batch.column(text_column), shared.value))], [*batch.schema.names, name])
 
     return docs.mapInArrow(run, f"{schema}, `{name}` double")
 
 
+def passing(docs: DataFrame, weights: np.ndarray, least: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score at least ``least``, unchanged. Null and empty texts score as the bias alone."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches):
+        for batch in blocks(batches, text_column):
+            yield batch.filter(pa.array(probabilities(batch.column(text_column), shared.value) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out() -> Column:
     """A fifth of all documents, by their ids, whose labels are never learnt from."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0

@@ -34,7 +34,7 @@ from revcycle.llm.text import BASE, RangeHash, blocks, mix, texts_by_id, utf8, w
 #: changes the cost and not the result.
 FREQUENT = 50_000
 #: Texts whose n-grams are counted together, in bytes, and the least count that is reported.
-CHUNK = 32 << 20
+CHUNK = 8 << 20
 LEAST = 4
 #: Sizes for which the cost of listing pairs is considered.
 SMALL = 64

@@ -36,7 +36,9 @@ def usable_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column:
     entries = F.col("v").cast("array<double>")
     rows = vectors.select(vectors[id_column].alias("id"), vectors[vector_column].alias("v")).filter(F.forall(entries, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c) < 2.0**40)) & (F.size("v") > 0))
     length = rows.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
-    return rows.filter(F.size("v") == (length[0] if length else 0)).select("id", F.transform(entries, lambda c: F.floor(c * STEPS) + ZERO).alias("x"))
+    # Spark may compute steps before it filters, so entries that are too large give null instead of an overflow.
+    steps = F.transform(entries, lambda c: F.when(F.abs(c) < 2.0**40, F.floor(c * STEPS) + ZERO))
+    return rows.filter(F.size("v") == (length[0] if length else 0)).select("id", steps.alias("x"))
 
 
 def _matrices(batches: Iterator[pa.RecordBatch], centre: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

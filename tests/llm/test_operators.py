@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,8 +105,30 @@ def test_mix_comes_near_targets(spark, docs):
     many = spark.range(5000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "a").when(F.col("id") % 5 == 0, "b").alias("source"), (F.col("id") % 50).alias("size"))
     for r in curriculum.mix(many).groupBy("source").agg(F.sum(F.col("size") * F.col("_copies")).alias("taken"), F.max("_target").alias("target"), F.max("_source_size").alias("size")).collect():
         assert abs(r.taken - r.target) <= 50 and r.target <= 2 * r["size"]
-    order = curriculum.training_order(docs.withColumn("words", curriculum.count_words(F.col("text"))), "words")
-    assert order.columns == [*docs.columns, "words"]
+
+
+def test_targets_and_order_equal_a_plain_calculation(spark):
+    rows = [(i, ["a", "b", "c", None][i % 4] if i % 9 else "a", i % 50, "own", 7) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, _size string, position int")
+    sizes = {s: sum(r[2] for r in rows if r[1] == s) for s in ("a", "b", "c", None)}
+    weights, left, targets = dict(zip(sizes, (5, 2, 1, 5))), 1.5 * sum(sizes.values()), {}
+    while len(targets) < len(sizes):  # sources that reach their bound drop out, and the rest is shared anew
+        free = {s: left * w / sum(weights[o] for o in sizes if o not in targets) for s, w in weights.items() if s not in targets}
+        full = {s: 2.0 * sizes[s] for s, t in free.items() if t > 2 * sizes[s]}
+        targets |= full or free
+        left -= sum(full.values())
+    mixed = curriculum.mix(docs)
+    assert {r.source: r.t for r in mixed.groupBy("source").agg(F.max("_target").alias("t")).collect()} == pytest.approx(targets)
+    ordered = curriculum.training_order(docs, F.col("size"))
+    assert ordered.columns == ["doc_id", "source", "size", "_size", "position"]
+    path = f"{spark.sparkContext.getCheckpointDir()}/order"
+    ordered.write.parquet(path)
+    found = [(r.position, r.source, r.size) for f in sorted(os.listdir(path.removeprefix("file:"))) if f.startswith("part") for r in spark.read.parquet(f"{path}/{f}").collect()]
+    assert found == sorted(found, key=lambda r: r[0]) and 0 < found[0][0] and found[-1][0] <= 1.01
+    # A source's words are due as its weight, which moves from 1 - tilt to 1 + tilt, adds up.
+    for source, tilt in zip(sizes, (-0.5, 0.0, 0.5, -0.5)):
+        early = sum(size for moment, s, size in found if s == source and moment < 0.5)
+        assert early / targets[source] == pytest.approx(0.5 - tilt / 4, abs=0.02)
 
 
 def test_tokens_round_trip(docs, texts):
@@ -138,7 +161,7 @@ def test_fingerprints_of_long_texts(spark):
         return "".join(f"passage {i}." for i in range(first, first + n))
 
     rows = spark.createDataFrame([(passages(0), passages(25_000), passages(50_000))], "a string, half string, other string")
-    prints = rows.select(*[fingerprint.fingerprint(F.col(c)).alias(c) for c in rows.columns]).localCheckpoint()
+    prints = rows.select(*[fingerprint.fingerprint(F.col(c)).alias(c) for c in rows.columns]).checkpoint()
     a, half, other = (fingerprint.signs(F.col(c)) for c in prints.columns)
     found = prints.select(fingerprint.likeness(a, half), fingerprint.likeness(a, other), prints.a[0]).first()
     assert 0.3 < found[0] < 0.7 and found[1] < 0.25 and found[2] == 50_000
@@ -154,12 +177,43 @@ def test_identifiers():
     assert identifiers.find_spans(None) == ([], [])
 
 
+def test_long_runs_of_spelled_digits_take_linear_time():
+    begun = time.process_time()
+    for text in ("one " * 250_000, "one-" * 250_000, "1 dot " * 160_000, "one dot two dot " * 60_000):
+        identifiers.find_spans(text)
+    assert time.process_time() - begun < 60
+
+
+def test_plain_identifiers_equal_their_patterns(spark, sf001, data_dir):
+    """Whole tables against the plain patterns, with the checks written out."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def holds(kind, text):
+        digits = [int(d) for d in re.findall("[0-9]", text)]
+        doubled = [2 * d - 9 * (d > 4) if i % 2 else d for i, d in enumerate(reversed(digits))]
+        return {"email": True, "ip": kind == "ip" and all(int(p) <= 255 for p in text.split(".")), "card": 16 <= len(digits) <= 19 and sum(doubled) % 10 == 0, "phone": 8 <= len(digits) <= 15}[kind]
+
+    for folder in (sf001, f"{data_dir}/odd"):
+        for r in spark.read.parquet(f"{folder}/documents.parquet").collect():
+            text = (r.text or "")[:50_000]
+            assert identifiers.plain_spans(text) == [(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if holds(k, m.group())]
+
+
 def test_main_text():
     page = "<body><nav><a>Home</a></nav><article><h1>A &amp; b</h1><p>Long text of this\n page.<p>More.</article><footer>end</footer>"
     assert main_text.main_text(page) == "A & b Long text of this page. More."
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_parts_of_an_article_stay_whatever_their_names():
+    prose = "This sentence is part of the article and tells something. " * 3
+    for part in ('<div class="related-works">', '<div id="social-history">', '<section id="comments-on-law">', '<div class="notice-of-appeal big">'):
+        assert main_text.main_text(f"<article><p>{prose}</p>{part}<p>{prose}</p></div></article>") == f"{prose}{prose}".strip()
+    links = "".join(f"<li><a href=/{s}>{s}</a></li>" for s in ("Mail", "Print", "Share"))
+    for extra in (f"<header><ul>{links}</ul></header>", '<div class="comment-list"><p>' + prose + "</p></div>", '<div id="userComments"><p>' + prose + "</p></div>", "<p><a>One</a> <a>Two</a> <a>Three</a></p>"):
+        assert main_text.main_text(f"<article><p>{prose}</p>{extra}<p>End, <a href=/x>more</a></p></article>") == f"{prose}End, more"
+
+
 def test_main_text_without_article():
     def p(name, length):
         return f"<p>{name} {'words ' * (length // 6)}end.</p>"
@@ -184,6 +238,20 @@ def test_quality_on_held_out_labels(spark, sf001):
     assert sum(g > b for g in good for b in bad) >= 0.95 * len(good) * len(bad)
 
 
+def test_fingerprints_of_edited_documents(spark, sf001):
+    """The edited text, the next document and the order of likeness, from the texts themselves."""
+    docs = [(r.doc_id, r.text or "") for r in spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").collect()]
+    found = _rows(fingerprint.fingerprints_under_edits(spark, sf001))
+    prints = {}
+    for (i, text), (_, following) in zip(docs, docs[1:] + docs[:1]):
+        half = len(text) // 2
+        edited = text[: len(text) - half] + following[:half]
+        assert (found[i].n_chars, found[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert prints.setdefault(text, found[i].fingerprint) == found[i].fingerprint
+    assert len(set(prints.values())) == len(prints)
+    assert sum(r.near_edited >= r.near_next for r in found.values()) > 0.9 * len(found)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for rows in (exact_dedup.duplicate_groups(none), similar_sets.similar_groups(none), repeats.without_repeats(none), shards.assign_shards(none, 3), curriculum.mix(none, "n"), identifiers.find_identifiers(none)):
