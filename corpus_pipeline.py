@@ -13,30 +13,35 @@ from revcycle.llm.staging import stored
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier, trained on the labels in ``sf_dir``, does not reject."""
-    scored = quality.with_score(docs, quality.trained(spark, sf_dir), name="_score")
-    return scored.filter(F.col("_score") >= quality.THRESHOLD).drop("_score")
+    """Documents that the quality classifier, trained on the labels in ``sf_dir``, does not
+    reject. Null and empty texts get the score of the classifier's bias."""
+    return quality.passing(docs, quality.trained(spark, sf_dir))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts: the longest, then the smallest id. Null
+    and empty texts are one group; a repeated row stays once."""
     return exact_dedup.drop_duplicates(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group linked by sets of five-word n-grams that are 80 % alike."""
+    """One document of each group linked by sets of five-word n-grams that are 80 % alike.
+    Texts without words are linked with nothing and stay."""
     return similar_sets.drop_similar(docs, words=5, percent=80)
 
 
 def in_training_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, in the order in which they are due."""
-    sized = docs.withColumn("_words", curriculum.count_words(F.col("text")))
-    return curriculum.training_order(sized, "_words").drop("_words")
+    """Documents as often as the mix takes them, sorted by ``position``, the moment of the
+    run at which they are due. A null source is a source of its own."""
+    return curriculum.training_order(docs, curriculum.count_words(F.col("text")))
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, their number, and a digest of the text they decode to."""
-    return bpe.encode(docs, bpe.tokenizer_path(), decoded=True).select("doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Every document at its ``position``: token ids, their number, and a digest of the text
+    they decode to. A null or empty text has no tokens."""
+    placed = docs.select(F.struct("position", "doc_id").alias("place"), "text")
+    tokens = bpe.encode(placed, bpe.tokenizer_path(), id_column="place", decoded=True)
+    return tokens.select("doc_id.position", "doc_id.doc_id", "ids", F.size("ids").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
