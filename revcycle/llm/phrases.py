@@ -26,7 +26,7 @@ from revcycle.llm.staging import stored
 from revcycle.llm.text import blocks, utf8, word_bounds
 
 #: Bytes of text whose edges are counted together before they are sent.
-CHUNK = 8 << 20
+CHUNK = 2 << 20
 #: What ends a piece, and what separates words.
 ENDS = np.zeros(256, bool)
 ENDS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
