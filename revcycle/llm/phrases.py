@@ -14,6 +14,7 @@ paths are compacted into one passage each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from revcycle.llm.text import blocks, utf8, word_bounds
 
 #: Bytes of text whose edges are counted together before they are sent.
 CHUNK = 2 << 20
+#: Parts in which nodes are counted.
+ROUNDS = 2
 #: What ends a piece, and what separates words.
 ENDS = np.zeros(256, bool)
 ENDS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -90,18 +93,26 @@ def edges(docs: DataFrame, words: int, lang_column: str = "lang", text_column: s
 
 
 def graph(docs: DataFrame, words: int, least: int, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
-    """One row per node: ``lang``, ``node``, its count ``n`` and ``onward``, the edges that
-    leave it at least ``least`` times (``next`` and ``n``)."""
-    counted = edges(docs, words, lang_column, text_column).repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
-    onward = F.collect_list(F.when((F.col("n") >= least) & F.col("next").isNotNull(), F.struct("next", "n"))).alias("onward")
-    return stored(counted.groupBy("lang", "node").agg(F.sum("n").alias("n"), onward), "phrase-graph")
+    """The counts of nodes and edges: ``lang``, ``node``, ``next`` and ``n``. Where ``next`` is null, ``n``
+    counts the node, and otherwise an edge that leaves it at least ``least`` times.
+
+    Most edges occur once, and together they take more room than the texts. So the nodes are
+    counted in ``ROUNDS`` parts, one after another, and only one part is on its way at a time."""
+    found, parts = edges(docs, words, lang_column, text_column), []
+    for part in range(ROUNDS):
+        chosen = found.filter(F.pmod(F.xxhash64("lang", "node"), F.lit(ROUNDS)) == part)
+        counted = chosen.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
+        flows = F.array(F.struct(F.lit(None).cast("string").alias("next"), "n"), F.when((F.col("n") >= least) & F.col("next").isNotNull(), F.struct("next", "n")))
+        counted = counted.select("lang", "node", F.explode(flows).alias("flow")).filter("flow IS NOT NULL")
+        parts.append(stored(counted.groupBy("lang", "node", "flow.next").agg(F.sum("flow.n").alias("n")), "phrase-graph"))
+    return reduce(DataFrame.union, parts)
 
 
 def frequent_runs(nodes: DataFrame, words: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, its number of words ``size`` and count ``n``, for all runs of 1 to ``words`` words that occur ``least`` times."""
-    longest = nodes.select("lang", F.explode("onward").alias("e"), "node").select("lang", F.concat_ws(" ", "node", "e.next").alias("phrase"), F.lit(words).alias("size"), F.col("e.n").alias("n"))
+    longest = nodes.filter("next IS NOT NULL").select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(words).alias("size"), "n")
     parts = F.split("node", " ")
-    shorter = nodes.select("lang", "n", parts.alias("parts")).select("lang", "n", F.explode(F.transform(F.sequence(F.lit(1), F.size("parts")), lambda k: F.struct(F.array_join(F.slice("parts", 1, k), " ").alias("phrase"), k.alias("size")))).alias("p"))
+    shorter = nodes.filter("next IS NULL").select("lang", "n", parts.alias("parts")).select("lang", "n", F.explode(F.transform(F.sequence(F.lit(1), F.size("parts")), lambda k: F.struct(F.array_join(F.slice("parts", 1, k), " ").alias("phrase"), k.alias("size")))).alias("p"))
     shorter = shorter.groupBy("lang", "p.phrase", "p.size").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
     return longest.union(shorter.select("lang", "phrase", "size", "n"))
 
@@ -141,7 +152,7 @@ def phrases(docs: DataFrame, words: int = 3, least: int = 10, inside: int = 50,
     occurrences are left out. Null texts are empty, a null language is ``und``."""
     nodes = graph(docs, words, least, lang_column, text_column)
     counts = stored(frequent_runs(nodes, words, least), "phrase-counts")
-    total = nodes.groupBy("lang").agg(F.sum("n").cast("long").alias("total"))
+    total = nodes.filter("next IS NULL").groupBy("lang").agg(F.sum("n").cast("long").alias("total"))
     candidates = counts.filter("size > 1")
 
     # A longer candidate around a phrase is never more frequent than the one that adds a single word.

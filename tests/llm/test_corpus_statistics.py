@@ -95,12 +95,12 @@ def test_phrases_of_documents(spark, sf001):
     assert phrases.phrases(spark.read.parquet(f"{sf001}/documents.parquet").limit(0)).count() == 0
 
 
-def test_edges_do_not_depend_on_blocks(spark, monkeypatch):
+def test_counts_of_nodes_and_edges(spark):
     texts = ["one two three. four", None, "one two", "", "one two three"] * 3
     rows = spark.createDataFrame([("en", t) for t in texts], "lang string, text string").coalesce(1)
     found = phrases.graph(rows, 3, 1).collect()
-    assert {(r.node, r.n, tuple(map(tuple, r.onward))) for r in found} == {
-        ("one two", 9, (("three", 6),)), ("two three", 6, ()), ("three", 6, ()), ("two", 3, ()), ("four", 3, ())}
+    assert sorted((r.node, r.next or "", r.n) for r in found) == [
+        ("four", "", 3), ("one two", "", 9), ("one two", "three", 6), ("three", "", 6), ("two", "", 3), ("two three", "", 6)]
 
 
 def vectors():
