@@ -92,11 +92,16 @@ def training_order(docs: DataFrame, size: Column, tilts: tuple = TILTS, position
     """The rows that the mix takes, repeats included, sorted by ``position``, the moment of
     the run (0 to 1) at which they are due. It follows the columns of ``docs`` and replaces one of the same name.
 
-    ``size`` is a row's number of words. Rows of size 0 are taken or left like any other; an empty table stays empty."""
-    rows = docs.select(F.struct("*").alias("doc"), size.alias("size"), docs[columns.pop("id_column", "doc_id")].alias("doc_id"), docs[columns.pop("source_column", "source")].alias("source"))
-    mixed = mix(rows, **columns).select("doc", F.explode(moments(tilts)).alias("due"))
+    ``size`` is a row's number of words. Only ids, sources and sizes go through the mix; texts
+    join them at the end. Rows that agree in all three are mixed as one and have the same
+    positions. Rows of size 0 are taken or left like any other; an empty table stays empty."""
+    key = F.struct(docs[columns.pop("id_column", "doc_id")].alias("doc_id"), docs[columns.pop("source_column", "source")].alias("source"), size.alias("size"))
+    mixed = mix(docs.select(key.alias("key")).distinct().select("key.*"), **columns)
+    mixed = mixed.select(F.struct("doc_id", "source", "size").alias("place"), moments(tilts).alias("due")).filter(F.size("due") > 0)
+    rows = docs.select(F.struct("*").alias("doc"), key.alias("key")).join(mixed, F.col("key").eqNullSafe(F.col("place")))
     kept = [F.col(f"doc.`{c}`").alias(c) for c in docs.columns if c != position]
-    return mixed.repartitionByRange("due").sortWithinPartitions("due").select(*kept, F.col("due").alias(position))
+    rows = rows.select("doc", F.explode("due").alias("due"))
+    return rows.repartitionByRange("due").sortWithinPartitions("due").select(*kept, F.col("due").alias(position))
 
 
 def count_words(text: Column) -> Column:
