@@ -27,7 +27,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from revcycle.llm.components import components
-from revcycle.llm.staging import stored
+from revcycle.llm.staging import discard, stored
 from revcycle.llm.text import BASE, RangeHash, blocks, mix, texts_by_id, utf8, word_bounds
 
 #: The most frequent n-grams, which come last in the order. Which ones they are
@@ -235,7 +235,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
         pairs = stored(pairs, "candidates")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(rows.select("row", F.col("doc_id").alias("id"), "d1", "d2"), "row")
         grams = texts.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("row", "d1", "d2", "text").mapInArrow(whole_sets, "row long, grams array<int>")
-        return stored(similar_pairs(pairs, stored(grams, "whole-sets"), percent), "similar-pairs")
+        grams = stored(grams, "whole-sets")
+        found = stored(similar_pairs(pairs, grams, percent), "similar-pairs")
+        discard(grams)
+        discard(pairs)
+        return found
 
     # Leaders connect most of a large group with few comparisons; then all pairs that are still apart are compared.
     links = similar(pairs_with_leaders(lists.withColumn("root", F.col("row")), percent))

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revcycle.sources.tables import lake_root
 
 
+#: Where ``stored`` has written each of its tables in this run.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def new_path(spark: SparkSession, name: str) -> str:
     """A path in the shared folder that nothing has used before."""
     return f"{lake_root(spark)}/revcycle/{name}-{uuid.uuid4().hex[:12]}"
@@ -23,7 +28,16 @@ def stored(rows: DataFrame, name: str, *partitions: str) -> DataFrame:
     writer = rows.write.partitionBy(*partitions) if partitions else rows.write
     writer.parquet(path)
     rows.sparkSession.sparkContext._jvm.System.gc()
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``stored`` returned, once nothing reads it any more."""
+    spark, path = table.sparkSession, _written.pop(table)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def small_table(spark: SparkSession, rows: list[tuple[int, ...]], names: list[str]) -> DataFrame:
