@@ -29,7 +29,7 @@ from revcycle.llm.text import blocks, utf8, word_bounds
 #: Bytes of text whose edges are counted together before they are sent.
 CHUNK = 2 << 20
 #: Parts in which nodes are counted.
-ROUNDS = 2
+ROUNDS = 3
 #: What ends a piece, and what separates words.
 ENDS = np.zeros(256, bool)
 ENDS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
