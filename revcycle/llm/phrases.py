@@ -111,10 +111,14 @@ def graph(docs: DataFrame, words: int, least: int, lang_column: str = "lang", te
 def frequent_runs(nodes: DataFrame, words: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, its number of words ``size`` and count ``n``, for all runs of 1 to ``words`` words that occur ``least`` times."""
     longest = nodes.filter("next IS NOT NULL").select("lang", F.concat_ws(" ", "node", "next").alias("phrase"), F.lit(words).alias("size"), "n")
-    parts = F.split("node", " ")
-    shorter = nodes.filter("next IS NULL").select("lang", "n", parts.alias("parts")).select("lang", "n", F.explode(F.transform(F.sequence(F.lit(1), F.size("parts")), lambda k: F.struct(F.array_join(F.slice("parts", 1, k), " ").alias("phrase"), k.alias("size")))).alias("p"))
-    shorter = shorter.groupBy("lang", "p.phrase", "p.size").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    return longest.union(shorter.select("lang", "phrase", "size", "n"))
+    alone = nodes.filter("next IS NULL").select("lang", "node", "n", (F.length("node") - F.length(F.translate("node", " ", "")) + 1).alias("size"))
+    # A whole node is counted already. What begins several nodes is the sum of them.
+    whole = alone.filter((F.col("size") == words - 1) & (F.col("n") >= least)).select("lang", "node", "size", "n")
+    found = longest.union(whole)
+    for k in range(1, words - 1):
+        begin = alone.filter(F.col("size") >= k).groupBy("lang", F.substring_index("node", " ", k).alias("phrase")).agg(F.sum("n").alias("n"))
+        found = found.union(begin.filter(F.col("n") >= least).select("lang", "phrase", F.lit(k).alias("size"), "n"))
+    return found
 
 
 def passages(runs_: DataFrame, words: int) -> DataFrame:
