@@ -140,12 +140,13 @@ def holdout_auc(features: DataFrame, model: PipelineModel, fraction: float = 0.8
 
 
 def claim_denial_risk(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Denial probability of every open claim, from a model of resolved claims."""
+    """Denial probability of every open claim, from a model fitted on all resolved
+    claims. It ranks weakly: expect an area under the ROC curve of about 0.64."""
     lake = Lake.fresh(spark, "claim_denial_risk")
     # Training, rate encoding and scoring all read the features; write them
     # once so the claim and transaction histories are not recomputed.
     path = lake.path("features", "claims")
     claim_features(G.first_load_claims(spark, source_dir),
                    G.first_load_transactions(spark, source_dir)).write.mode("overwrite").parquet(path)
-    scored, _ = score_open_claims(spark.read.parquet(path), lake.path("models", "claim_denial"))
+    scored, _ = score_open_claims(spark.read.parquet(path), lake.path("models", "claim_denial"), fraction=1.0)
     return scored
