@@ -131,6 +131,8 @@ def detect_changes(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec,
              .filter(F.col("changed_columns") != ""))
 
 
+# Column that marks the rows a merge added, for ``apply_batch(mark_opened=True)``.
+OPENED = "_opened"
 # Largest number of batch keys broadcast to split the current rows map-side.
 BROADCAST_BATCH_KEYS = 2_000_000
 
@@ -148,10 +150,11 @@ def _merge_keyed(cur: DataFrame, collapsed: DataFrame, spec: HistorySpec, stamp:
     old_row = F.struct(*[F.col(f"t__{c}").alias(c) for c in cols],
                        F.col(f"t__{spec.inserted}").alias(spec.inserted),
                        F.when(changed, stamp).otherwise(F.col(f"t__{spec.modified}")).alias(spec.modified),
-                       F.when(changed, F.lit(False)).otherwise(F.col(f"t__{spec.current}")).alias(spec.current))
+                       F.when(changed, F.lit(False)).otherwise(F.col(f"t__{spec.current}")).alias(spec.current),
+                       F.lit(False).alias(OPENED))
     new_row = F.struct(*[F.col(f"b__{c}").alias(c) for c in cols],
                        stamp.alias(spec.inserted), stamp.alias(spec.modified),
-                       F.lit(True).alias(spec.current))
+                       F.lit(True).alias(spec.current), F.lit(True).alias(OPENED))
     rows = F.array(F.when(has_t, old_row), F.when(has_b & (changed | ~has_t), new_row))
     return (j.select(F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("_r"))
              .select("_r.*"))
@@ -159,7 +162,7 @@ def _merge_keyed(cur: DataFrame, collapsed: DataFrame, spec: HistorySpec, stamp:
 
 def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at,
                 null_safe: bool = False, broadcast_keys: int = BROADCAST_BATCH_KEYS,
-                collapsed: bool = False) -> DataFrame:
+                collapsed: bool = False, mark_opened: bool = False) -> DataFrame:
     """Merge one batch into the current rows of a history table.
 
     Returns the rows that replace ``current_rows``: the new current rows and
@@ -174,7 +177,8 @@ def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at
 
     With ``collapsed`` the batch is taken as already collapsed (the output of
     ``collapse_batch``, for example staged to storage once), so it is not
-    aggregated again by each step that reads it.
+    aggregated again by each step that reads it. With ``mark_opened`` the column
+    ``OPENED`` tells the rows that this batch added from those that were there.
     """
     stamp = spec.stamp(at)
     cols, key = spec.columns, spec.key
@@ -192,7 +196,7 @@ def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at
         on = F.col(key) == F.col("_bk")
         touched = cur_k.join(F.broadcast(keys), on, "left_semi")
         untouched = cur_k.join(F.broadcast(keys), on, "left_anti")
-        keyed = untouched.unionByName(_merge_keyed(touched, b_k, spec, stamp, null_safe))
+        keyed = untouched.withColumn(OPENED, F.lit(False)).unionByName(_merge_keyed(touched, b_k, spec, stamp, null_safe))
     else:
         keyed = _merge_keyed(cur_k, b_k, spec, stamp, null_safe)
 
@@ -202,8 +206,9 @@ def apply_batch(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at
     cond = [F.col(f"b.{c}").eqNullSafe(F.col(f"c.{c}")) for c in spec.tracked]
     new_n = (b_n.alias("b").join(cur_n.alias("c"), cond, "left_anti")
              .select(*[F.col(c) for c in cols], stamp.alias(spec.inserted), stamp.alias(spec.modified),
-                     F.lit(True).alias(spec.current)))
-    return keyed.unionByName(cur_n).unionByName(new_n)
+                     F.lit(True).alias(spec.current), F.lit(True).alias(OPENED)))
+    rows = keyed.unionByName(cur_n.withColumn(OPENED, F.lit(False))).unionByName(new_n)
+    return rows if mark_opened else rows.drop(OPENED)
 
 
 def expire_changed(current_rows: DataFrame, batch: DataFrame, spec: HistorySpec, at,

@@ -133,6 +133,11 @@ def outstanding_by_department_of(rep: DataFrame) -> DataFrame:
 def top_procedures_of(rep: DataFrame, k: int = 10) -> DataFrame:
     sums = (rep.filter(F.col("ProcedureCode").isNotNull())
                .groupBy("ProcedureCode").agg(money_sum(money("Charge_Amount")).alias("Charge_Amount")))
+    return largest_procedures(sums, k)
+
+
+def largest_procedures(sums: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` largest of one ``Charge_Amount`` per ``ProcedureCode``."""
     ranked = top_k(sums, [F.col("Charge_Amount").desc(), F.col("ProcedureCode").asc()], k)
     return ranked.select("rank", "ProcedureCode", "Charge_Amount").orderBy("rank")
 
@@ -147,6 +152,11 @@ def gender_by_department_of(rep: DataFrame) -> DataFrame:
 def payment_mix_of(rep: DataFrame) -> DataFrame:
     by_type = (rep.filter(F.col("AmountType").isNotNull())
                   .groupBy("AmountType").agg(money_sum(money("Paid_Amount")).alias("Paid_Amount")))
+    return payment_shares(by_type)
+
+
+def payment_shares(by_type: DataFrame) -> DataFrame:
+    """One ``Paid_Amount`` per ``AmountType`` with its share of them all."""
     # The types are few; the total is a window over the aggregated rows.
     total = F.sum("Paid_Amount").over(Window.partitionBy())
     return (by_type.withColumn("share", F.when(total == 0, F.lit(None).cast("double"))

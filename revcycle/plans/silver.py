@@ -19,6 +19,7 @@ from pyspark.sql.types import TimestampType
 
 from revcycle.functions.dates import date_lit, midnight_utc, monday_after, timestamp_lit, utc_date
 from revcycle.operators.history import (
+    OPENED,
     HistorySpec,
     apply_batch,
     collapse_batch,
@@ -42,14 +43,16 @@ def load_history(table: HistoryTable, batch: DataFrame, spec: HistorySpec, at,
     """Merge one conformed batch into a stored history table and commit a new
     version. Only current rows are read and rewritten."""
     rows = first_load(batch, spec, at)
+    opened = F.lit(True)
     if table.exists():
         # The merge reads the batch in several steps; collapse it once and
         # stage it next to the table, so those steps read a small written table.
         staged = f"{table.path}/_staging/v={(table.latest() or 0) + 1}"
         collapse_batch(batch, spec).write.mode("overwrite").parquet(staged)
         rows = apply_batch(table.current(rows.schema), batch.sparkSession.read.parquet(staged), spec, at,
-                           null_safe, collapsed=True)
-    return table.commit(rows)
+                           null_safe, collapsed=True, mark_opened=True)
+        opened = F.col(OPENED)
+    return table.commit(rows.withColumn(OPENED, opened), OPENED)
 
 
 def _as_date(df: DataFrame, column: str):

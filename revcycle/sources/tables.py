@@ -8,7 +8,7 @@ and a rerun rewrites the unfinished version.
 
 * ``SnapshotTable``: each version is a full copy (full-refresh tables).
 * ``HistoryTable``: each version holds the current rows after one load under
-  ``_part=current`` and only the rows that load closed under
+  ``_part=current`` and ``_part=opened``, and only the rows that load closed under
   ``_part=closed``. Reading takes all closed parts up to the newest version
   plus its current part, so closed history is written once and never again.
 
@@ -170,34 +170,50 @@ def publish_table(spark: SparkSession, name: str, table: SnapshotTable) -> None:
 
 class HistoryTable(_Versioned):
     """Type 2 history: per load, a full copy of the current rows plus the rows
-    that load closed. Closed rows are written once."""
+    that load closed. Closed rows are written once. The current rows that a load
+    added lie apart from the older ones, so its changes can be read alone."""
 
     def __init__(self, spark: SparkSession, path: str, current_col: str = "is_current"):
         super().__init__(spark, path)
         self.current_col = current_col
 
-    def commit(self, rows: DataFrame) -> int:
+    def commit(self, rows: DataFrame, opened_col: str | None = None) -> int:
         """Write the result of merging a batch into the current rows: current
-        rows replace the previous current set, closed rows are appended."""
+        rows replace the previous current set, closed rows are appended.
+        ``opened_col`` marks the rows that the batch added; it is not stored."""
         n = self._next()
-        (rows.withColumn("_part", F.when(F.col(self.current_col), F.lit("current")).otherwise(F.lit("closed")))
-             .write.mode("overwrite").partitionBy("_part").parquet(self._version_dir(n)))
+        opened = F.col(opened_col) if opened_col else F.lit(False)
+        part = F.when(~F.col(self.current_col), "closed").when(opened, "opened").otherwise("current")
+        rows = rows.withColumn("_part", part).drop(opened_col or "")
+        rows.write.mode("overwrite").partitionBy("_part").parquet(self._version_dir(n))
         return n
 
+    def _parts(self, version: int, *names: str) -> list[str]:
+        paths = [f"{self._version_dir(version)}/_part={name}" for name in names]
+        return [p for p in paths if path_exists(self.spark, p)]
+
+    def changes(self, after: int = 0) -> DataFrame:
+        """What the loads after version ``after`` changed: rows they added with
+        ``change`` 1, rows they closed with -1, each as it was while current. The
+        sum of ``change`` over equal rows is the difference between the two
+        versions. Reads no other rows."""
+        later = [v for v in self.versions() if v > after]
+        found = self.read().filter(F.lit(False)).withColumn("change", F.lit(0))
+        for name, change in (("opened", 1), ("closed", -1)):
+            paths = [p for v in later for p in self._parts(v, name)]
+            if paths:
+                found = found.unionByName(self.spark.read.parquet(*paths).withColumn("change", F.lit(change)))
+        return found.withColumn(self.current_col, F.lit(True))
+
     def _read(self, version: int | None, parts: str) -> DataFrame | None:
         n = version if version is not None else self.latest()
         if n is None:
             return None
         paths = []
         if parts in ("all", "current"):
-            p = f"{self._version_dir(n)}/_part=current"
-            if path_exists(self.spark, p):
-                paths.append(p)
+            paths += self._parts(n, "current", "opened")
         if parts in ("all", "closed"):
-            for v in self.versions():
-                p = f"{self._version_dir(v)}/_part=closed"
-                if v <= n and path_exists(self.spark, p):
-                    paths.append(p)
+            paths += [p for v in self.versions() if v <= n for p in self._parts(v, "closed")]
         if not paths:
             return None
         return self.spark.read.parquet(*paths)
