@@ -485,4 +485,41 @@ WHERE _rn = 1"""),
     SELECT DISTINCT ProviderID, FirstName, LastName, Specialization, DeptID, NPI, Datasource FROM providers))
 GROUP BY 1, 2"""),
     "encounters_for_site": _with(SILVER_ENC, "SELECT * FROM silver_enc WHERE Datasource = 'hos-a'"),
+    "patient_statements": _with(SILVER_TRX, """SELECT * FROM (
+  SELECT patient_key, strftime(m, '%Y-%m') AS month,
+    CAST(coalesce(sum(charged - paid) OVER (PARTITION BY patient_key ORDER BY m ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS DECIMAL(20,2)) AS opening,
+    charged, paid, CAST(sum(charged - paid) OVER (PARTITION BY patient_key ORDER BY m) AS DECIMAL(20,2)) AS closing
+  FROM (
+    SELECT a.patient_key, c.m, CAST(coalesce(sum(e.charged), 0) AS DECIMAL(20,2)) AS charged, CAST(coalesce(sum(e.paid), 0) AS DECIMAL(20,2)) AS paid
+    FROM (SELECT DISTINCT PatientID || '-' || Datasource AS patient_key FROM silver_trx WHERE NOT is_quarantined) a
+    CROSS JOIN (SELECT CAST(d AS DATE) AS m FROM range(
+      (SELECT date_trunc('month', least(min(ServiceDate), min(SRC_InsertDate), min(PaidDate))) FROM silver_trx), DATE '2025-01-01', INTERVAL 1 MONTH) t(d)) c
+    LEFT JOIN (
+      SELECT PatientID || '-' || Datasource AS patient_key, date_trunc('month', coalesce(ServiceDate, SRC_InsertDate)) AS m,
+        CAST(Amount AS DECIMAL(20,2)) AS charged, 0 AS paid FROM silver_trx WHERE NOT is_quarantined
+      UNION ALL
+      SELECT PatientID || '-' || Datasource, date_trunc('month', coalesce(PaidDate, ServiceDate, SRC_InsertDate)), 0,
+        CAST(PaidAmount AS DECIMAL(20,2)) FROM silver_trx WHERE NOT is_quarantined) e ON e.patient_key = a.patient_key AND e.m = c.m
+    GROUP BY 1, 2))
+WHERE opening <> 0 OR charged <> 0 OR paid <> 0"""),
+    "collection_curve": _with(FACT, """SELECT month, age, charge, paid,
+  CAST(sum(paid) OVER (PARTITION BY month ORDER BY age) AS DECIMAL(20,2)) AS collected,
+  CASE WHEN charge <> 0 THEN CAST(sum(paid) OVER (PARTITION BY month ORDER BY age) AS DOUBLE) / CAST(charge AS DOUBLE) END AS share
+FROM (
+  SELECT strftime(m.m, '%Y-%m') AS month, CAST(a.age AS INTEGER) AS age,
+    CAST(coalesce(sum(CAST(f.Amount AS DECIMAL(20,2))), 0) AS DECIMAL(20,2)) AS charge,
+    CAST(coalesce(sum(CAST(f.PaidAmount AS DECIMAL(20,2))) FILTER (WHERE f.PaidDate <= DATE '2024-12-31'
+      AND greatest(datediff('month', f.ServiceDate, f.PaidDate), 0) = a.age), 0) AS DECIMAL(20,2)) AS paid
+  FROM (SELECT DISTINCT date_trunc('month', ServiceDate) AS m FROM fact WHERE ServiceDate <= DATE '2024-12-31') m
+  JOIN range(0, 12000) a(age) ON a.age <= datediff('month', m.m, DATE '2024-12-31')
+  JOIN fact f ON date_trunc('month', f.ServiceDate) = m.m
+  GROUP BY 1, 2)"""),
+    "charges_with_patient_at_service": _with(FACT + ",\n" + SILVER_PAT, f"""SELECT TransactionID, ServiceDate, LastName, Address, PhoneNumber,
+  valid_from, valid_from > ServiceDate AS backfilled FROM (
+  SELECT f.TransactionID, f.ServiceDate, p.LastName, p.Address, p.PhoneNumber, CAST(p.SRC_ModifiedDate AS DATE) AS valid_from,
+    row_number() OVER (PARTITION BY f.TransactionID ORDER BY p.SRC_ModifiedDate > f.ServiceDate,
+      CASE WHEN p.SRC_ModifiedDate > f.ServiceDate THEN p.SRC_ModifiedDate END, p.SRC_ModifiedDate DESC,
+      {", ".join("p." + c + " DESC NULLS LAST" for c in PAT_COLUMNS[1:])}) AS _rn
+  FROM fact f LEFT JOIN pat_conformed p ON p.Patient_Key = f.FK_PatientID AND p.SRC_ModifiedDate IS NOT NULL AND f.ServiceDate IS NOT NULL)
+WHERE _rn = 1"""),
 }

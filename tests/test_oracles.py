@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from revcycle.plans import analytics, gold, loads, reports, silver
+from revcycle.plans import accounts, analytics, gold, loads, reports, silver
 from revcycle.plans.duckdb_sql import SQL
 from revcycle.streaming import claims as claims_stream
 from revcycle.streaming import transactions as transactions_stream
@@ -69,6 +69,9 @@ JOBS = {
     "daily_charges_stream": transactions_stream.daily_charges_stream,
     "claims_landing_stream": claims_stream.claims_landing_stream,
     "ar_aging_by_payor": analytics.ar_aging_by_payor,
+    "patient_statements": accounts.patient_statements,
+    "collection_curve": accounts.collection_curve,
+    "charges_with_patient_at_service": accounts.charges_with_patient_at_service,
 }
 
 
