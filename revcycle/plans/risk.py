@@ -7,8 +7,8 @@ lag, department, provider) and its matched transaction (visit type, line of
 business, payment type, charge). The paid amount is left out: it is only
 known once a claim is resolved.
 
-Training uses a deterministic 80% of the labelled claims (by a hash of the
-claim id); the other 20% measure quality (``holdout_auc``).
+The job fits on all resolved claims. To measure quality, fit on a random share
+of them (by a hash of the claim id) and rank the others (``holdout_auc``).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.functions.money import text_money
@@ -31,13 +31,15 @@ LABELS = {"denied": 1.0, "paid": 0.0, "partially paid": 0.0}
 OPEN_STATUSES = ("pending", "submitted")
 CATEGORICAL = ("PayorType", "Datasource", "LineOfBusiness", "AmountType")
 BASE_NUMERIC = ("claim_amount", "deductible", "coinsurance", "copay", "claim_lag_days", "charge", "log_amount",
-                "large_charge", "claim_above_charge", "visit_type_not_title_case")
-RATE_FEATURES = ("payor_rate", "dept_rate")
-NUMERIC = BASE_NUMERIC + RATE_FEATURES
-# Per-payor and per-department denial rates are shrunk toward the overall rate
-# as if this many claims at the overall rate had been seen too.
-RATE_PRIOR_WEIGHT = 50.0
-# Charges above this amount are rare and denied more often.
+                "large_charge", "log_over_large", "claim_above_charge")
+# Groups whose denial rate is a feature.
+RATE_FEATURES = {"PayorID": "payor_rate", "DeptID": "dept_rate", "ProviderID": "provider_rate"}
+NUMERIC = BASE_NUMERIC + tuple(RATE_FEATURES.values())
+# Denial rates of a group are shrunk toward the overall rate as if this many
+# claims at the overall rate had been seen too; denials are rare.
+RATE_PRIOR_WEIGHT = 500.0
+RATE_FOLDS = 5
+# Charges above this amount are rare and denied more often, the more the larger they are.
 LARGE_CHARGE = 1000.0
 
 
@@ -65,7 +67,7 @@ def claim_features(silver_claims: DataFrame, silver_transactions: DataFrame) ->
             .withColumn("log_amount", F.log1p(F.greatest(F.coalesce("claim_amount", F.lit(0.0)), F.lit(0.0))))
             .withColumn("large_charge", (F.col("charge") > LARGE_CHARGE).cast("double"))
             .withColumn("claim_above_charge", (F.col("claim_amount") > F.col("charge") + 0.005).cast("double"))
-            .withColumn("visit_type_not_title_case", (F.col("VisitType") != F.initcap("VisitType")).cast("double")))
+            .withColumn("log_over_large", F.log(F.greatest(F.col("charge") / LARGE_CHARGE, F.lit(1.0)))))
     for n in BASE_NUMERIC:
         out = out.withColumn(n, F.coalesce(F.col(n).cast("double"), F.lit(0.0)))
     for cat in CATEGORICAL:
@@ -78,31 +80,37 @@ def in_training_split(fraction: float = 0.8, seed: int = 7):
     return bucket < int(fraction * 1000)
 
 
-def with_group_rates(features: DataFrame, train: DataFrame) -> DataFrame:
-    """Add smoothed denial rates per payor and per department, learned from
-    the training rows only (one row per payor or department, broadcast)."""
-    overall = train.agg(F.avg("label").alias("_p"))
-    out = features
-    for col, name in (("PayorID", "payor_rate"), ("DeptID", "dept_rate")):
-        rates = (train.groupBy(col).agg(F.sum("label").alias("_d"), F.count(F.lit(1)).alias("_n"))
-                 .crossJoin(F.broadcast(overall))
-                 .select(F.col(col).alias(f"_{col}"),
-                         ((F.col("_d") + F.col("_p") * RATE_PRIOR_WEIGHT) / (F.col("_n") + RATE_PRIOR_WEIGHT))
-                         .alias(name)))
-        out = (out.join(broadcast_if_small(rates), out[col] == rates[f"_{col}"], "left").drop(f"_{col}")
-               .join(F.broadcast(overall), how="left")
-               .withColumn(name, F.coalesce(F.col(name), F.col("_p"))).drop("_p"))
-    return out
+def with_group_rates(features: DataFrame, trained: Column) -> DataFrame:
+    """Add the denial rate of each claim's payor, department and provider as the
+    log of its ratio to the overall rate (0: as usual), learned from the rows
+    that ``trained`` selects.
+
+    Those rows get rates from the other folds only. Otherwise each one would see
+    its own label in its features, and the model would trust chance."""
+    fold = F.when(trained, F.pmod(F.xxhash64("ClaimID", F.lit("fold")), F.lit(RATE_FOLDS)).cast("int")).otherwise(-1)
+    out = features.withColumn("_fold", F.coalesce(fold, F.lit(-1)))
+    train = out.filter("_fold >= 0")
+    overall = train.agg(F.avg("label")).first()[0]
+    if not overall:
+        return out.select(*features.columns, *[F.lit(0.0).alias(name) for name in RATE_FEATURES.values()])
+    for group, name in RATE_FEATURES.items():
+        folds = (train.filter(F.col(group).isNotNull()).groupBy(group, "_fold")
+                 .agg(F.sum("label").alias("denied"), F.count(F.lit(1)).alias("claims")))
+        rate = (F.sum("denied") + overall * RATE_PRIOR_WEIGHT) / (F.sum("claims") + RATE_PRIOR_WEIGHT)
+        rates = (folds.withColumn("_for", F.explode(F.sequence(F.lit(-1), F.lit(RATE_FOLDS - 1)))).filter("_for != _fold")
+                 .groupBy(group, F.col("_for").alias("_fold")).agg(F.log(rate / overall).alias(name)))
+        out = out.join(broadcast_if_small(rates), [group, "_fold"], "left").withColumn(name, F.coalesce(name, F.lit(0.0)))
+    return out.drop("_fold")
 
 
 def fit_denial_model(labelled: DataFrame) -> PipelineModel:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    idx = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"{c}_v" for c in CATEGORICAL] + list(NUMERIC), outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                             elasticNetParam=0.0, standardization=True)
-    return Pipeline(stages=[*idx, enc, vec, lr]).fit(labelled)
+    return Pipeline(stages=[idx, enc, vec, lr]).fit(labelled)
 
 
 def p_denial(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -114,15 +122,13 @@ def score_open_claims(features: DataFrame, model_path: str, fraction: float = 0.
                       seed: int = 7) -> tuple[DataFrame, PipelineModel]:
     """Fit on the training split, save the model to ``model_path`` and score
     the open claims with the saved model. Returns the scores and the model."""
-    labelled = features.filter(F.col("label").isNotNull())
+    trained = F.col("label").isNotNull() & in_training_split(fraction, seed)
+    rated = with_group_rates(features, trained)
     # Model fitting passes over the training rows several times; keep them
     # materialized for the duration of the fit.
-    train = labelled.filter(in_training_split(fraction, seed)).persist()
-    rated = with_group_rates(features, train)
-    fit_rows = rated.filter(F.col("label").isNotNull() & in_training_split(fraction, seed)).persist()
+    fit_rows = rated.filter(trained).persist()
     fit_denial_model(fit_rows).write().overwrite().save(model_path)
     fit_rows.unpersist()
-    train.unpersist()
     # The saved model carries no training summary, so scoring tasks do not
     # need to serialize anything tied to the session that fitted it.
     model = PipelineModel.load(model_path)
@@ -132,8 +138,8 @@ def score_open_claims(features: DataFrame, model_path: str, fraction: float = 0.
 
 def holdout_auc(features: DataFrame, model: PipelineModel, fraction: float = 0.8, seed: int = 7) -> float:
     """Area under the ROC curve on the labelled claims left out of training."""
-    train = features.filter(F.col("label").isNotNull() & in_training_split(fraction, seed))
-    held = with_group_rates(features, train).filter(F.col("label").isNotNull() & ~in_training_split(fraction, seed))
+    labelled, split = F.col("label").isNotNull(), in_training_split(fraction, seed)
+    held = with_group_rates(features, labelled & split).filter(labelled & ~split)
     scored = model.transform(held)
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                          metricName="areaUnderROC").evaluate(scored)
@@ -141,7 +147,7 @@ def holdout_auc(features: DataFrame, model: PipelineModel, fraction: float = 0.8
 
 def claim_denial_risk(spark: SparkSession, source_dir: str) -> DataFrame:
     """Denial probability of every open claim, from a model fitted on all resolved
-    claims. It ranks weakly: expect an area under the ROC curve of about 0.64."""
+    claims. It ranks weakly: expect an area under the ROC curve of about 0.65."""
     lake = Lake.fresh(spark, "claim_denial_risk")
     # Training, rate encoding and scoring all read the features; write them
     # once so the claim and transaction histories are not recomputed.

@@ -237,8 +237,11 @@ def test_orphan_fact_keys_brute_force(spark, sf0001):
 def test_denial_model_holdout_auc(spark, data_dir):
     src = os.path.join(data_dir, "sf0.1")
     feats = risk.claim_features(G.first_load_claims(spark, src), G.first_load_transactions(spark, src)).cache()
-    scored, model = risk.score_open_claims(feats, Lake.fresh(spark, "t_model").path("models", "denial"))
-    assert risk.holdout_auc(feats, model) >= 0.65
+    lake, areas = Lake.fresh(spark, "t_model"), []
+    for seed in range(7, 12):
+        scored, model = risk.score_open_claims(feats, lake.path("models", f"denial{seed}"), seed=seed)
+        areas.append(risk.holdout_auc(feats, model, seed=seed))
+    assert sum(areas) / len(areas) >= 0.65, areas
     probs = scored.agg(F.min("p_denial"), F.max("p_denial"), F.count("*")).first()
     assert 0.0 <= probs[0] <= probs[1] <= 1.0
     assert probs[2] == feats.filter(F.col("status").isin("pending", "submitted")).count()
