@@ -11,8 +11,10 @@ are compared, and how depends on size:
 
 The boundary is where listing pairs begins to cost more than going through the
 lists, both counted over all texts. Sets that meet are compared in full, unless
-other links connect them already. Equal sets are one from the start, so
-thousands of copies cost as much as one text.
+other links connect them already or their sketches, a few bits for each n-gram,
+differ too much. The more texts there are, the more of them meet by chance, and
+sketches tell nearly all of those apart without sending their sets. Equal sets are
+one from the start, so thousands of copies cost as much as one text.
 """
 
 from __future__ import annotations
@@ -73,6 +75,13 @@ def digest(grams: np.ndarray) -> tuple[int, int]:
     return int(mix(x).sum(dtype=np.uint64).view(np.int64)), int(mix(x ^ np.uint64(BASE)).sum(dtype=np.uint64).view(np.int64))
 
 
+def sketch(grams: np.ndarray) -> np.ndarray:
+    """One to two bits for each n-gram, in a power of two of 64-bit numbers: whether an odd number
+    of n-grams fall on the bit. Two sets differ in at least as many n-grams as their sketches in bits."""
+    bits = 64 << (max(len(grams) - 1, 0) >> 6).bit_length()
+    return np.packbits(np.bincount(grams & (bits - 1), minlength=bits) & 1 == 1, bitorder="little").view(np.int64)
+
+
 def prefix_length(n: int, percent: int, shared: int) -> int:
     """Two similar sets, one of size ``n``, share ``shared`` of their first so many n-grams."""
     return n + n * -percent // 100 + shared
@@ -188,6 +197,22 @@ def all_pairs(lists: DataFrame, percent: int) -> DataFrame:
     return met.select(F.col("a.row").alias("a"), F.col("b.row").alias("b")).distinct()
 
 
+def close_pairs(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs without those whose sketches (``row``, ``n``, ``sketch``) differ in more bits than similar sets do in n-grams."""
+    def named(side: str) -> DataFrame:
+        return sketches.select(F.col("row").alias(side), F.col("n").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
+
+    met = pairs.join(named("a"), "a").join(named("b"), "b")
+    larger = F.size("sketch_a") >= F.size("sketch_b")
+    met = met.withColumn("long", F.when(larger, F.col("sketch_a")).otherwise(F.col("sketch_b"))).withColumn("short", F.when(larger, F.col("sketch_b")).otherwise(F.col("sketch_a")))
+    for _ in range((-(-100 // percent) - 1).bit_length()):  # a larger set's sketch, folded, is the one it has in fewer bits
+        half = (F.size("long") / 2).cast("int")
+        folded = F.zip_with(F.slice("long", 1, half), F.slice("long", half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        met = met.withColumn("long", F.when(F.size("long") > F.size("short"), folded).otherwise(F.col("long")))
+    bits = F.aggregate(F.zip_with("long", "short", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return met.filter(bits * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+
+
 def similar_pairs(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar."""
     compared = pairs.join(grams.select(F.col("row").alias("a"), F.col("grams").alias("grams_a")), "a").join(grams.select(F.col("row").alias("b"), F.col("grams").alias("grams_b")), "b")
@@ -216,9 +241,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
             sets = ngram_sets(batch.column("text"), words)
             listed = [keys(s, order.value, percent, small)[0] for s in sets]
             d = [digest(s) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([x for x, _ in d], pa.int64()), pa.array([y for _, y in d], pa.int64()), pa.array(listed, pa.list_(pa.int64()))], ["doc_id", "n", "d1", "d2", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([x for x, _ in d], pa.int64()), pa.array([y for _, y in d], pa.int64()), pa.array(listed, pa.list_(pa.int64())), pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n", "d1", "d2", "keys", "sketch"])
 
-    rows = texts.mapInArrow(describe, f"doc_id {id_type}, n long, d1 long, d2 long, keys array<long>").withColumn("row", F.monotonically_increasing_id())
+    rows = texts.mapInArrow(describe, f"doc_id {id_type}, n long, d1 long, d2 long, keys array<long>, sketch array<long>").withColumn("row", F.monotonically_increasing_id())
     rows = stored(rows, "ngram-sets")
     distinct = rows.filter("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
     distinct = stored(distinct, "distinct-sets")
@@ -232,7 +257,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
             yield pa.RecordBatch.from_arrays([batch.column("row").filter(pa.array(same)), pa.array([((s >> 31) - (1 << 31)).astype(np.int32) for s, ok in zip(sets, same) if ok], pa.list_(pa.int32()))], ["row", "grams"])
 
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = stored(pairs, "candidates")
+        pairs = stored(close_pairs(pairs, rows.select("row", "n", "sketch"), percent), "candidates")
         needed = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct().join(rows.select("row", F.col("doc_id").alias("id"), "d1", "d2"), "row")
         grams = texts.join(needed, F.col("doc_id").eqNullSafe(F.col("id"))).select("row", "d1", "d2", "text").mapInArrow(whole_sets, "row long, grams array<int>")
         grams = stored(grams, "whole-sets")

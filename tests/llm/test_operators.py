@@ -7,6 +7,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,16 @@ def _kept(texts) -> list:
     return kept
 
 
+def test_sets_that_meet_by_chance_are_not_compared(spark):
+    rng = np.random.default_rng(5)
+    one, other = (np.unique(rng.integers(0, 2**63 - 1, 500)) for _ in range(2))
+    longer = np.unique(np.concatenate((one, rng.integers(0, 2**63 - 1, 60))))  # its sketch has twice the bits
+    sets = [one, longer, other, one[:450], one[:60], one[:70]]
+    rows = spark.createDataFrame([(i, len(s), similar_sets.sketch(s).tolist()) for i, s in enumerate(sets)], "row long, n long, sketch array<long>")
+    pairs = rows.select(F.col("row").alias("a")).crossJoin(rows.select(F.col("row").alias("b"))).filter("a < b")
+    assert {tuple(r) for r in similar_sets.close_pairs(pairs, rows, 80).collect()} == {(0, 1), (0, 3), (1, 3), (4, 5)}
+
+
 def test_repeated_passages(docs, texts):
     found = _rows(repeats.without_repeats(docs))
     assert [bytes(found[i].kept) for i in range(len(texts))] == _kept(texts)
