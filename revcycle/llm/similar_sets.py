@@ -167,11 +167,16 @@ def keys(grams: np.ndarray, order: Order, percent: int, small: int) -> tuple[lis
 def inverted_lists(sets: DataFrame) -> DataFrame:
     """``key``, ``row``, its size ``n``, the place ``at`` of the key's n-gram in the order of
     the set and the n-gram ``before`` it, for keys that more than one set has; and ``own``,
-    how many keys of the set no other has."""
+    how many keys of the set no other has. Most keys are in one set only, so a key is
+    looked up with no more than its place, and what is shared gets the rest afterwards."""
+    listed = sets.select("row", "keys").filter("size(keys) > 0 and keys is not null")
+    places = listed.select("row", F.posexplode("keys").alias("at", "key"))
+    places = places.withColumn("sets", F.count(F.lit(1)).over(W.partitionBy("key"))).filter("sets > 1")
+    shared = listed.join(places.groupBy("row").agg(F.collect_list("at").alias("places")), "row")
+    rows = shared.select("row", "keys", (F.size("keys") - F.size("places")).alias("own"), F.explode("places").alias("at"))
+    rows = rows.select("row", "own", "at", F.get("keys", F.col("at")).alias("key"), F.when(F.col("at") > 0, F.get("keys", F.col("at") - 1)).alias("before"))
     single = F.col("key") >= 0
-    rows = sets.select("row", "n", "keys", F.posexplode("keys").alias("at", "key"))
-    rows = rows.select("key", "row", "n", F.size("keys").alias("own"), F.when(single, F.col("at")).otherwise(0).alias("at"), F.when(single & (F.col("at") > 0), F.get("keys", F.col("at") - 1)).alias("before"))
-    return rows.withColumn("sets", F.count(F.lit(1)).over(W.partitionBy("key"))).filter("sets > 1").drop("sets").withColumn("own", F.col("own") - F.count(F.lit(1)).over(W.partitionBy("row")))
+    return rows.join(sets.select("row", "n"), "row").select("key", "row", "n", "own", F.when(single, F.col("at")).otherwise(0).alias("at"), F.when(single, F.col("before")).alias("before"))
 
 
 def _may_be_similar(percent: int) -> str:
@@ -244,10 +249,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([x for x, _ in d], pa.int64()), pa.array([y for _, y in d], pa.int64()), pa.array(listed, pa.list_(pa.int64())), pa.array([sketch(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n", "d1", "d2", "keys", "sketch"])
 
     rows = texts.mapInArrow(describe, f"doc_id {id_type}, n long, d1 long, d2 long, keys array<long>, sketch array<long>").withColumn("row", F.monotonically_increasing_id())
-    rows = stored(rows, "ngram-sets")
-    distinct = rows.filter("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
+    listed = stored(rows, "ngram-sets")
+    distinct = listed.filter("n > 0").groupBy("d1", "d2").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
     distinct = stored(distinct, "distinct-sets")
-    lists = stored(inverted_lists(rows.join(distinct.select("row"), "row", "left_semi")), "inverted-lists")
+    lists = stored(inverted_lists(listed.join(distinct.select("row"), "row", "left_semi")), "inverted-lists")
+    rows = stored(listed.drop("keys"), "sketches")
+    discard(listed)
 
     def whole_sets(batches):
         """Sets as 32-bit hashes, half as large to send; two of a pair's 1,000 n-grams are taken for one in about 1 of 10,000 pairs."""

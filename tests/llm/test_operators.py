@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revcycle.llm import bpe, curriculum, exact_dedup, fingerprint, identifiers, main_text, quality, repeats, shards, similar_sets
+from revcycle.sources.tables import lake_root
 
 SCHEMA = "doc_id long, text string, source string, row long, n long, root long"
 WORDS = [f"w{i}" for i in range(300)]
@@ -89,6 +90,22 @@ def test_sets_that_meet_by_chance_are_not_compared(spark):
     assert {tuple(r) for r in similar_sets.close_pairs(pairs, rows, 80).collect()} == {(0, 1), (0, 3), (1, 3), (4, 5)}
 
 
+def test_keys_of_sets_are_deleted_after_their_use(spark, docs):
+    def kept() -> set:
+        return {f for f in os.listdir(os.path.join(lake_root(spark).removeprefix("file:"), "revcycle")) if f.startswith("ngram-sets-")}
+
+    similar_sets.similar_groups(docs.limit(0), 4, 85)  # the folder exists from here on
+    before = kept()
+    assert similar_sets.similar_groups(docs, 4, 85).count() == docs.count()
+    assert kept() == before
+
+
+def test_lists_hold_the_keys_that_sets_share(spark):
+    sets = spark.createDataFrame([(1, 9, [5, 7, 8, -3]), (2, 8, [6, 7, -3]), (3, 7, [4]), (4, 1, [])], "row long, n long, keys array<long>")
+    found = {(r.key, r.row, r.n, r.own, r.at, r.before) for r in similar_sets.inverted_lists(sets).collect()}
+    assert found == {(7, 1, 9, 2, 1, 5), (7, 2, 8, 1, 1, 6), (-3, 1, 9, 2, 0, None), (-3, 2, 8, 1, 0, None)}
+
+
 def test_repeated_passages(docs, texts):
     found = _rows(repeats.without_repeats(docs))
     assert [bytes(found[i].kept) for i in range(len(texts))] == _kept(texts)
