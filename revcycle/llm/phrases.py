@@ -24,7 +24,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from revcycle.llm.staging import stored
-from revcycle.llm.text import blocks, utf8, word_bounds
+from revcycle.llm.text import BASE, RangeHash, blocks, utf8, word_bounds
 
 #: Bytes of text whose edges are counted together before they are sent.
 CHUNK = 2 << 20
@@ -39,9 +39,10 @@ EDGES = "lang string, node string, next string, n long"
 COUNT = "decimal(15,0)"
 
 
-def count_edges(langs: pa.Array, texts: pa.Array, words: int) -> pa.RecordBatch:
+def count_edges(langs: pa.Array, texts: pa.Array, words: int, part: int = 0, parts: int = 1) -> pa.RecordBatch:
     """The edges of some texts with their counts. From every word on, ``node`` has up to ``words`` - 1
-    words and ``next`` the one after them, null where the piece ends before."""
+    words and ``next`` the one after them, null where the piece ends before. Nodes are dealt to ``parts``
+    by a hash of their words, and only the edges that leave the nodes of one ``part`` are counted."""
     data, offsets = utf8(texts)
     data = np.where((data >= 65) & (data <= 90), data | 32, data)
     start, end, first = word_bounds(data, offsets, BETWEEN)
@@ -58,11 +59,20 @@ def count_edges(langs: pa.Array, texts: pa.Array, words: int) -> pa.RecordBatch:
     none, names = len(vocabulary), pc.fill_null(langs, "und").dictionary_encode()
 
     lang = names.indices.to_numpy().astype(np.int64)[text_of]
-    run, following = lang, []
+    following = []
     for k in range(words):
         word = np.full(len(code), none)
         word[: len(code) - k] = np.where(piece[k:] == piece[: len(piece) - k], code[k:], none) if k < len(code) else none
         following.append(word)
+    if parts > 1:
+        hashes, node_hash = np.zeros(none + 1, np.uint64), np.zeros(len(code), np.uint64)
+        hashes[code] = RangeHash(data).of(start, end)
+        for word in following[:-1]:
+            node_hash = node_hash * np.uint64(BASE) + hashes[word]
+        chosen = np.flatnonzero((node_hash >> np.uint64(32)) % np.uint64(parts) == part)
+        lang, following = lang[chosen], [word[chosen] for word in following]
+    run = lang
+    for word in following:
         run = np.unique(run * (none + 1) + word, return_inverse=True)[1]  # numbered again, so that the next step fits 64 bits
     _, one, n = np.unique(run, return_index=True, return_counts=True)
     parts = [vocabulary.take(pa.array(word[one], mask=word[one] == none)) for word in following]
@@ -70,7 +80,7 @@ def count_edges(langs: pa.Array, texts: pa.Array, words: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(lang[one])).cast(pa.string()), node.cast(pa.string()), parts[-1].cast(pa.string()), pa.array(n)], ["lang", "node", "next", "n"])
 
 
-def edges(docs: DataFrame, words: int, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
+def edges(docs: DataFrame, words: int, lang_column: str = "lang", text_column: str = "text", part: int = 0, parts: int = 1) -> DataFrame:
     """``count_edges`` for all documents, each edge once for every few megabytes of text."""
     def run(batches: Iterator[pa.RecordBatch]):
         held, size = [], 0
@@ -85,7 +95,7 @@ def edges(docs: DataFrame, words: int, lang_column: str = "lang", text_column: s
 
     def count(held: list[pa.RecordBatch]):
         table = pa.Table.from_batches(held).combine_chunks()
-        found = count_edges(table.column("lang").combine_chunks(), table.column("text").combine_chunks(), words)
+        found = count_edges(table.column("lang").combine_chunks(), table.column("text").combine_chunks(), words, part, parts)
         for at in range(0, found.num_rows, 50_000):
             yield found.slice(at, 50_000)
 
@@ -98,10 +108,9 @@ def graph(docs: DataFrame, words: int, least: int, lang_column: str = "lang", te
 
     Most edges occur once, and together they take more room than the texts. So the nodes are
     counted in ``ROUNDS`` parts, one after another, and only one part is on its way at a time."""
-    found, parts = edges(docs, words, lang_column, text_column), []
+    parts = []
     for part in range(ROUNDS):
-        chosen = found.filter(F.pmod(F.xxhash64("lang", "node"), F.lit(ROUNDS)) == part)
-        counted = chosen.repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
+        counted = edges(docs, words, lang_column, text_column, part, ROUNDS).repartition("lang", "node").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
         flows = F.array(F.struct(F.lit(None).cast("string").alias("next"), "n"), F.when((F.col("n") >= least) & F.col("next").isNotNull(), F.struct("next", "n")))
         counted = counted.select("lang", "node", F.explode(flows).alias("flow")).filter("flow IS NOT NULL")
         parts.append(stored(counted.groupBy("lang", "node", "flow.next").agg(F.sum("flow.n").alias("n")), "phrase-graph"))

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,18 @@ def test_counts_of_nodes_and_edges(spark):
         ("four", "", 3), ("one two", "", 9), ("one two", "three", 6), ("three", "", 6), ("two", "", 3), ("two three", "", 6)]
 
 
+def test_each_part_counts_its_own_nodes():
+    langs, texts = pa.array(["en", None, "en", "fr"]), pa.array(["one two three four. five six", "", "two three four two three four", "one two three"])
+
+    def counted(*part) -> list[tuple]:
+        return [tuple(r.values()) for r in phrases.count_edges(langs, texts, 3, *part).to_pylist()]
+
+    parts = [counted(k, 3) for k in range(3)]
+    assert all(parts) and sorted(map(str, sum(parts, []))) == sorted(map(str, counted()))
+    nodes = [{node for _, node, _, _ in part} for part in parts]
+    assert sum(map(len, nodes)) == len(set.union(*nodes))
+
+
 def vectors():
     rng = np.random.default_rng(1)
     base = rng.normal(size=(400, 6)) @ rng.normal(size=(6, 6))
